@@ -23,21 +23,21 @@ def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
     return df.orderBy(F.col(measure).desc(), F.col(key).asc_nulls_first())
 
 
-def group_aggregate(df: DataFrame, column: str, agg: str = "count") -> DataFrame:
+def group_aggregate(df: DataFrame, column: str, agg: str = "count", ordered: bool = True) -> DataFrame:
     """Group by ``column`` and apply the aggregate ``agg`` to that same column.
 
     With ``count`` this counts non-NULL values, so the NULL group reports 0.
-    The result column is named after the aggregate and sorted by it.
+    The result column is named after the aggregate and, if ``ordered``, sorted by it.
     """
     out = df.groupBy(column).agg(F.call_function(agg, F.col(column)).alias(agg))
-    return sort_by_measure(out, agg, column)
+    return sort_by_measure(out, agg, column) if ordered else out
 
 
-def value_counts(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    """Rows per distinct value, the NULL group counted, sorted by count."""
+def value_counts(df: DataFrame, column: str, alias: str | None = None, ordered: bool = True) -> DataFrame:
+    """Rows per distinct value, the NULL group counted, sorted by count if ``ordered``."""
     key = alias or column
     out = df.groupBy(F.col(column).alias(key)).agg(F.count(F.lit(1)).alias("count"))
-    return sort_by_measure(out, "count", key)
+    return sort_by_measure(out, "count", key) if ordered else out
 
 
 def explode_list(df: DataFrame, array: Column, keep: list[str], alias: str) -> DataFrame:
@@ -45,16 +45,16 @@ def explode_list(df: DataFrame, array: Column, keep: list[str], alias: str) -> D
     return df.select(*keep, F.explode(array).alias(alias))
 
 
-def token_counts(df: DataFrame, column: str) -> DataFrame:
-    """Count the plain comma-split tokens of list text, quotes kept, sorted by count."""
+def token_counts(df: DataFrame, column: str, ordered: bool = True) -> DataFrame:
+    """Count the plain comma-split tokens of list text, quotes kept."""
     tokens = explode_list(df.where(F.col(column).isNotNull()), split_list(column), [], column)
-    return value_counts(tokens, column)
+    return value_counts(tokens, column, ordered=ordered)
 
 
-def element_counts(df: DataFrame, column: str, alias: str) -> DataFrame:
+def element_counts(df: DataFrame, column: str, alias: str, ordered: bool = True) -> DataFrame:
     """Count the elements of list text parsed as a JSON array; unparsable text adds none."""
     elements = explode_list(df, parse_json_list(column), [], alias)
-    return value_counts(elements, alias)
+    return value_counts(elements, alias, ordered=ordered)
 
 
 def pivot_fixed(df: DataFrame, key: str, column: str, values: list[str], agg: str = "count") -> DataFrame:
@@ -71,36 +71,51 @@ def pivot_fixed(df: DataFrame, key: str, column: str, values: list[str], agg: st
 def pivot_column_names(values: list, reserved: set[str]) -> list[str]:
     """Column names for pivot values: NULL becomes ``null``, the empty string ``empty``,
     characters outside letters, digits and '_' become '_', and names that clash
-    (case-insensitively, or with ``reserved``) get a numeric suffix, in value order."""
+    (case-insensitively, or with ``reserved``) get a numeric suffix.
+
+    Values that are already plain lower-case names choose first, then other plain
+    names, then the rest, each group in value order, so ``photo`` keeps its name
+    beside ``Photo``."""
+    bases = ["null" if v is None else (re.sub(r"[^0-9A-Za-z_]", "_", str(v)) or "empty") for v in values]
+
+    def rank(i: int) -> tuple:
+        v = values[i]
+        plain = v is not None and bases[i] == v
+        return (0 if plain and v == v.lower() else 1 if plain else 2, i)
+
     taken = {r.lower() for r in reserved}
-    names = []
-    for v in values:
-        base = "null" if v is None else (re.sub(r"[^0-9A-Za-z_]", "_", str(v)) or "empty")
-        name, n = base, 2
+    names: list[str] = [""] * len(values)
+    for i in sorted(range(len(values)), key=rank):
+        name, n = bases[i], 2
         while name.lower() in taken:
-            name, n = f"{base}_{n}", n + 1
+            name, n = f"{bases[i]}_{n}", n + 1
         taken.add(name.lower())
-        names.append(name)
+        names[i] = name
     return names
 
 
 def pivot_dynamic(df: DataFrame, key: str, column: str, total: str = "total_amount",
-                  max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
+                  max_values: int = MAX_PIVOT_VALUES, measure: str | None = None) -> DataFrame:
     """One row per key and one count column per value found in the data, then a row total.
 
     The distinct values are the only thing brought to the driver, bounded by
     ``max_values``. Counting then runs as conditional counts in one aggregation.
     Value columns are in sorted order (NULL first); cells without rows are 0.
+    With ``measure`` the rows already hold counts, which are summed instead.
     """
     distinct = df.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(max_values + 1)
     values = [r[0] for r in distinct.collect()]
     if len(values) > max_values:
         raise ValueError(f"{column} has more than {max_values} distinct values to pivot")
     names = pivot_column_names(values, {key, total})
-    cols = [
-        F.count(F.when(F.col(column).isNull() if v is None else F.col(column) == F.lit(v), F.lit(1))).alias(n)
-        for v, n in zip(values, names)
-    ]
+
+    def cell(v):
+        match = F.col(column).isNull() if v is None else F.col(column) == F.lit(v)
+        if measure is None:
+            return F.count(F.when(match, F.lit(1)))
+        return F.coalesce(F.sum(F.when(match, F.col(measure))), F.lit(0)).cast("bigint")
+
+    cols = [cell(v).alias(n) for v, n in zip(values, names)]
     if not cols:
         return df.groupBy(key).agg(F.lit(0).cast("bigint").alias(total))
     out = df.groupBy(key).agg(*cols)

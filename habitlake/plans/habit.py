@@ -24,24 +24,24 @@ def _habit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- counts of non-NULL values --------------------------------------------------
 
-def habit_category_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return group_aggregate(_habit(spark, sf_dir), "habit_category")
+def habit_category_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return group_aggregate(_habit(spark, sf_dir), "habit_category", ordered=ordered)
 
 
-def habit_choice_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return group_aggregate(_habit(spark, sf_dir), "habit_choice")
+def habit_choice_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return group_aggregate(_habit(spark, sf_dir), "habit_choice", ordered=ordered)
 
 
-def habit_mate_sex_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return group_aggregate(_habit(spark, sf_dir), "habit_mate_sex")
+def habit_mate_sex_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return group_aggregate(_habit(spark, sf_dir), "habit_mate_sex", ordered=ordered)
 
 
-def habit_notification_time_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return token_counts(_habit(spark, sf_dir), "habit_notification_time")
+def habit_notification_time_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return token_counts(_habit(spark, sf_dir), "habit_notification_time", ordered=ordered)
 
 
-def habit_notification_day_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return token_counts(_habit(spark, sf_dir), "habit_notification_day")
+def habit_notification_day_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return token_counts(_habit(spark, sf_dir), "habit_notification_day", ordered=ordered)
 
 
 def non_null_counts_sql(column: str, source: str = "habit_data") -> str:
@@ -64,24 +64,24 @@ NOTIFICATION_DAY_TOKEN_COUNTS_SQL = token_counts_sql("habit_notification_day")
 
 # --- row counts, NULL group included ------------------------------------------------
 
-def habit_category_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return value_counts(_habit(spark, sf_dir), "habit_category")
+def habit_category_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return value_counts(_habit(spark, sf_dir), "habit_category", ordered=ordered)
 
 
-def habit_choice_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return value_counts(_habit(spark, sf_dir), "habit_choice")
+def habit_choice_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return value_counts(_habit(spark, sf_dir), "habit_choice", ordered=ordered)
 
 
-def habit_sex_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return value_counts(_habit(spark, sf_dir), "habit_mate_sex")
+def habit_sex_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return value_counts(_habit(spark, sf_dir), "habit_mate_sex", ordered=ordered)
 
 
-def habit_notification_day_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return element_counts(_habit(spark, sf_dir), "habit_notification_day", "notification_day")
+def habit_notification_day_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return element_counts(_habit(spark, sf_dir), "habit_notification_day", "notification_day", ordered=ordered)
 
 
-def habit_notification_time_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return element_counts(_habit(spark, sf_dir), "habit_notification_time", "notification_time")
+def habit_notification_time_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return element_counts(_habit(spark, sf_dir), "habit_notification_time", "notification_time", ordered=ordered)
 
 
 def row_counts_sql(column: str, source: str = "habit_data", alias: str | None = None) -> str:

@@ -15,26 +15,26 @@ def _pers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return table(spark, sf_dir, "pers_data")
 
 
-def sex_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return group_aggregate(_pers(spark, sf_dir), "sex")
+def sex_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return group_aggregate(_pers(spark, sf_dir), "sex", ordered=ordered)
 
 
-def age_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return group_aggregate(_pers(spark, sf_dir), "age")
+def age_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return group_aggregate(_pers(spark, sf_dir), "age", ordered=ordered)
 
 
-def pers_sex_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return value_counts(_pers(spark, sf_dir), "sex")
+def pers_sex_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return value_counts(_pers(spark, sf_dir), "sex", ordered=ordered)
 
 
-def pers_age_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return value_counts(_pers(spark, sf_dir), "age")
+def pers_age_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    return value_counts(_pers(spark, sf_dir), "age", ordered=ordered)
 
 
-def pers_age_part_group_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pers_age_part_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
     """Rows per age band; NULL and ages outside every band fall in the default band."""
     pers = _pers(spark, sf_dir).select(age_band("age").alias("age_part"))
-    return value_counts(pers, "age_part")
+    return value_counts(pers, "age_part", ordered=ordered)
 
 
 SEX_NON_NULL_COUNTS_SQL = non_null_counts_sql("sex", "pers_data")

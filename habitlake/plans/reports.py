@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from habitlake.functions.columns import date_prefix, valid_day
 from habitlake.operators.aggregate import pivot_dynamic, pivot_fixed
+from habitlake.operators.layout import read_clustered, write_clustered
 from habitlake.plans.common import table
+from habitlake.session import run_dir
 
 # Values the fixed pivots report as their own columns, in column order.
 REPORT_KINDS = ["photo", "video_note", "text"]
@@ -154,3 +156,12 @@ def sample_reports_for_review(spark: SparkSession, sf_dir: str, fraction: float
     """Each report row chosen independently with probability ``fraction`` (Bernoulli sampling),
     so every review status is sampled at the same rate; a fixed seed repeats the sample."""
     return _reports(spark, sf_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# --- layout ----------------------------------------------------------------------------------
+
+def cluster_replica_by_user(spark: SparkSession, sf_dir: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite the report replica into a new table clustered and sorted by user_id, and read it back."""
+    path = run_dir(spark, "reports-by-user")
+    write_clustered(_reports(spark, sf_dir), path, "user_id", rows_per_file)
+    return read_clustered(spark.read, path)

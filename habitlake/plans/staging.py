@@ -112,3 +112,35 @@ def publish_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     sink = {"format": "files", "path": run_dir(spark, "topics")}
     write_topic(messages, sink)
     return read_topic(spark, sink)
+
+
+# --- DuckDB statements of the staging rules, used to check the jobs above --------------------------
+
+PAIRING_SET_SQL = f"SELECT {', '.join(schemas.PARI_COLUMNS)} FROM user_sheet"
+SHEET_ROWS_SQL = f"SELECT {', '.join(schemas.USER_SHEET_COLUMNS)} FROM user_sheet"
+
+CLEAN_PERSONAL_ROWS_SQL = r"""
+WITH s AS (
+  SELECT user_id, coalesce(name, 'ND') AS name,
+         CASE WHEN regexp_full_match(age, '-?[0-9]+(\.0+)?')
+              THEN TRY_CAST(regexp_replace(age, '\.0+$', '') AS BIGINT) END AS age,
+         age IS NOT NULL AND NOT regexp_full_match(age, '\s*') AS has_age,
+         coalesce(sex, 'ND') AS sex, coalesce(username, 'ND') AS username,
+         coalesce(substr(date_registration, 1, 10), 'ND') AS date_registration
+  FROM user_sheet)
+SELECT user_id, name, age, sex, username, date_registration,
+       list_filter([CASE WHEN length(user_id) > 20 THEN 'user_id' END,
+                    CASE WHEN length(name) > 20 THEN 'name' END,
+                    CASE WHEN has_age AND age IS NULL THEN 'age' END,
+                    CASE WHEN length(sex) > 15 THEN 'sex' END,
+                    CASE WHEN length(username) > 30 THEN 'username' END,
+                    CASE WHEN length(date_registration) > 20 THEN 'date_registration' END],
+                   lambda x: x IS NOT NULL) AS violations
+FROM s
+"""
+
+CLEAN_HABIT_ROWS_SQL = "SELECT " + ", ".join(
+    (f"replace(coalesce({c}, 'ND'), '''', '\"') AS {c}" if c in ("habit_notification_day", "habit_notification_time")
+     else f"coalesce({c}, 'ND') AS {c}") for c in schemas.HABIT_COLUMNS
+) + ", list_filter([CASE WHEN length(user_id) > 20 THEN 'user_id' END], lambda x: x IS NOT NULL) AS violations " \
+    "FROM user_sheet"
