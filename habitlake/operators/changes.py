@@ -171,9 +171,18 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body`` with ``value`` bound once to a lambda variable.
+
+    Checks that read many fields of one parsed message stay a single parse even
+    when the optimizer pushes a filter through the projection that parsed it.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def malformed(value: Column, v: Column, schema: T.StructType) -> Column:
     """A non-NULL value that is not a JSON object or has a wrongly typed after-image field."""
-    return value.isNotNull() & ~(is_object(v) & image_types_ok(v, schema))
+    return value.isNotNull() & ~let(v, lambda x: is_object(x) & image_types_ok(x, schema))
 
 
 def after_image(v: Column, schema: T.StructType, defaults: bool = True) -> list[Column]:
@@ -198,24 +207,32 @@ def dedupe_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
     On a stream the broker timestamp carries a watermark: a partition's broker time
     rises with its offsets, so a replayed read is either still in the dedup state or
     already behind the watermark, and state stays bounded by ``delay``. On a batch
-    this is a plain distinct on the message key.
+    this is a distinct over whole rows.
     """
     if feed.isStreaming:
         return feed.withWatermark("msg_timestamp", delay).dropDuplicatesWithinWatermark(KEY)
-    return feed.dropDuplicates(KEY)
+    # Rows sharing a message key are copies, so a distinct over whole rows keeps one of
+    # each and runs as a hash aggregation.
+    return feed.distinct()
 
 
 def decoded_feed(feed: DataFrame) -> DataFrame:
-    """Messages with their parsed value ``v``, op, commit position and commit time."""
-    v = parse(F.col("msg_value"))
-    return feed.select(
-        *KEY, "msg_value", "msg_timestamp", v.alias("v")).select(
-        "*",
-        field(F.col("v"), "op", "string").alias("op"),
-        F.when(field_type(F.col("v"), "source.lsn").isin(*INTEGER_TYPES),
-               field(F.col("v"), "source.lsn", "bigint")).alias("lsn"),
-        F.when(field_type(F.col("v"), "source.ts_ms").isin(*NUMERIC_TYPES),
-               field(F.col("v"), "source.ts_ms", "double").cast("bigint")).alias("ts_ms"))
+    """Messages with their parsed value ``v``, op, commit position and commit time.
+
+    The value is parsed once per row; the other fields are read from the parsed
+    value bound to a lambda variable.
+    """
+    def fields(x: Column) -> Column:
+        return F.struct(
+            x.alias("v"),
+            field(x, "op", "string").alias("op"),
+            F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint")).alias("lsn"),
+            F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES),
+                   field(x, "source.ts_ms", "double").cast("bigint")).alias("ts_ms"))
+
+    decoded = let(parse(F.col("msg_value")), fields)
+    return feed.select(*KEY, "msg_value", "msg_timestamp", decoded.alias("d")).select(
+        *KEY, "msg_value", "msg_timestamp", "d.v", "d.op", "d.lsn", "d.ts_ms")
 
 
 def latest_state(changes: DataFrame, key_cols: list[str], image_cols: list[str]) -> DataFrame:
