@@ -52,6 +52,12 @@ def latest_digest(files: DataFrame) -> DataFrame:
             .select("file_id", "d.sha256", "d.bytes"))
 
 
+def latest_length(files: DataFrame) -> DataFrame:
+    """Per file id, the byte length of its latest download with content (no hashing)."""
+    return (downloaded(files).groupBy("file_id")
+            .agg(F.max_by(F.length("content"), "fetched_at").alias("bytes")))
+
+
 def photo_objects(photos: DataFrame, files: DataFrame, bucket: str = "test", suffix: str = ".jpg") -> DataFrame:
     """Objects for photo messages: key ``<file_id><suffix>``, the photo's size and its latest bytes.
 

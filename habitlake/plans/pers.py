@@ -59,10 +59,10 @@ def duplicate_usernames(spark: SparkSession, sf_dir: str) -> DataFrame:
                        & ~F.col("username").isin("", "ND"))
     keyed = named.select(
         F.lower(F.regexp_replace("username", r"^\s+|\s+$", "")).alias("username_key"), "user_id")
-    # One row per (key, id) first, so a key's id list is built from distinct ids only.
-    pairs = keyed.distinct()
-    return (pairs.groupBy("username_key")
-            .agg(F.sort_array(F.collect_list("user_id")).alias("user_ids"), F.count(F.lit(1)).alias("users"))
+    # The id sets are built map-side first, so one shuffle carries at most one set per
+    # key and partition; a set holds only the distinct ids sharing a username.
+    ids = keyed.groupBy("username_key").agg(F.sort_array(F.collect_set("user_id")).alias("user_ids"))
+    return (ids.select("username_key", "user_ids", F.size("user_ids").cast("bigint").alias("users"))
             .where(F.col("users") >= 2))
 
 

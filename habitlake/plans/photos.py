@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlake.functions.columns import has_photo
-from habitlake.operators.objects import (downloaded, largest_photos, latest_digest, latest_objects, photo_objects,
-                                         unique_updates)
+from habitlake.operators.objects import (downloaded, largest_photos, latest_digest, latest_length, latest_objects,
+                                         photo_objects, unique_updates)
 from habitlake.plans.common import table
 from habitlake.schemas import OBJECTS
 from habitlake.session import run_dir
@@ -70,7 +70,7 @@ def photo_storage_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     photos = largest_photos(_messages(spark, sf_dir)).select(
         "from_id", F.trunc(F.to_date("sent_at"), "month").alias("month"), "file_id")
     per_file = photos.groupBy("from_id", "month", "file_id").agg(F.count(F.lit(1)).alias("n"))
-    sizes = latest_digest(table(spark, sf_dir, "photo_files")).select("file_id", "bytes")
+    sizes = latest_length(table(spark, sf_dir, "photo_files"))
     return (per_file.join(sizes, "file_id", "left").groupBy("from_id", "month")
             .agg(F.sum("n").alias("photo_messages"),
                  F.sum(F.coalesce("bytes", F.lit(0))).cast("bigint").alias("stored_bytes")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,17 +38,19 @@ def create_table_as(df: DataFrame, namespace: str, table: str) -> None:
 
 
 def refresh_namespace(spark: SparkSession, namespace: str, results: dict[str, DataFrame],
-                      location: str | None = None) -> DataFrame:
+                      location: str | None = None, parallel_writes: int = 4) -> DataFrame:
     """Rewrite each named result as a table of ``namespace`` and drop the namespace's other tables.
 
     Tables are replaced one by one, so readers of the other tables keep working,
-    and other namespaces are never touched. Column names and types come from each
-    result's schema. Returns ``(namespace, table_name, row_count)`` read from the
-    stored tables.
+    and other namespaces are never touched. Up to ``parallel_writes`` tables are
+    written at once as concurrent Spark jobs, which keeps the cluster busy while
+    small results commit. Column names and types come from each result's schema.
+    Returns ``(namespace, table_name, row_count)`` read from the stored tables.
     """
     create_namespace(spark, namespace, location)
-    for table, df in results.items():
-        create_table_as(df, namespace, table)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for done in [pool.submit(create_table_as, df, namespace, table) for table, df in results.items()]:
+            done.result()
     for t in spark.catalog.listTables(namespace):
         if t.name not in results and not t.isTemporary:
             spark.sql(f"DROP TABLE IF EXISTS {_name(namespace, t.name)}")
