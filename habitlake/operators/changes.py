@@ -36,8 +36,9 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     different images updates ('u'). A key with several distinct rows on a side
     is compared as a bag: unmatched rows of E insert, unmatched rows of P delete.
 
-    Current and previous rows are unioned and windowed by (snapshot, key), which
-    needs one shuffle; only the tiny list of snapshot names is broadcast.
+    Each distinct row is emitted as a current row and as a previous row of the
+    next snapshot, then windowed by (snapshot, key): one scan and one shuffle after
+    the distinct; only the tiny list of snapshot names is broadcast.
     """
     image = F.struct(*[F.col(c) for c in image_cols])
     rows = snapshots.select(F.col(snapshot_col).alias("snap"), key.alias("key"), image.alias("img")).distinct()
@@ -46,11 +47,17 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     snaps = (rows.select("snap").distinct()
              .select("snap", F.lead("snap").over(order).alias("next_snap"),
                      F.row_number().over(order).alias("snap_no")))
-    current = rows.join(F.broadcast(snaps), "snap").select("snap", "key", "img", "snap_no", F.lit("E").alias("side"))
-    previous = (rows.join(F.broadcast(snaps), "snap").where(F.col("next_snap").isNotNull())
-                .select(F.col("next_snap").alias("snap"), "key", "img", F.lit(0).alias("snap_no"),
-                        F.lit("P").alias("side")))
-    both = current.unionByName(previous).withColumn("img_json", F.to_json("img", {"ignoreNullFields": "false"}))
+    # Each distinct row appears as a current row of its snapshot and as a previous row
+    # of the next snapshot, from a single scan.
+    sides = F.array(
+        F.struct(F.col("snap").alias("at"), F.lit("E").alias("side"), F.col("snap_no").alias("no")),
+        F.struct(F.col("next_snap").alias("at"), F.lit("P").alias("side"), F.lit(0).alias("no")))
+    both = (rows.join(F.broadcast(snaps), "snap")
+            .select("key", "img", F.explode(sides).alias("s"))
+            .where(F.col("s.at").isNotNull())
+            .select(F.col("s.at").alias("snap"), "key", "img", F.col("s.no").alias("snap_no"),
+                    F.col("s.side").alias("side")))
+    both = both.withColumn("img_json", F.to_json("img", {"ignoreNullFields": "false"}))
     per_key = Window.partitionBy("snap", "key")
     per_image = Window.partitionBy("snap", "key", "img_json")
     marked = (both

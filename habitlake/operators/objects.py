@@ -13,23 +13,30 @@ from pyspark.sql import functions as F
 from habitlake.functions.columns import has_photo, last_element, object_key
 
 
-def unique_updates(messages: DataFrame, delay: str = "1 day") -> DataFrame:
+def update_summary(messages: DataFrame) -> DataFrame:
+    """The fields of a bot update the photo jobs use: sender, time, whether it carries a
+    photo, and the file id and size of the photo's largest (last) size."""
+    largest = last_element("photo")
+    return messages.select(
+        "update_id", "from_id", "sent_at", has_photo("photo").alias("has_photo"),
+        largest["file_id"].alias("file_id"), largest["file_size"].alias("file_size"))
+
+
+def unique_updates(updates: DataFrame, delay: str = "1 day") -> DataFrame:
     """One row per bot update; an update polled twice repeats its whole row.
 
-    On a stream the send time carries a watermark, so the dedup state only holds
-    the updates of the last ``delay``.
+    Apply it after ``update_summary`` so the deduplicating shuffle carries only the
+    used fields. On a stream the send time carries a watermark, so the dedup state
+    only holds the updates of the last ``delay``.
     """
-    if messages.isStreaming:
-        return messages.withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["update_id"])
-    return messages.dropDuplicates(["update_id"])
+    if updates.isStreaming:
+        return updates.withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["update_id"])
+    return updates.distinct()
 
 
-def largest_photos(messages: DataFrame) -> DataFrame:
-    """Messages with a photo, with the file id and size of the photo's largest (last) size."""
-    largest = last_element("photo")
-    return messages.where(has_photo("photo")).select(
-        "update_id", "from_id", "sent_at",
-        largest["file_id"].alias("file_id"), largest["file_size"].alias("file_size"))
+def largest_photos(updates: DataFrame) -> DataFrame:
+    """Updates that carry a photo, with the file id and size of its largest size."""
+    return updates.where("has_photo").select("update_id", "from_id", "sent_at", "file_id", "file_size")
 
 
 def downloaded(files: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from habitlake.functions.columns import has_photo
 from habitlake.operators.objects import (downloaded, largest_photos, latest_digest, latest_length, latest_objects,
-                                         photo_objects, unique_updates)
+                                         photo_objects, unique_updates, update_summary)
 from habitlake.plans.common import table
 from habitlake.schemas import OBJECTS
 from habitlake.session import run_dir
@@ -16,8 +15,8 @@ from habitlake.sources.tables import read_table_stream
 from habitlake.streaming.sinks import committed_versions, write_batch
 
 
-def _messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return unique_updates(table(spark, sf_dir, "photo_messages"))
+def _updates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return unique_updates(update_summary(table(spark, sf_dir, "photo_messages")))
 
 
 # --- object store --------------------------------------------------------------------------
@@ -30,7 +29,7 @@ def start_store_photos(messages: DataFrame, files: DataFrame, objects_path: str,
     its photos and appends the objects with the batch id as write sequence, into
     a folder per batch so a replayed batch replaces its own attempt.
     """
-    photos = largest_photos(unique_updates(messages))
+    photos = largest_photos(unique_updates(update_summary(messages)))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         objects = photo_objects(batch, files, bucket).withColumn("write_seq", F.lit(batch_id).cast("bigint"))
@@ -67,7 +66,7 @@ SELECT DISTINCT 'test' AS bucket, p.file_id || '.jpg' AS object_key, size, conte
 
 def photo_storage_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Photo messages and stored bytes of their largest sizes per sender and month."""
-    photos = largest_photos(_messages(spark, sf_dir)).select(
+    photos = largest_photos(_updates(spark, sf_dir)).select(
         "from_id", F.trunc(F.to_date("sent_at"), "month").alias("month"), "file_id")
     per_file = photos.groupBy("from_id", "month", "file_id").agg(F.count(F.lit(1)).alias("n"))
     sizes = latest_length(table(spark, sf_dir, "photo_files"))
@@ -106,7 +105,7 @@ FROM f GROUP BY content HAVING count(*) >= 2
 
 def missing_photo_downloads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Photo messages whose largest size has no download with bytes."""
-    photos = largest_photos(_messages(spark, sf_dir))
+    photos = largest_photos(_updates(spark, sf_dir))
     fetched = downloaded(table(spark, sf_dir, "photo_files")).select("file_id")
     return photos.join(fetched, "file_id", "left_anti").select("update_id", "from_id", "sent_at", "file_id")
 
@@ -120,10 +119,10 @@ SELECT * FROM p WHERE file_id NOT IN (SELECT file_id FROM photo_files WHERE cont
 
 def bot_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Updates, photo updates and distinct senders per UTC day."""
-    updates = _messages(spark, sf_dir)
+    updates = _updates(spark, sf_dir)
     return updates.groupBy(F.to_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("updates"),
-        F.count(F.when(has_photo("photo"), 1)).alias("photo_updates"),
+        F.count(F.when(F.col("has_photo"), 1)).alias("photo_updates"),
         F.countDistinct("from_id").alias("senders"))
 
 

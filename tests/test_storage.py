@@ -130,5 +130,6 @@ def test_refresh_keeps_other_namespaces_and_drops_stale_tables(spark, sf001):
 
 
 def test_refresh_namespace_summary_counts_stored_rows(spark):
-    out = refresh_namespace(spark, "scratch_results", {"a": spark.range(5), "b": spark.range(2)})
+    location = tempfile.mkdtemp(prefix="namespace-") + "/scratch_results.db"
+    out = refresh_namespace(spark, "scratch_results", {"a": spark.range(5), "b": spark.range(2)}, location)
     assert bag(out.collect()) == bag([("scratch_results", "a", 5), ("scratch_results", "b", 2)])
