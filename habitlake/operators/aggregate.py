@@ -16,6 +16,8 @@ from habitlake.functions.columns import parse_json_list, row_total, split_list
 
 # Upper bound on the values a dynamic pivot may turn into columns (as Spark's own pivot).
 MAX_PIVOT_VALUES = 10_000
+# Above this many values a dynamic pivot pre-aggregates and uses Spark's pivot.
+WIDE_PIVOT = 64
 
 
 def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
@@ -115,13 +117,25 @@ def pivot_dynamic(df: DataFrame, key: str, column: str, total: str = "total_amou
             return F.count(F.when(match, F.lit(1)))
         return F.coalesce(F.sum(F.when(match, F.col(measure))), F.lit(0)).cast("bigint")
 
-    cols = [cell(v).alias(n) for v, n in zip(values, names)]
-    if not cols:
+    if not values:
         return df.groupBy(key).agg(F.lit(0).cast("bigint").alias(total))
-    out = df.groupBy(key).agg(*cols)
+    if len(values) > WIDE_PIVOT:
+        # Many values: count per (key, value) first, then let Spark's pivot place each
+        # count in its column, instead of one conditional aggregate per value.
+        measure_col = F.count(F.lit(1)) if measure is None else F.sum(measure)
+        counts = df.groupBy(key, column).agg(measure_col.cast("bigint").alias("_n"))
+        wide = counts.groupBy(key).pivot(column, values).agg(F.first("_n"))
+        out = fill_zero(wide.toDF(key, *names), names)
+    else:
+        out = df.groupBy(key).agg(*[cell(v).alias(n) for v, n in zip(values, names)])
     return out.withColumn(total, row_total(names))
 
 
+def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn empty (NULL) count cells into 0."""
+    return df.na.fill(0, subset=columns)
+
+
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """Any ``n`` rows for a quick look; ``order_by`` makes the choice repeatable."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -83,6 +83,15 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     return events.where(F.col("op").isNotNull())
 
 
+def change_events(old: DataFrame, new: DataFrame, key: str, image_cols: list[str]) -> DataFrame:
+    """Net change events from snapshot ``old`` to snapshot ``new``: inserts, updates and
+    deletes with full before and after images (no read events)."""
+    tagged = (old.select(F.lit(0).alias("_snapshot"), *image_cols)
+              .unionByName(new.select(F.lit(1).alias("_snapshot"), *image_cols)))
+    events = capture_changes(tagged, "_snapshot", F.col(key), image_cols)
+    return events.where(F.col("_snapshot") == 1).drop("_snapshot")
+
+
 def apply_events(events: DataFrame, snapshot_col: str, until: str) -> DataFrame:
     """Replay events up to snapshot ``until`` onto an empty table: the rows they leave."""
     upto = events.where(F.col(snapshot_col) <= until)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from habitlake.functions.columns import MISSING
 
@@ -53,3 +54,26 @@ def load_all_or_nothing(df: DataFrame, target_path: str, column: str = "violatio
         return False
     df.drop(column).write.mode("append").parquet(target_path)
     return True
+
+
+def enforce_schema(df: DataFrame, schema: T.StructType, max_lengths: dict[str, int],
+                   column: str = "violations") -> DataFrame:
+    """Coerce text columns to the table's types and report the columns that do not fit.
+
+    Whole-number columns accept integers and decimals with a zero fraction; blank
+    text becomes NULL, other text becomes NULL and a violation. Text columns listed
+    in ``max_lengths`` are checked in characters. Violations follow table order.
+    """
+    cols, checks = [], []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            value = whole_number(c.cast("string")).cast(f.dataType)
+            bad = c.isNotNull() & ~c.cast("string").rlike(r"^\s*\z") & value.isNull()
+            cols.append(value.alias(f.name))
+            checks.append((f.name, bad))
+        else:
+            cols.append(c.cast(f.dataType).alias(f.name))
+            if f.name in max_lengths:
+                checks.append((f.name, F.coalesce(F.length(c) > max_lengths[f.name], F.lit(False))))
+    return df.select(*cols, violations(checks).alias(column))

@@ -58,7 +58,7 @@ def duplicate_usernames(spark: SparkSession, sf_dir: str) -> DataFrame:
     named = pers.where((F.col("user_id") != "") & F.col("username").isNotNull()
                        & ~F.col("username").isin("", "ND"))
     keyed = named.select(
-        F.lower(F.regexp_replace("username", r"^\s+|\s+$", "")).alias("username_key"), "user_id")
+        F.lower(F.regexp_replace("username", r"(?U)^\s+|\s+$", "")).alias("username_key"), "user_id")
     # The id sets are built map-side first, so one shuffle carries at most one set per
     # key and partition; a set holds only the distinct ids sharing a username.
     ids = keyed.groupBy("username_key").agg(F.sort_array(F.collect_set("user_id")).alias("user_ids"))
@@ -68,7 +68,7 @@ def duplicate_usernames(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SHARED_USERNAMES_SQL = r"""
 SELECT username_key, list_sort(list(DISTINCT user_id)) AS user_ids, count(DISTINCT user_id) AS users
-FROM (SELECT lower(regexp_replace(username, '^\s+|\s+$', '', 'g')) AS username_key, user_id
+FROM (SELECT lower(regexp_replace(username, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS username_key, user_id
       FROM pers_data
       WHERE user_id <> '' AND username IS NOT NULL AND username NOT IN ('', 'ND'))
 GROUP BY username_key HAVING count(DISTINCT user_id) >= 2

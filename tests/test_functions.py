@@ -91,3 +91,39 @@ def test_dynamic_pivot_odd_values(spark):
 def test_pivot_names_prefer_plain_lower_case():
     names = pivot_column_names(["Photo", "photo", None, ""], {"user_id"})
     assert names == ["Photo_2", "photo", "null", "empty"]
+
+
+def test_enforce_schema_types_and_lengths(spark):
+    from habitlake import schemas
+    from habitlake.operators.prepare import enforce_schema
+    # Rows made up for the test.
+    rows = [("1", "Ann", "25", "f", "u1", "2024-01-01"), ("2", "x" * 21, "25.0", "m", "u2", "ND"),
+            ("3", "O'Neil", "ND", "m", "u3", "ND"), ("4", "Bo", "abc", "m", "u4", "ND"), ("5", "Cy", " ", "m", "u", "ND")]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in schemas.PERS_COLUMNS))
+    out = enforce_schema(df, schemas.PERS_DATA, schemas.PERS_MAX_LENGTHS).collect()
+    assert [(r.age, r.violations) for r in out] == [(25, []), (25, ["name"]), (None, ["age"]), (None, ["age"]),
+                                                    (None, [])]
+
+
+def test_change_events_between_two_snapshots(spark):
+    from habitlake.operators.changes import change_events
+    old = spark.createDataFrame([("1", "a"), ("2", "b"), ("3", "c")], "user_id string, name string")
+    new = spark.createDataFrame([("1", "a"), ("2", "B"), ("4", "d")], "user_id string, name string")
+    got = sorted((r.op, r.user_id, r.before and r.before.name, r.after and r.after.name)
+                 for r in change_events(old, new, "user_id", ["user_id", "name"]).collect())
+    assert got == [("c", "4", None, "d"), ("d", "3", "c", None), ("u", "2", "b", "B")]
+
+
+def test_wide_dynamic_pivot_matches_narrow(spark):
+    from habitlake.operators import aggregate
+    rows = [(f"u{i % 7}", f"v{i % 80}") for i in range(400)] + [("u1", None)]
+    df = spark.createDataFrame(rows, "user_id string, v string")
+    wide = pivot_dynamic(df, "user_id", "v")
+    limit = aggregate.WIDE_PIVOT
+    aggregate.WIDE_PIVOT = 10_000
+    try:
+        narrow = pivot_dynamic(df, "user_id", "v")
+    finally:
+        aggregate.WIDE_PIVOT = limit
+    assert wide.columns == narrow.columns
+    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
