@@ -37,8 +37,9 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     is compared as a bag: unmatched rows of E insert, unmatched rows of P delete.
 
     Each distinct row is emitted as a current row and as a previous row of the
-    next snapshot, then windowed by (snapshot, key): one scan and one shuffle after
-    the distinct; only the tiny list of snapshot names is broadcast.
+    next snapshot from a single scan. Matching images and per-key side counts are
+    aggregations, joined back on (snapshot, key), so no task holds all rows of a
+    key; only the tiny list of snapshot names is broadcast.
     """
     image = F.struct(*[F.col(c) for c in image_cols])
     rows = snapshots.select(F.col(snapshot_col).alias("snap"), key.alias("key"), image.alias("img")).distinct()
@@ -58,16 +59,20 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
             .select(F.col("s.at").alias("snap"), "key", "img", F.col("s.no").alias("snap_no"),
                     F.col("s.side").alias("side")))
     both = both.withColumn("img_json", F.to_json("img", {"ignoreNullFields": "false"}))
-    per_key = Window.partitionBy("snap", "key")
-    per_image = Window.partitionBy("snap", "key", "img_json")
-    marked = (both
-              .withColumn("n_e", F.sum(F.when(F.col("side") == "E", 1).otherwise(0)).over(per_key))
-              .withColumn("n_p", F.sum(F.when(F.col("side") == "P", 1).otherwise(0)).over(per_key))
-              .withColumn("sides", F.count(F.lit(1)).over(per_image))
-              .withColumn("prev_img", F.first(F.when(F.col("side") == "P", F.col("img")), ignorenulls=True)
-                          .over(per_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-              .withColumn("first_snap", F.max("snap_no").over(per_key) == 1))
-    unmatched = marked.where(F.col("sides") == 1)
+    # Per image: is it on both sides (no event) or on one side only?
+    per_image = (both.groupBy("snap", "key", "img_json")
+                 .agg(F.count(F.lit(1)).alias("sides"), F.first("img").alias("img"),
+                      F.first("side").alias("side"))
+                 .where(F.col("sides") == 1).drop("sides", "img_json"))
+    # Per key: how many distinct rows on each side, whether this is the first snapshot,
+    # and the previous image (used only when each side has exactly one row). These
+    # aggregations combine map-side, so a key with very many rows stays cheap.
+    per_key = both.groupBy("snap", "key").agg(
+        F.count(F.when(F.col("side") == "E", 1)).alias("n_e"),
+        F.count(F.when(F.col("side") == "P", 1)).alias("n_p"),
+        (F.max("snap_no") == 1).alias("first_snap"),
+        F.max_by("img", F.col("side") == "P").alias("prev_img"))
+    unmatched = per_image.join(per_key, ["snap", "key"])
     single = (F.col("n_e") == 1) & (F.col("n_p") == 1)
     null_img = F.lit(None).cast(rows.schema["img"].dataType)
     events = unmatched.select(
