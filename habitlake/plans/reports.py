@@ -165,3 +165,42 @@ def cluster_replica_by_user(spark: SparkSession, sf_dir: str, rows_per_file: int
     path = run_dir(spark, "reports-by-user")
     write_clustered(_reports(spark, sf_dir), path, "user_id", rows_per_file)
     return read_clustered(spark.read, path)
+
+
+# --- retention -------------------------------------------------------------------------------
+
+def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each registration-month cohort that sends reports in each month.
+
+    A user's cohort is the earliest valid registration month among the user's rows
+    in the personal replica; activity months come from report dates. Both sides are
+    reduced to one row per (user, month) before the join, so the test account's
+    volume of reports never reaches the join.
+    """
+    pers = table(spark, sf_dir, "pers_data")
+    cohorts = (pers.where(F.col("user_id") != "")
+               .select("user_id", F.date_format(valid_day("date_registration"), "yyyy-MM").alias("cohort_month"))
+               .where(F.col("cohort_month").isNotNull())
+               .groupBy("user_id").agg(F.min("cohort_month").alias("cohort_month")))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
+    active = (_reports(spark, sf_dir)
+              .select("user_id", F.date_format(valid_day("date"), "yyyy-MM").alias("activity_month"))
+              .where(F.col("activity_month").isNotNull()).distinct())
+    per_month = (active.join(cohorts, "user_id").groupBy("cohort_month", "activity_month")
+                 .agg(F.count(F.lit(1)).alias("active_users")))
+    return (per_month.join(sizes, "cohort_month")
+            .select("cohort_month", "activity_month", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH c AS (SELECT user_id, min(strftime(d, '%Y-%m')) AS cohort_month FROM (
+             SELECT user_id, {DUCK_VALID_DAY.replace('date', 'date_registration')} AS d FROM pers_data
+             WHERE user_id <> '') WHERE d IS NOT NULL GROUP BY user_id),
+s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month),
+a AS (SELECT DISTINCT user_id, strftime(d, '%Y-%m') AS activity_month FROM (
+        SELECT user_id, {DUCK_VALID_DAY} AS d FROM reports_data) WHERE d IS NOT NULL),
+m AS (SELECT cohort_month, activity_month, count(*) AS active_users FROM a JOIN c USING (user_id) GROUP BY ALL)
+SELECT cohort_month, activity_month, cohort_users, active_users, active_users / cohort_users AS retention
+FROM m JOIN s USING (cohort_month)
+"""
