@@ -107,3 +107,27 @@ def test_upserts_applied_twice_change_nothing(spark, sf001):
     once = bag(current_rows(spark, f"{work}/state", "habit_data").collect())
     apply_upserts(spark, changes, f"{work}/state", "habit_data")
     assert bag(current_rows(spark, f"{work}/state", "habit_data").collect()) == once
+
+
+def test_processing_time_triggers(spark, sf001):
+    """The continuous forms run on a processing-time trigger; a short interval stands in
+    for the two-minute one."""
+    folder = tempfile.mkdtemp(prefix="reports-live-") + "/files"
+    spark.read.parquet(f"{sf001}/reports_data.parquet").repartition(3).write.parquet(folder)
+    work = tempfile.mkdtemp(prefix="triggered-")
+    stream = read_stream(spark, folder, schemas.REPORTS_DATA)
+    from habitlake.operators.aggregate import pivot_fixed
+    live = start_live_result(pivot_fixed(stream, "user_id", "status", reports.REVIEW_STATUSES),
+                             f"{work}/result", f"{work}/cp", interval="1 second")
+    rebuilds = []
+    from habitlake.streaming.live import start_periodic_rebuild
+    rebuild = start_periodic_rebuild(read_stream(spark, folder, schemas.REPORTS_DATA),
+                                     lambda: rebuilds.append(1), f"{work}/cp-rebuild", interval="1 second")
+    try:
+        live.processAllAvailable()
+        rebuild.processAllAvailable()
+    finally:
+        live.stop()
+        rebuild.stop()
+    assert bag(spark.read.parquet(f"{work}/result").collect()) == bag(reports.status_agg(spark, sf001).collect())
+    assert len(rebuilds) == 1
