@@ -95,3 +95,13 @@ def valid_day(c: str | Column) -> Column:
 def has_photo(c: str | Column) -> Column:
     """True when a photo array is non-NULL and non-empty."""
     return F.coalesce(F.size(col(c)) > 0, F.lit(False))
+
+
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour_of_millis(ms: str | Column) -> Column:
+    """Epoch milliseconds truncated to the start of their UTC hour, as a timestamp."""
+    return F.timestamp_seconds(F.floor(col(ms) / F.lit(3_600_000)) * F.lit(3600))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from habitlake.functions.columns import utc_date
 from habitlake.operators.objects import (downloaded, largest_photos, latest_digest, latest_length, latest_objects,
                                          photo_objects, unique_updates, update_summary)
 from habitlake.plans.common import table
@@ -67,7 +68,7 @@ SELECT DISTINCT 'test' AS bucket, p.file_id || '.jpg' AS object_key, size, conte
 def photo_storage_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Photo messages and stored bytes of their largest sizes per sender and month."""
     photos = largest_photos(_updates(spark, sf_dir)).select(
-        "from_id", F.trunc(F.to_date("sent_at"), "month").alias("month"), "file_id")
+        "from_id", F.trunc(utc_date("sent_at"), "month").alias("month"), "file_id")
     per_file = photos.groupBy("from_id", "month", "file_id").agg(F.count(F.lit(1)).alias("n"))
     sizes = latest_length(table(spark, sf_dir, "photo_files"))
     return (per_file.join(sizes, "file_id", "left").groupBy("from_id", "month")
@@ -120,7 +121,7 @@ SELECT * FROM p WHERE file_id NOT IN (SELECT file_id FROM photo_files WHERE cont
 def bot_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Updates, photo updates and distinct senders per UTC day."""
     updates = _updates(spark, sf_dir)
-    return updates.groupBy(F.to_date("sent_at").alias("day")).agg(
+    return updates.groupBy(utc_date("sent_at").alias("day")).agg(
         F.count(F.lit(1)).alias("updates"),
         F.count(F.when(F.col("has_photo"), 1)).alias("photo_updates"),
         F.countDistinct("from_id").alias("senders"))

@@ -127,3 +127,19 @@ def test_wide_dynamic_pivot_matches_narrow(spark):
         aggregate.WIDE_PIVOT = limit
     assert wide.columns == narrow.columns
     assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
+
+
+def test_utc_boundaries_ignore_session_time_zone(spark):
+    import datetime as dt
+
+    from habitlake.functions.columns import utc_date, utc_hour_of_millis
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc), 1709335800123)],
+                               "ts timestamp, ms bigint")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(utc_date("ts").alias("d"), F.unix_seconds(utc_hour_of_millis("ms")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.d == dt.date(2024, 3, 1)
+    assert row.h == 1709334000
