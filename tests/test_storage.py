@@ -133,3 +133,38 @@ def test_refresh_namespace_summary_counts_stored_rows(spark):
     location = tempfile.mkdtemp(prefix="namespace-") + "/scratch_results.db"
     out = refresh_namespace(spark, "scratch_results", {"a": spark.range(5), "b": spark.range(2)}, location)
     assert bag(out.collect()) == bag([("scratch_results", "a", 5), ("scratch_results", "b", 2)])
+
+
+def test_load_is_all_or_nothing(spark):
+    from habitlake.operators.prepare import load_all_or_nothing
+    from habitlake.plans.staging import clean_pers
+    columns = schemas.USER_SHEET_COLUMNS
+    # Sheet rows made up for the test; the second has a name over 20 characters.
+    good = [["e1.xlsx", "1", "Ann", "25", "f", "@ann", "2024-01-01 10:00:00"] + [None] * (len(columns) - 7)]
+    bad = good + [["e1.xlsx", "2", "N" * 21, "30", "m", "@n", None] + [None] * (len(columns) - 7)]
+    target = tempfile.mkdtemp(prefix="operational-") + "/pers_data"
+    assert not load_all_or_nothing(clean_pers(spark.createDataFrame(bad, schemas.USER_SHEET)), target)
+    import os
+    assert not os.path.exists(target)
+    assert load_all_or_nothing(clean_pers(spark.createDataFrame(good, schemas.USER_SHEET)), target)
+    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("1", "Ann", 25, "f", "@ann", "2024-01-01")]
+
+
+def test_photo_objects_take_the_largest_size(spark):
+    import datetime as dt
+
+    from habitlake.operators.objects import largest_photos, latest_objects, photo_objects, update_summary
+    ts = dt.datetime(2024, 5, 1)
+    small = ("small", "s0", 90, 90, 10)
+    big = ("big", "s1", 800, 600, 4)
+    # Bot updates made up for the test: no photo, an empty photo list, and one photo in two sizes.
+    updates = spark.createDataFrame(
+        [(1, 1, 7, 7, ts, "hi", None, None), (2, 2, 7, 7, ts, None, None, []),
+         (3, 3, 7, 7, ts, None, "look", [small, big]), (3, 3, 7, 7, ts, None, "look", [small, big])],
+        schemas.PHOTO_MESSAGES)
+    files = spark.createDataFrame([("big", ts, b"abcd"), ("big", ts + dt.timedelta(hours=1), b"abcd"),
+                                   ("small", ts, b"x")], schemas.PHOTO_FILES)
+    photos = largest_photos(update_summary(updates).distinct())
+    objects = photo_objects(photos, files).withColumn("write_seq", F.lit(0))
+    stored = [tuple(r) for r in latest_objects(objects).collect()]
+    assert stored == [("test", "big.jpg", 4, bytearray(b"abcd"))]
