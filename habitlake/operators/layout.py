@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CLUSTER_COLUMN = "cluster"
@@ -65,6 +65,6 @@ def write_clustered(df: DataFrame, path: str, key: str = "user_id", rows_per_fil
     laid_out.write.mode("errorifexists").partitionBy(CLUSTER_COLUMN).parquet(path)
 
 
-def read_clustered(df_reader, path: str) -> DataFrame:
+def read_clustered(spark: SparkSession, path: str) -> DataFrame:
     """Read a clustered table back without its cluster column."""
-    return df_reader.parquet(path).drop(CLUSTER_COLUMN)
+    return spark.read.parquet(path).drop(CLUSTER_COLUMN)

@@ -164,7 +164,7 @@ def cluster_replica_by_user(spark: SparkSession, sf_dir: str, rows_per_file: int
     """Rewrite the report replica into a new table clustered and sorted by user_id, and read it back."""
     path = run_dir(spark, "reports-by-user")
     write_clustered(_reports(spark, sf_dir), path, "user_id", rows_per_file)
-    return read_clustered(spark.read, path)
+    return read_clustered(spark, path)
 
 
 # --- retention -------------------------------------------------------------------------------

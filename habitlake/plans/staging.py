@@ -92,25 +92,43 @@ def prepare_habit_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- change capture and publishing ------------------------------------------------------------
 
-def user_change_events(sheet: DataFrame) -> DataFrame:
-    """Personal-data change events between consecutive exports (images as raw text)."""
+def sheet_change_events(sheet: DataFrame, columns: list[str]) -> DataFrame:
+    """Change events of one column set between consecutive exports (images as raw text,
+    user_id with surrounding spaces removed)."""
     keyed = sheet.select("source_file", strip_spaces("user_id").alias("_key"),
                          *[strip_spaces("user_id").alias("user_id") if c == "user_id" else F.col(c)
-                           for c in schemas.PERS_COLUMNS])
-    return capture_changes(keyed, "source_file", F.col("_key"), schemas.PERS_COLUMNS)
+                           for c in columns])
+    return capture_changes(keyed, "source_file", F.col("_key"), columns)
+
+
+def user_change_events(sheet: DataFrame) -> DataFrame:
+    """Personal-data change events between consecutive exports."""
+    return sheet_change_events(sheet, schemas.PERS_COLUMNS)
 
 
 def capture_user_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return user_change_events(table(spark, sf_dir, "user_sheet"))
 
 
+def export_messages(sheet: DataFrame) -> DataFrame:
+    """Change messages of the personal and habit tables captured from the exports.
+
+    Values publish as the operational tables hold them: ages as JSON integers when
+    the text is a whole number (else null), list text with double quotes.
+    """
+    pers = change_messages(user_change_events(sheet), "pers_data", schemas.PERS_COLUMNS,
+                           typed={"age": whole_number})
+    lists = {c: normalize_quotes for c in ("habit_notification_day", "habit_notification_time")}
+    habit = change_messages(sheet_change_events(sheet, schemas.HABIT_COLUMNS), "habit_data",
+                            schemas.HABIT_COLUMNS, typed=lists)
+    return pers.unionByName(habit)
+
+
 def publish_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the captured personal-data events to topic postgres.public.pers_data and
-    read the topic back. Ages publish as JSON integers when the text is a whole number."""
-    events = user_change_events(table(spark, sf_dir, "user_sheet"))
-    messages = change_messages(events, "pers_data", schemas.PERS_COLUMNS, typed={"age": whole_number})
+    """Publish the captured changes to topics postgres.public.pers_data and
+    postgres.public.habit_data, one flat JSON message per event, and read the topics back."""
     sink = {"format": "files", "path": run_dir(spark, "topics")}
-    write_topic(messages, sink)
+    write_topic(export_messages(table(spark, sf_dir, "user_sheet")), sink)
     return read_topic(spark, sink)
 
 

@@ -75,14 +75,36 @@ def test_capture_compares_repeated_keys_as_bags(spark):
     ])
 
 
-def test_published_messages_decode_to_the_events(spark, sf001):
+def test_published_messages_replicate_to_the_events(spark, sf001):
+    import tempfile
+
+    from habitlake.sources.topics import read_topic
+    from habitlake.streaming.replicate import read_batches, start_replication
     published = staging.publish_change_feed(spark, sf001)
-    assert {r[0] for r in published.select("topic").distinct().collect()} == {"postgres.public.pers_data"}
-    events = staging.capture_user_changes(spark, sf001)
-    assert published.count() == events.count()
-    decoded = decoded_feed(published)
+    topics = {r[0] for r in published.select("topic").distinct().collect()}
+    assert topics == {"postgres.public.pers_data", "postgres.public.habit_data"}
+    sheet = spark.read.parquet(f"{sf001}/user_sheet.parquet")
+    events = staging.user_change_events(sheet)
+    pers_messages = published.where(F.col("topic") == "postgres.public.pers_data")
+    assert pers_messages.count() == events.count()
+    decoded = decoded_feed(pers_messages)
     assert decoded.where(F.col("v").isNull()).count() == 0
     assert bag(decoded.groupBy("op").count().collect()) == bag(events.groupBy("op").count().collect())
+    # The published habit messages replicate through the streaming replica job: one row
+    # per message, the after-image, '' for the deleted rows' values.
+    work = tempfile.mkdtemp(prefix="published-")
+    folder = tempfile.mkdtemp(prefix="topic-copy-") + "/feed"
+    read_topic(spark, {"format": "files", "path": published.inputFiles()[0].rsplit("/topic=", 1)[0]}).write.parquet(folder)
+    from habitlake.sources.tables import read_stream
+    start_replication(read_stream(spark, folder, schemas.CHANGE_FEED), "habit_data", f"{work}/rows",
+                      f"{work}/rejects", f"{work}/cp").awaitTermination()
+    replica = read_batches(spark, f"{work}/rows", schemas.HABIT_DATA)
+    habit_events = staging.sheet_change_events(sheet, schemas.HABIT_COLUMNS)
+    lists = ("habit_notification_day", "habit_notification_time")
+    expected = habit_events.select(*[
+        (F.translate(F.coalesce(F.col("after")[c], F.lit("")), "'", '"') if c in lists
+         else F.coalesce(F.col("after")[c], F.lit(""))).alias(c) for c in schemas.HABIT_COLUMNS])
+    assert bag(replica.collect()) == bag(expected.collect())
 
 
 def test_route_and_flatten(spark):

@@ -21,7 +21,7 @@ def test_clustered_files_cover_disjoint_sorted_ranges(spark, sf001):
     reports = spark.read.parquet(f"{sf001}/reports_data.parquet")
     path = tempfile.mkdtemp(prefix="clustered-") + "/t"
     write_clustered(reports, path, "user_id", rows_per_file=500)
-    back = read_clustered(spark.read, path)
+    back = read_clustered(spark, path)
     assert back.columns == schemas.REPORT_COLUMNS
     assert bag(back.collect()) == bag(reports.collect())
     files = [r[0] for r in back.select(F.input_file_name()).distinct().collect()]
