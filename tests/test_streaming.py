@@ -15,7 +15,7 @@ from habitlake.plans import feed, refresh, reports
 from habitlake.sources.tables import read_stream
 from habitlake.streaming.live import start_live_result
 from habitlake.streaming.replicate import (apply_upserts, current_rows, read_batches, replica_rows,
-                                           start_hourly_volume, start_merge, start_replication)
+                                           start_hourly_volume, start_merge, start_replication, state_rows)
 from tests.conftest import bag
 
 
@@ -58,12 +58,17 @@ def test_replication_over_batches_and_restart(spark, sf001, feed_files, name):
 
 def test_merge_over_batches_matches_batch_and_rerun_is_noop(spark, sf001, feed_files):
     work = tempfile.mkdtemp(prefix="merge-")
-    start_merge(_stream(spark, feed_files), "pers_data", f"{work}/state", f"{work}/cp").awaitTermination()
-    streamed = bag(current_rows(spark, f"{work}/state", "pers_data").collect())
+    start_merge(_stream(spark, feed_files), "pers_data", f"{work}/log", f"{work}/cp").awaitTermination()
+    streamed = bag(current_rows(spark, f"{work}/log", "pers_data").collect())
     assert streamed == bag(feed.merge_pers_changes(spark, sf001).collect())
-    # The whole feed applied again, under a fresh checkpoint, changes nothing.
-    start_merge(_stream(spark, feed_files), "pers_data", f"{work}/state", f"{work}/cp2").awaitTermination()
-    assert bag(current_rows(spark, f"{work}/state", "pers_data").collect()) == streamed
+    batches = spark.read.parquet(f"{work}/log").select("batch_id").distinct().count()
+    assert batches >= 4
+    # Restarting on the same checkpoint adds nothing; the whole feed applied again under
+    # a fresh checkpoint changes nothing either.
+    start_merge(_stream(spark, feed_files), "pers_data", f"{work}/log", f"{work}/cp").awaitTermination()
+    assert spark.read.parquet(f"{work}/log").select("batch_id").distinct().count() == batches
+    start_merge(_stream(spark, feed_files), "pers_data", f"{work}/log", f"{work}/cp2").awaitTermination()
+    assert bag(current_rows(spark, f"{work}/log", "pers_data").collect()) == streamed
 
 
 def test_hourly_volume_over_batches(spark, sf001, feed_files):
@@ -104,9 +109,10 @@ def test_upserts_applied_twice_change_nothing(spark, sf001):
                           & ~malformed(F.col("msg_value"), F.col("v"), schemas.HABIT_DATA))
     changes = upserts(valid, schemas.HABIT_DATA)
     apply_upserts(spark, changes, f"{work}/state", "habit_data")
-    once = bag(current_rows(spark, f"{work}/state", "habit_data").collect())
+    once = bag(state_rows(spark, f"{work}/state", "habit_data").collect())
     apply_upserts(spark, changes, f"{work}/state", "habit_data")
-    assert bag(current_rows(spark, f"{work}/state", "habit_data").collect()) == once
+    assert bag(state_rows(spark, f"{work}/state", "habit_data").collect()) == once
+    assert once == bag(feed.merge_habit_changes(spark, sf001).collect())
 
 
 def test_processing_time_triggers(spark, sf001):
