@@ -135,7 +135,8 @@ def publish_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- DuckDB statements of the staging rules, used to check the jobs above --------------------------
 
 PAIRING_SET_SQL = f"SELECT {', '.join(schemas.PARI_COLUMNS)} FROM user_sheet"
-SHEET_ROWS_SQL = f"SELECT {', '.join(schemas.USER_SHEET_COLUMNS)} FROM user_sheet"
+# CSV holds no difference between an empty cell and a missing one, so '' reads back as NULL.
+SHEET_ROWS_SQL = "SELECT " + ", ".join(f"NULLIF({c}, '') AS {c}" for c in schemas.USER_SHEET_COLUMNS) + " FROM user_sheet"
 
 CLEAN_PERSONAL_ROWS_SQL = r"""
 WITH s AS (
