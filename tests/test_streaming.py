@@ -137,3 +137,22 @@ def test_processing_time_triggers(spark, sf001):
         rebuild.stop()
     assert bag(spark.read.parquet(f"{work}/result").collect()) == bag(reports.status_agg(spark, sf001).collect())
     assert len(rebuilds) == 1
+
+
+def test_compacted_change_log_reads_the_same(spark, sf001):
+    from habitlake.streaming.replicate import compact_change_log
+    table = spark.read.parquet(f"{sf001}/change_feed.parquet")
+    middle = table.select(F.percentile_approx(F.unix_micros("msg_timestamp"), 0.5)).first()[0]
+    folder = tempfile.mkdtemp(prefix="feed-halves-") + "/feed"
+    work = tempfile.mkdtemp(prefix="compact-")
+    table.where(F.unix_micros("msg_timestamp") <= middle).coalesce(1).write.parquet(folder)
+    start_merge(_stream(spark, folder), "habit_data", f"{work}/log", f"{work}/cp").awaitTermination()
+    before = bag(current_rows(spark, f"{work}/log", "habit_data").collect())
+    assert compact_change_log(spark, f"{work}/log", "habit_data") is not None
+    assert bag(current_rows(spark, f"{work}/log", "habit_data").collect()) == before
+    # Later batches apply on top of the snapshot.
+    time.sleep(1.1)
+    table.where(F.unix_micros("msg_timestamp") > middle).coalesce(1).write.mode("append").parquet(folder)
+    start_merge(_stream(spark, folder), "habit_data", f"{work}/log", f"{work}/cp").awaitTermination()
+    assert bag(current_rows(spark, f"{work}/log", "habit_data").collect()) == \
+        bag(feed.merge_habit_changes(spark, sf001).collect())
