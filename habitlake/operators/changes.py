@@ -256,6 +256,57 @@ def decoded_feed(feed: DataFrame) -> DataFrame:
         *KEY, "msg_value", "msg_timestamp", "d.v", "d.op", "d.lsn", "d.ts_ms")
 
 
+def decode_rows(df: DataFrame, passthrough: list[str], fields, keep) -> DataFrame:
+    """Parse each ``msg_value`` once and emit ``fields(v)`` for the rows where ``keep(v)`` holds.
+
+    ``fields`` maps a parsed value to named columns and ``keep`` to a condition. Both
+    are evaluated inside one lambda and emitted through a generator (a filtered
+    one-element array), so neither filter pushdown nor projection collapsing can
+    repeat the JSON parse per condition.
+    """
+    def emit(x: Column) -> Column:
+        row = F.struct(*[c.alias(n) for n, c in fields(x).items()], keep(x).alias("_keep"))
+        return F.filter(F.array(row), lambda r: r["_keep"])
+
+    return df.select(*passthrough, F.inline(let(parse(F.col("msg_value")), emit))).drop("_keep")
+
+
+def op_of(x: Column) -> Column:
+    return field(x, "op", "string")
+
+
+def lsn_of(x: Column) -> Column:
+    return F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint"))
+
+
+def commit_millis_of(x: Column) -> Column:
+    return F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES), field(x, "source.ts_ms", "double").cast("bigint"))
+
+
+def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id") -> DataFrame:
+    """Decodable messages of one table as keyed upserts and deletes, parsed once per message.
+
+    r/c/u carry their after-image (NULL stays NULL), d deletes its before-image key;
+    tombstones, malformed values and messages without a key are left out.
+    """
+    image = [f for f in schema.fields if f.name != key]
+
+    def fields(x: Column) -> dict[str, Column]:
+        is_delete = op_of(x) == "d"
+        out = {key: F.when(is_delete, field(x, f"before.{key}", "string")).otherwise(field(x, f"after.{key}", "string"))}
+        for f in image:
+            out[f.name] = field(x, f"after.{f.name}", "bigint" if isinstance(f.dataType, T.LongType) else "string")
+        out["deleted"] = F.coalesce(is_delete, F.lit(False))
+        out["lsn"] = lsn_of(x)
+        return out
+
+    def keep(x: Column) -> Column:
+        key_value = F.when(op_of(x) == "d", field(x, f"before.{key}", "string")).otherwise(field(x, f"after.{key}", "string"))
+        return ~malformed(F.col("msg_value"), x, schema) & F.col("msg_value").isNotNull() & key_value.isNotNull()
+
+    return decode_rows(messages, ["kafka_offset"], fields, keep)
+
+
 def latest_state(changes: DataFrame, key_cols: list[str], image_cols: list[str]) -> DataFrame:
     """The last change per key by (lsn, kafka_offset), as one row with a ``deleted`` flag.
 
@@ -266,17 +317,3 @@ def latest_state(changes: DataFrame, key_cols: list[str], image_cols: list[str])
     payload = F.struct(*[F.col(c) for c in image_cols + ["deleted", "lsn", "kafka_offset"]])
     return (changes.groupBy(*key_cols).agg(F.max_by(payload, order).alias("s"))
             .select(*key_cols, *[F.col("s")[c].alias(c) for c in image_cols + ["deleted", "lsn", "kafka_offset"]]))
-
-
-def upserts(decoded: DataFrame, schema: T.StructType, key: str = "user_id") -> DataFrame:
-    """Decodable messages as keyed changes: r/c/u carry their after-image, d deletes its
-    before-image key. Values are taken as given (NULL stays NULL)."""
-    v = F.col("v")
-    image = after_image(v, schema, defaults=False)
-    before_key = field(v, f"before.{key}", "string")
-    is_delete = F.col("op") == "d"
-    return decoded.select(
-        F.when(is_delete, before_key).otherwise(field(v, f"after.{key}", "string")).alias("_key"),
-        *[c for c, f in zip(image, schema.fields) if f.name != key],
-        is_delete.alias("deleted"), "lsn", "kafka_offset",
-    ).withColumnRenamed("_key", key).where(F.col(key).isNotNull())

@@ -102,12 +102,7 @@ def test_live_kind_pivot_equals_batch_pivot(spark, sf001):
 
 def test_upserts_applied_twice_change_nothing(spark, sf001):
     work = tempfile.mkdtemp(prefix="upserts-")
-    from habitlake.operators.changes import malformed, upserts
-    decoded = decoded_feed(dedupe_messages(spark.read.parquet(f"{sf001}/change_feed.parquet")
-                                           .where(F.col("topic") == "postgres.public.habit_data")))
-    valid = decoded.where(F.col("msg_value").isNotNull()
-                          & ~malformed(F.col("msg_value"), F.col("v"), schemas.HABIT_DATA))
-    changes = upserts(valid, schemas.HABIT_DATA)
+    changes = feed.table_changes(spark.read.parquet(f"{sf001}/change_feed.parquet"), "habit_data")
     apply_upserts(spark, changes, f"{work}/state", "habit_data")
     once = bag(state_rows(spark, f"{work}/state", "habit_data").collect())
     apply_upserts(spark, changes, f"{work}/state", "habit_data")
