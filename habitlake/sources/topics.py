@@ -2,20 +2,44 @@
 
 The transport is a parameter. With ``{"format": "kafka", ...options}`` records go
 to a Kafka cluster (this needs the Spark Kafka connector on the classpath). With
-``{"format": "files", "path": ...}`` each topic is a folder of JSON-lines text
-files, which is how the jobs run where no broker exists.
+``{"format": "files", "path": ...}`` a folder stands in for the broker: messages
+are stored as Parquet in the change feed's own columns (topic, partition, offset,
+value, broker time), one sub-folder per publish, so the same readers work in
+batch and as a stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from habitlake import schemas
+from habitlake.streaming.sinks import committed_versions
 
+# Offsets of one file publish: bit 47 and up number the publish, the rest is
+# monotonically_increasing_id (Spark partition in bits 33..46, row within it below).
+_PUBLISH_SHIFT = 47
+_MAX_WRITE_PARTITIONS = 1 << (_PUBLISH_SHIFT - 33)
 
-def write_topic(df: DataFrame, sink: dict[str, str]) -> None:
+
+def _file_messages(df: DataFrame, publish_no: int, partitions: int) -> DataFrame:
+    """Assign topic partitions by key hash and offsets that increase within each of them."""
+    if partitions > _MAX_WRITE_PARTITIONS:
+        raise ValueError(f"at most {_MAX_WRITE_PARTITIONS} topic partitions per publish")
+    keyed = df.select("topic", "key", "value",
+                      F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit(""))), F.lit(partitions))
+                      .cast("int").alias("kafka_partition"))
+    # One Spark partition per (topic, partition) group keeps each group's offsets increasing.
+    laid_out = keyed.repartition(partitions, "kafka_partition").sortWithinPartitions("topic")
+    return laid_out.select(
+        "topic", "kafka_partition",
+        (F.lit(publish_no).cast("bigint") * F.lit(1 << _PUBLISH_SHIFT) + F.monotonically_increasing_id())
+        .alias("kafka_offset"),
+        F.col("value").alias("msg_value"), F.current_timestamp().alias("msg_timestamp"))
+
+
+def write_topic(df: DataFrame, sink: dict[str, str], partitions: int = 1) -> None:
     """Publish rows with columns ``topic``, ``key`` and ``value`` (JSON text)."""
     options = dict(sink)
     fmt = options.pop("format")
@@ -23,19 +47,35 @@ def write_topic(df: DataFrame, sink: dict[str, str]) -> None:
         (df.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
          .write.format("kafka").options(**options).save())
     elif fmt == "files":
-        df.select("topic", "value").write.mode("append").partitionBy("topic").text(options["path"])
+        path = options["path"]
+        done = committed_versions(df.sparkSession, path, "publish=")
+        publish_no = done[-1] + 1 if done else 0
+        _file_messages(df, publish_no, partitions).write.mode("overwrite").parquet(f"{path}/publish={publish_no}")
     else:
         raise ValueError(f"unknown topic sink format {fmt!r}")
 
 
-def read_topic(spark: SparkSession, source: dict[str, str], topic: str | None = None,
-               stream: bool = False) -> DataFrame:
-    """Read published messages in the change feed's columns.
+def start_publishing(df: DataFrame, sink: dict[str, str], checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Publish a stream of ``topic``, ``key``, ``value`` rows continuously.
 
-    From Kafka the broker supplies partition, offset and timestamp; from files,
-    partition is 0 and the offset is the message's position in file order, and the
-    timestamp is the file's modification time.
+    To Kafka this is the connector's streaming sink; to files each micro-batch is one
+    publish (a replayed batch republishes, as a producer retry would).
     """
+    options = dict(sink)
+    trigger = trigger or {"availableNow": True}
+    if options.get("format") == "kafka":
+        options.pop("format")
+        writer = (df.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+                  .writeStream.format("kafka").options(**options))
+    else:
+        writer = df.writeStream.foreachBatch(lambda batch, batch_id: write_topic(batch, sink))
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def read_topic(spark: SparkSession, source: dict[str, str], topic: str | None = None,
+               stream: bool = False) -> DataFrame:
+    """Read published messages in the change feed's columns, as a batch or a stream."""
     options = dict(source)
     fmt = options.pop("format")
     if fmt == "kafka":
@@ -47,23 +87,7 @@ def read_topic(spark: SparkSession, source: dict[str, str], topic: str | None =
                           F.col("offset").alias("kafka_offset"), F.col("value").cast("string").alias("msg_value"),
                           F.col("timestamp").alias("msg_timestamp"))
     if fmt == "files":
-        path = options["path"] + (f"/topic={topic}" if topic else "")
-        schema = T.StructType([T.StructField("value", T.StringType())])
-        if stream:
-            raw = spark.readStream.schema(schema).text(path)
-        else:
-            raw = spark.read.text(path)
-        raw = raw.select(F.col("value").alias("msg_value"),
-                         F.col("_metadata.file_modification_time").alias("msg_timestamp"),
-                         F.col("_metadata.file_path").alias("file_path"))
-        if topic:
-            raw = raw.withColumn("topic", F.lit(topic))
-        else:
-            raw = raw.withColumn("topic", F.regexp_extract("file_path", r"topic=([^/]+)", 1))
-        return raw.select("topic", F.lit(0).alias("kafka_partition"),
-                          F.monotonically_increasing_id().alias("kafka_offset"),
-                          "msg_value", "msg_timestamp")
+        reader = spark.readStream if stream else spark.read
+        feed = reader.schema(schemas.CHANGE_FEED).parquet(options["path"]).select(*schemas.CHANGE_FEED.fieldNames())
+        return feed.where(F.col("topic") == topic) if topic else feed
     raise ValueError(f"unknown topic source format {fmt!r}")
-
-
-FEED_COLUMNS = schemas.CHANGE_FEED.fieldNames()

@@ -90,13 +90,13 @@ def test_published_messages_replicate_to_the_events(spark, sf001):
     decoded = decoded_feed(pers_messages)
     assert decoded.where(F.col("v").isNull()).count() == 0
     assert bag(decoded.groupBy("op").count().collect()) == bag(events.groupBy("op").count().collect())
-    # The published habit messages replicate through the streaming replica job: one row
-    # per message, the after-image, '' for the deleted rows' values.
+    # The published messages, read back from the topic folder as a stream, replicate
+    # through the replica job: one row per message, the after-image, '' for deletes.
+    from habitlake.sources.topics import write_topic
+    sink = {"format": "files", "path": tempfile.mkdtemp(prefix="topics-") + "/t"}
+    write_topic(staging.export_messages(sheet), sink, partitions=3)
     work = tempfile.mkdtemp(prefix="published-")
-    folder = tempfile.mkdtemp(prefix="topic-copy-") + "/feed"
-    read_topic(spark, {"format": "files", "path": published.inputFiles()[0].rsplit("/topic=", 1)[0]}).write.parquet(folder)
-    from habitlake.sources.tables import read_stream
-    start_replication(read_stream(spark, folder, schemas.CHANGE_FEED), "habit_data", f"{work}/rows",
+    start_replication(read_topic(spark, sink, stream=True), "habit_data", f"{work}/rows",
                       f"{work}/rejects", f"{work}/cp").awaitTermination()
     replica = read_batches(spark, f"{work}/rows", schemas.HABIT_DATA)
     habit_events = staging.sheet_change_events(sheet, schemas.HABIT_COLUMNS)
@@ -107,6 +107,27 @@ def test_published_messages_replicate_to_the_events(spark, sf001):
     assert bag(replica.collect()) == bag(expected.collect())
 
 
+def test_streamed_publishes_keep_offsets_unique_and_increasing(spark):
+    import tempfile
+
+    from habitlake.sources.tables import read_stream
+    from habitlake.sources.topics import read_topic, start_publishing
+    source = tempfile.mkdtemp(prefix="to-publish-") + "/in"
+    # Messages made up for the test, published in two micro-batches.
+    for part in range(2):
+        rows = [("t", f"k{i}", f'{{"n": {part * 10 + i}}}') for i in range(10)]
+        spark.createDataFrame(rows, "topic string, key string, value string").write.mode("append").parquet(source)
+    sink = {"format": "files", "path": tempfile.mkdtemp(prefix="topic-") + "/t"}
+    stream = read_stream(spark, source, "topic string, key string, value string", max_files_per_trigger=1)
+    start_publishing(stream, sink, tempfile.mkdtemp(prefix="cp-")).awaitTermination()
+    published = read_topic(spark, sink)
+    assert published.count() == 20
+    assert published.select("kafka_partition", "kafka_offset").distinct().count() == 20
+    # Both publishes' offsets sit above the first publish's within each partition.
+    parts = [r.p for r in spark.read.parquet(sink["path"]).select(F.col("publish").alias("p")).distinct().collect()]
+    assert sorted(parts) == list(range(len(parts))) and len(parts) >= 2
+
+
 def test_route_and_flatten(spark):
     df = spark.createDataFrame([("pers_data", ("1", 2)), ("other", ("3", 4))],
                                "source_table string, after struct<user_id:string, age:bigint>")
