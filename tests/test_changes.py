@@ -135,3 +135,11 @@ def test_route_and_flatten(spark):
     assert [r.topic for r in routed.collect()] == ["postgres.public.pers_data"]
     flat = flatten(routed.select("after"))
     assert flat.columns == ["after.user_id", "after.age"]
+
+
+def test_replica_options_keep_nulls_and_skip_deletes(spark):
+    decoded = decoded_feed(_feed(spark, MESSAGES))
+    kept = bag(replica_rows(decoded, "pers_data", keep_nulls=True).select("user_id", "age").collect())
+    assert kept == bag([("1", 25), ("2", None), ("1", 26), (None, None)])
+    no_deletes = bag(replica_rows(decoded, "pers_data", skip_deletes=True).select("user_id", "age").collect())
+    assert no_deletes == bag([("1", 25), ("2", 0), ("1", 26)])
