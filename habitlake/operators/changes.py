@@ -237,6 +237,26 @@ def dedupe_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
     return feed.distinct()
 
 
+def op_of(x: Column) -> Column:
+    """The message's operation as text."""
+    return field(x, "op", "string")
+
+
+def lsn_of(x: Column) -> Column:
+    """The source log position, when it is an integer."""
+    return F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint"))
+
+
+def commit_millis_of(x: Column) -> Column:
+    """The source commit time in epoch milliseconds, when it is a number."""
+    return F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES), field(x, "source.ts_ms", "double").cast("bigint"))
+
+
+def key_of(x: Column, key: str = "user_id") -> Column:
+    """A change's key: the before-image key of a delete, else the after-image key."""
+    return F.when(op_of(x) == "d", field(x, f"before.{key}", "string")).otherwise(field(x, f"after.{key}", "string"))
+
+
 def decoded_feed(feed: DataFrame) -> DataFrame:
     """Messages with their parsed value ``v``, op, commit position and commit time.
 
@@ -244,12 +264,7 @@ def decoded_feed(feed: DataFrame) -> DataFrame:
     value bound to a lambda variable.
     """
     def fields(x: Column) -> Column:
-        return F.struct(
-            x.alias("v"),
-            field(x, "op", "string").alias("op"),
-            F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint")).alias("lsn"),
-            F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES),
-                   field(x, "source.ts_ms", "double").cast("bigint")).alias("ts_ms"))
+        return F.struct(x.alias("v"), op_of(x).alias("op"), lsn_of(x).alias("lsn"), commit_millis_of(x).alias("ts_ms"))
 
     decoded = let(parse(F.col("msg_value")), fields)
     return feed.select(*KEY, "msg_value", "msg_timestamp", decoded.alias("d")).select(
@@ -271,18 +286,6 @@ def decode_rows(df: DataFrame, passthrough: list[str], fields, keep) -> DataFram
     return df.select(*passthrough, F.inline(let(parse(F.col("msg_value")), emit))).drop("_keep")
 
 
-def op_of(x: Column) -> Column:
-    return field(x, "op", "string")
-
-
-def lsn_of(x: Column) -> Column:
-    return F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint"))
-
-
-def commit_millis_of(x: Column) -> Column:
-    return F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES), field(x, "source.ts_ms", "double").cast("bigint"))
-
-
 def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id") -> DataFrame:
     """Decodable messages of one table as keyed upserts and deletes, parsed once per message.
 
@@ -293,7 +296,7 @@ def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id
 
     def fields(x: Column) -> dict[str, Column]:
         is_delete = op_of(x) == "d"
-        out = {key: F.when(is_delete, field(x, f"before.{key}", "string")).otherwise(field(x, f"after.{key}", "string"))}
+        out = {key: key_of(x, key)}
         for f in image:
             out[f.name] = field(x, f"after.{f.name}", "bigint" if isinstance(f.dataType, T.LongType) else "string")
         out["deleted"] = F.coalesce(is_delete, F.lit(False))
@@ -301,8 +304,7 @@ def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id
         return out
 
     def keep(x: Column) -> Column:
-        key_value = F.when(op_of(x) == "d", field(x, f"before.{key}", "string")).otherwise(field(x, f"after.{key}", "string"))
-        return ~malformed(F.col("msg_value"), x, schema) & F.col("msg_value").isNotNull() & key_value.isNotNull()
+        return ~malformed(F.col("msg_value"), x, schema) & F.col("msg_value").isNotNull() & key_of(x, key).isNotNull()
 
     return decode_rows(messages, ["kafka_offset"], fields, keep)
 
