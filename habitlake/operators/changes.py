@@ -228,7 +228,8 @@ def dedupe_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
     On a stream the broker timestamp carries a watermark: a partition's broker time
     rises with its offsets, so a replayed read is either still in the dedup state or
     already behind the watermark, and state stays bounded by ``delay``. On a batch
-    this is a distinct over whole rows.
+    this is a distinct over whole rows. Copies of a message decode to equal rows, so
+    it can run after decoding, on the few decoded columns (with the message key kept).
     """
     if feed.isStreaming:
         return feed.withWatermark("msg_timestamp", delay).dropDuplicatesWithinWatermark(KEY)
@@ -286,7 +287,8 @@ def decode_rows(df: DataFrame, passthrough: list[str], fields, keep) -> DataFram
     return df.select(*passthrough, F.inline(let(parse(F.col("msg_value")), emit))).drop("_keep")
 
 
-def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id") -> DataFrame:
+def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id",
+                  passthrough: tuple[str, ...] = ("kafka_offset",)) -> DataFrame:
     """Decodable messages of one table as keyed upserts and deletes, parsed once per message.
 
     r/c/u carry their after-image (NULL stays NULL), d deletes its before-image key;
@@ -306,7 +308,7 @@ def keyed_changes(messages: DataFrame, schema: T.StructType, key: str = "user_id
     def keep(x: Column) -> Column:
         return ~malformed(F.col("msg_value"), x, schema) & F.col("msg_value").isNotNull() & key_of(x, key).isNotNull()
 
-    return decode_rows(messages, ["kafka_offset"], fields, keep)
+    return decode_rows(messages, list(passthrough), fields, keep)
 
 
 def latest_state(changes: DataFrame, key_cols: list[str], image_cols: list[str]) -> DataFrame:
