@@ -151,11 +151,23 @@ def approx_report_count_quantiles(spark: SparkSession, sf_dir: str, accuracy: in
         F.col("q")[2].cast("double").alias("p99"))
 
 
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Each row kept independently with probability ``fraction``.
+
+    The draw is a hash of the row's file and position in it with the seed, so the
+    same seed picks the same rows whatever the split sizes or partitioning, and
+    repeated rows (at different positions) are drawn independently.
+    """
+    draw = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"), F.lit(seed))
+    uniform = F.pmod(draw, F.lit(1 << 53)) / F.lit(float(1 << 53))
+    return df.where(uniform < F.lit(fraction))
+
+
 def sample_reports_for_review(spark: SparkSession, sf_dir: str, fraction: float = 0.01,
                               seed: int = 20240101) -> DataFrame:
-    """Each report row chosen independently with probability ``fraction`` (Bernoulli sampling),
-    so every review status is sampled at the same rate; a fixed seed repeats the sample."""
-    return _reports(spark, sf_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """About one report row in a hundred, each chosen independently, so every review
+    status is sampled at the same rate; a fixed seed repeats the sample."""
+    return bernoulli_sample(_reports(spark, sf_dir), fraction, seed)
 
 
 # --- layout ----------------------------------------------------------------------------------

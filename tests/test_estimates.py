@@ -73,3 +73,17 @@ def test_preview_is_ten_rows_of_the_table(spark, sf001):
     rows = pers.preview_table(spark, sf001)
     assert rows.count() == 10
     assert rows.exceptAll(spark.read.parquet(f"{sf001}/pers_data.parquet")).count() == 0
+
+
+def test_review_sample_ignores_split_sizes(spark, sf001):
+    first = sorted(map(tuple, reports.sample_reports_for_review(spark, sf001).collect()))
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+        again = reports.sample_reports_for_review(spark, sf001)
+        assert again.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, again.collect())) == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    other_seed = sorted(map(tuple, reports.sample_reports_for_review(spark, sf001, seed=7).collect()))
+    assert other_seed != first
