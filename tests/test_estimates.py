@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from habitlake.plans import habit, reports
+from tests.conftest import bag
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
@@ -59,7 +60,7 @@ def test_review_sample_per_status(spark, sf001):
     table = spark.read.parquet(f"{sf001}/reports_data.parquet")
     sample = reports.sample_reports_for_review(spark, sf001)
     again = reports.sample_reports_for_review(spark, sf001)
-    assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, again.collect()))
+    assert bag(sample.collect()) == bag(again.collect())
     assert sample.exceptAll(table).count() == 0
     sizes = {r.status: r.n for r in table.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen = {r.status: r.n for r in sample.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -76,14 +77,14 @@ def test_preview_is_ten_rows_of_the_table(spark, sf001):
 
 
 def test_review_sample_ignores_split_sizes(spark, sf001):
-    first = sorted(map(tuple, reports.sample_reports_for_review(spark, sf001).collect()))
+    first = bag(reports.sample_reports_for_review(spark, sf001).collect())
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
         again = reports.sample_reports_for_review(spark, sf001)
         assert again.rdd.getNumPartitions() > 1
-        assert sorted(map(tuple, again.collect())) == first
+        assert bag(again.collect()) == first
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
-    other_seed = sorted(map(tuple, reports.sample_reports_for_review(spark, sf001, seed=7).collect()))
+    other_seed = bag(reports.sample_reports_for_review(spark, sf001, seed=7).collect())
     assert other_seed != first
