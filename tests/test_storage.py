@@ -168,3 +168,13 @@ def test_photo_objects_take_the_largest_size(spark):
     objects = photo_objects(photos, files).withColumn("write_seq", F.lit(0))
     stored = [tuple(r) for r in latest_objects(objects).collect()]
     assert stored == [("test", "big.jpg", 4, bytearray(b"abcd"))]
+
+
+def test_create_and_scan_declared_tables(spark):
+    from habitlake.sources.catalog import create_namespace, create_table, scan_table
+    create_namespace(spark, "operational_scratch", tempfile.mkdtemp(prefix="ops-") + "/operational_scratch.db")
+    create_table(spark, "operational_scratch", "pers_data", schemas.PERS_DATA)
+    assert scan_table(spark, "operational_scratch", "pers_data").schema == schemas.PERS_DATA
+    assert scan_table(spark, "operational_scratch", "pers_data").count() == 0
+    create_table(spark, "operational_scratch", "pers_data", schemas.PERS_DATA, replace=True)
+    assert scan_table(spark, "operational_scratch", "pers_data").count() == 0
