@@ -39,3 +39,23 @@ CASES = [
 def test_matches_sql(spark, request, dataset, query, sql):
     sf_dir = request.getfixturevalue(dataset)
     assert_same_bag(query(spark, sf_dir), duck_rows(sf_dir, sql))
+
+
+@pytest.mark.parametrize("query,column", [(reports.report_pari_report_pivot_table, "pari_report"),
+                                          (reports.report_status_pivot_table, "status")])
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_dynamic_pivots_match_brute_force_counts(spark, request, dataset, query, column):
+    from collections import Counter, defaultdict
+
+    from habitlake.operators.aggregate import pivot_column_names
+    sf_dir = request.getfixturevalue(dataset)
+    rows = spark.read.parquet(f"{sf_dir}/reports_data.parquet").select("user_id", column).collect()
+    counts: dict[str, Counter] = defaultdict(Counter)
+    for user, value in rows:
+        counts[user][value] += 1
+    values = sorted({v for _, v in rows}, key=lambda v: (v is not None, v or ""))
+    names = pivot_column_names(values, {"user_id", "total_amount"})
+    got = query(spark, sf_dir)
+    assert got.columns == ["user_id", *names, "total_amount"]
+    expected = {(u, *[c[v] for v in values], sum(c.values())) for u, c in counts.items()}
+    assert {tuple(r) for r in got.collect()} == expected
