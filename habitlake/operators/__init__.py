@@ -1,0 +1 @@
+"""Operators on DataFrames: counting, pivots, preparation, change capture and decoding, graphs, layouts, objects."""

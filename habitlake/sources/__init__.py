@@ -1,0 +1 @@
+"""Sources and sinks: stored tables, staging CSV, workbooks, topics, catalog namespaces, JDBC."""
