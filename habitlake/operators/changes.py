@@ -88,9 +88,22 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     return events.where(F.col("op").isNotNull())
 
 
-def change_events(old: DataFrame, new: DataFrame, key: str, image_cols: list[str]) -> DataFrame:
+def change_events(old: DataFrame, new: DataFrame, key: str | None, image_cols: list[str]) -> DataFrame:
     """Net change events from snapshot ``old`` to snapshot ``new``: inserts, updates and
-    deletes with full before and after images (no read events)."""
+    deletes with full before and after images (no read events).
+
+    Without a key, rows are compared as bags: rows only in ``new`` are inserts and rows
+    only in ``old`` are deletes, so an update shows as a delete plus an insert.
+    """
+    if key is None:
+        image = F.struct(*[F.col(c) for c in image_cols])
+        old_rows, new_rows = old.select(*image_cols), new.select(*image_cols)
+        null_img = F.lit(None).cast(old_rows.select(image.alias("i")).schema["i"].dataType)
+        inserts = new_rows.exceptAll(old_rows).select(F.lit("c").alias("op"), null_img.alias("before"),
+                                                      image.alias("after"))
+        deletes = old_rows.exceptAll(new_rows).select(F.lit("d").alias("op"), image.alias("before"),
+                                                      null_img.alias("after"))
+        return inserts.unionByName(deletes)
     tagged = (old.select(F.lit(0).alias("_snapshot"), *image_cols)
               .unionByName(new.select(F.lit(1).alias("_snapshot"), *image_cols)))
     events = capture_changes(tagged, "_snapshot", F.col(key), image_cols)

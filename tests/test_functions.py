@@ -143,3 +143,12 @@ def test_utc_boundaries_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert row.d == dt.date(2024, 3, 1)
     assert row.h == 1709334000
+
+
+def test_change_events_without_a_key_compare_bags(spark):
+    from habitlake.operators.changes import change_events
+    old = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b")], "user_id string, name string")
+    new = spark.createDataFrame([("1", "a"), ("2", "B")], "user_id string, name string")
+    got = sorted((r.op, r.before and tuple(r.before), r.after and tuple(r.after))
+                 for r in change_events(old, new, None, ["user_id", "name"]).collect())
+    assert got == [("c", None, ("2", "B")), ("d", ("1", "a"), None), ("d", ("2", "b"), None)]
