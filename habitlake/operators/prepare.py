@@ -44,15 +44,23 @@ def has_violations(df: DataFrame, column: str = "violations") -> bool:
     return bool(df.where(F.size(column) > 0).limit(1).count())
 
 
-def load_all_or_nothing(df: DataFrame, target_path: str, column: str = "violations") -> bool:
-    """Append every row to the table at ``target_path`` in one write job, or none.
+def load_all_or_nothing(df: DataFrame, target_path: str | None = None, column: str = "violations",
+                        table: str | None = None) -> bool:
+    """Append every row to the table at ``target_path`` (or catalog ``table``) in one
+    write job, or none.
 
     Validation runs first over the violation column only; the write is a single
     job whose output becomes visible at job commit. Returns whether rows were loaded.
     """
+    if (target_path is None) == (table is None):
+        raise ValueError("give exactly one of target_path and table")
     if has_violations(df, column):
         return False
-    df.drop(column).write.mode("append").parquet(target_path)
+    writer = df.drop(column).write.mode("append")
+    if table is not None:
+        writer.format("parquet").saveAsTable(table)
+    else:
+        writer.parquet(target_path)
     return True
 
 

@@ -178,3 +178,18 @@ def test_create_and_scan_declared_tables(spark):
     assert scan_table(spark, "operational_scratch", "pers_data").count() == 0
     create_table(spark, "operational_scratch", "pers_data", schemas.PERS_DATA, replace=True)
     assert scan_table(spark, "operational_scratch", "pers_data").count() == 0
+
+
+def test_load_into_a_catalog_table(spark):
+    from habitlake.operators.prepare import load_all_or_nothing
+    from habitlake.plans.staging import clean_habit
+    from habitlake.sources.catalog import create_namespace, create_table, scan_table
+    create_namespace(spark, "operational_load", tempfile.mkdtemp(prefix="load-") + "/operational_load.db")
+    create_table(spark, "operational_load", "habit_data", schemas.HABIT_DATA, replace=True)
+    columns = schemas.USER_SHEET_COLUMNS
+    # A sheet row made up for the test, with single-quoted list text.
+    row = {c: None for c in columns} | {"source_file": "e.xlsx", "user_id": "7", "habit_notification_day": "['Mon']"}
+    sheet = spark.createDataFrame([[row[c] for c in columns]], schemas.USER_SHEET)
+    assert load_all_or_nothing(clean_habit(sheet), table="operational_load.habit_data")
+    loaded = scan_table(spark, "operational_load", "habit_data").collect()
+    assert [(r.user_id, r.habit_notification_day, r.habit_week) for r in loaded] == [("7", '["Mon"]', "ND")]
