@@ -7,7 +7,7 @@ first; no plan holds one user's rows in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlake.functions.columns import date_prefix, valid_day
@@ -102,21 +102,32 @@ WHERE d IS NOT NULL GROUP BY ALL
 def user_report_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Longest run of consecutive report days per user.
 
-    Each (user, day) appears once after the distinct, so a user's window holds at
-    most one row per calendar day however many reports the user sends.
-    Consecutive days share ``day - row_number``; each such island is one run.
+    Each user's distinct active days are collected as a set, built map-side and
+    bounded by the calendar (one entry per day, however many reports a day holds),
+    so the plan has a single shuffle. The sorted days are then folded in order:
+    a day right after the previous one extends the current run, and a run replaces
+    the best one only when strictly longer, which keeps the earliest of tied runs.
     """
     days = (_reports(spark, sf_dir).where(F.col("user_id") != "")
-            .select("user_id", valid_day("date").alias("day"))
-            .where(F.col("day").isNotNull()).distinct())
-    order = Window.partitionBy("user_id").orderBy("day")
-    islands = days.withColumn("island", F.date_sub("day", F.row_number().over(order)))
-    runs = islands.groupBy("user_id", "island").agg(
-        F.count(F.lit(1)).alias("length"), F.min("day").alias("start"))
-    return runs.groupBy("user_id").agg(
-        F.sum("length").alias("active_days"),
-        F.max("length").alias("longest_streak"),
-        F.min_by("start", F.struct((-F.col("length")).alias("neg_length"), F.col("start"))).alias("streak_start"))
+            .select("user_id", valid_day("date").alias("day")).where(F.col("day").isNotNull())
+            .groupBy("user_id").agg(F.sort_array(F.collect_set("day")).alias("days")))
+    start = F.struct(F.lit(None).cast("date").alias("prev"), F.lit(0).alias("run"),
+                     F.lit(None).cast("date").alias("run_start"), F.lit(0).alias("best"),
+                     F.lit(None).cast("date").alias("best_start"))
+
+    def step(acc, day):
+        follows = F.coalesce(F.date_add(acc["prev"], 1) == day, F.lit(False))
+        run = F.when(follows, acc["run"] + 1).otherwise(F.lit(1))
+        run_start = F.when(follows, acc["run_start"]).otherwise(day)
+        better = run > acc["best"]
+        return F.struct(day.alias("prev"), run.alias("run"), run_start.alias("run_start"),
+                        F.when(better, run).otherwise(acc["best"]).alias("best"),
+                        F.when(better, run_start).otherwise(acc["best_start"]).alias("best_start"))
+
+    folded = days.select("user_id", F.size("days").cast("bigint").alias("active_days"),
+                         F.aggregate("days", start, step).alias("s"))
+    return folded.select("user_id", "active_days", F.col("s.best").cast("bigint").alias("longest_streak"),
+                         F.col("s.best_start").alias("streak_start"))
 
 
 LONGEST_DAILY_STREAKS_SQL = f"""
