@@ -240,7 +240,10 @@ def dedupe_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
 
     On a stream the broker timestamp carries a watermark: a partition's broker time
     rises with its offsets, so a replayed read is either still in the dedup state or
-    already behind the watermark, and state stays bounded by ``delay``. On a batch
+    already behind the watermark, and state stays bounded by ``delay``. This relies on
+    broker append times (every newly appended message is recent, on every partition);
+    with producer create times a partition lagging by more than ``delay`` would be
+    dropped as late, so use a larger ``delay`` there. On a batch
     this is a distinct over whole rows. Copies of a message decode to equal rows, so
     it can run after decoding, on the few decoded columns (with the message key kept).
     """
