@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from habitlake.functions.columns import utc_date
-from habitlake.operators.objects import (downloaded, largest_photos, latest_digest, latest_length, latest_objects,
-                                         photo_objects, unique_updates, update_summary)
+from habitlake.operators.objects import (downloaded, largest_photos, latest_content, latest_digest, latest_length,
+                                         latest_objects, photo_objects, unique_updates, update_summary)
 from habitlake.plans.common import table
 from habitlake.schemas import OBJECTS
 from habitlake.session import run_dir
@@ -89,11 +89,22 @@ FROM pf LEFT JOIN f USING (file_id) GROUP BY from_id, month
 
 
 def duplicate_photo_content(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """File ids whose latest stored bytes are identical, grouped by SHA-256 and length."""
-    digests = latest_digest(table(spark, sf_dir, "photo_files"))
-    groups = digests.groupBy("sha256", "bytes").agg(
+    """File ids whose latest stored bytes are byte-for-byte identical.
+
+    Candidates are found by SHA-256 and length, computed before any shuffle so photo
+    bytes stay put; only the candidates' bytes are then grouped to confirm exact
+    equality, so a hash collision can never merge different photos.
+    """
+    files = table(spark, sf_dir, "photo_files")
+    digests = latest_digest(files)
+    shared = (digests.groupBy("sha256", "bytes").agg(F.count(F.lit(1)).alias("n"))
+              .where(F.col("n") >= 2).drop("n"))
+    candidates = digests.join(shared, ["sha256", "bytes"], "left_semi").select("file_id")
+    contents = latest_content(downloaded(files).join(candidates, "file_id", "left_semi"))
+    groups = contents.groupBy("content").agg(
         F.sort_array(F.collect_list("file_id")).alias("file_ids"), F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2).select("file_ids", "copies", F.col("bytes").cast("bigint"))
+    return groups.where(F.col("copies") >= 2).select(
+        "file_ids", "copies", F.length("content").cast("bigint").alias("bytes"))
 
 
 IDENTICAL_PHOTO_BYTES_SQL = """
