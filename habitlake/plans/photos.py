@@ -28,12 +28,16 @@ def start_store_photos(messages: DataFrame, files: DataFrame, objects_path: str,
 
     Bot updates arrive as a stream; each micro-batch looks up the latest bytes of
     its photos and appends the objects with the batch id as write sequence, into
-    a folder per batch so a replayed batch replaces its own attempt.
+    a folder per batch so a replayed batch replaces its own attempt. Repeated
+    updates within a batch are dropped there; one polled again in a later batch
+    rewrites the same object under the same key, which readers see once, so the
+    stream keeps no deduplication state and never drops an update as late.
     """
-    photos = largest_photos(unique_updates(update_summary(messages)))
+    photos = largest_photos(update_summary(messages))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        objects = photo_objects(batch, files, bucket).withColumn("write_seq", F.lit(batch_id).cast("bigint"))
+        objects = (photo_objects(batch.distinct(), files, bucket)
+                   .withColumn("write_seq", F.lit(batch_id).cast("bigint")))
         write_batch(objects, objects_path, batch_id)
 
     writer = photos.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

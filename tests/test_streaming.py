@@ -151,3 +151,21 @@ def test_compacted_change_log_reads_the_same(spark, sf001):
     start_merge(_stream(spark, folder), "habit_data", f"{work}/log", f"{work}/cp").awaitTermination()
     assert bag(current_rows(spark, f"{work}/log", "habit_data").collect()) == \
         bag(feed.merge_habit_changes(spark, sf001).collect())
+
+
+def test_photo_store_over_batches_with_repolled_updates(spark, sf001):
+    from habitlake.plans import photos
+    messages = spark.read.parquet(f"{sf001}/photo_messages.parquet")
+    folder = tempfile.mkdtemp(prefix="updates-") + "/files"
+    for part in range(3):
+        messages.where(F.pmod(F.col("update_id"), F.lit(3)) == part).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    # Updates polled again in a later batch.
+    messages.where(F.pmod(F.col("update_id"), F.lit(3)) == 0).limit(40).coalesce(1).write.mode("append").parquet(folder)
+    work = tempfile.mkdtemp(prefix="objects-")
+    files = spark.read.parquet(f"{sf001}/photo_files.parquet")
+    for _ in range(2):
+        photos.start_store_photos(read_stream(spark, folder, schemas.PHOTO_MESSAGES, max_files_per_trigger=1),
+                                  files, f"{work}/objects", f"{work}/cp").awaitTermination()
+        got = bag(photos.read_objects(spark, f"{work}/objects").collect())
+        assert got == bag(photos.store_photos(spark, sf001).collect())
