@@ -82,7 +82,8 @@ def photo_storage_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 PHOTO_BYTES_PER_SENDER_MONTH_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM photo_messages),
-p AS (SELECT from_id, CAST(date_trunc('month', sent_at) AS DATE) AS month, photo[len(photo)].file_id AS file_id
+p AS (SELECT from_id, CAST(date_trunc('month', timezone('UTC', sent_at)) AS DATE) AS month,
+             photo[len(photo)].file_id AS file_id
       FROM u WHERE len(photo) > 0),
 f AS (SELECT file_id, octet_length(arg_max(content, fetched_at)) AS bytes FROM photo_files
       WHERE content IS NOT NULL GROUP BY file_id),
@@ -144,7 +145,7 @@ def bot_daily_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 DAILY_BOT_TRAFFIC_SQL = """
 WITH u AS (SELECT DISTINCT ON (update_id) * FROM photo_messages)
-SELECT CAST(sent_at AS DATE) AS day, count(*) AS updates,
+SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS updates,
        count(*) FILTER (WHERE coalesce(len(photo), 0) > 0) AS photo_updates, count(DISTINCT from_id) AS senders
 FROM u GROUP BY 1
 """
