@@ -264,9 +264,22 @@ def lsn_of(x: Column) -> Column:
     return F.when(field_type(x, "source.lsn").isin(*INTEGER_TYPES), field(x, "source.lsn", "bigint"))
 
 
+# Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the range a timestamp can hold.
+MIN_EPOCH_MILLIS = -62_135_596_800_000
+MAX_EPOCH_MILLIS = 253_402_300_799_999
+
+
 def commit_millis_of(x: Column) -> Column:
-    """The source commit time in epoch milliseconds, when it is a number."""
-    return F.when(field_type(x, "source.ts_ms").isin(*NUMERIC_TYPES), field(x, "source.ts_ms", "double").cast("bigint"))
+    """The source commit time in epoch milliseconds, when it is a number a timestamp can hold.
+
+    Read with a non-failing cast, so an out-of-range or odd value gives NULL instead of
+    stopping the job under ANSI arithmetic.
+    """
+    kind = field_type(x, "source.ts_ms")
+    millis = F.when(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL"),
+                    F.coalesce(field(x, "source.ts_ms", "bigint"),
+                               F.floor(field(x, "source.ts_ms", "double")).try_cast("bigint")))
+    return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 
 def key_of(x: Column, key: str = "user_id") -> Column:

@@ -143,3 +143,12 @@ def test_replica_options_keep_nulls_and_skip_deletes(spark):
     assert kept == bag([("1", 25), ("2", None), ("1", 26), (None, None)])
     no_deletes = bag(replica_rows(decoded, "pers_data", skip_deletes=True).select("user_id", "age").collect())
     assert no_deletes == bag([("1", 25), ("2", 0), ("1", 26)])
+
+
+def test_odd_commit_times_give_null_not_errors(spark):
+    from habitlake.operators.changes import commit_millis_of, parse
+    values = ['{"source.ts_ms": 1712417701599}', '{"source.ts_ms": 1e30}', '{"source.ts_ms": -1e30}',
+              '{"source.ts_ms": 1712417701599.7}', '{"source.ts_ms": "1712417701599"}', '{"source.ts_ms": null}']
+    df = spark.createDataFrame([(v,) for v in values], "msg_value string")
+    got = [r[0] for r in df.select(commit_millis_of(parse(F.col("msg_value")))).collect()]
+    assert got == [1712417701599, None, None, 1712417701599, None, None]
