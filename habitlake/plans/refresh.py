@@ -147,3 +147,43 @@ def start_live_status_counts(spark: SparkSession, sf_dir: str, result_path: str,
     """The continuous form: overwrite ``result_path`` every ``interval`` while new reports arrive."""
     shared_dir(spark)
     return start_live_result(live_status_counts_stream(spark, sf_dir), result_path, checkpoint, interval)
+
+
+# --- DuckDB statements of what each refresh stores: the row count of every table ----------------
+
+def _stored_counts_sql(namespace: str, tables: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{namespace}' AS namespace, '{name}' AS table_name, "
+        f"(SELECT count(*) FROM ({sql.strip()})) AS row_count" for name, sql in tables.items())
+
+
+_DISTINCT_USERS_SQL = "SELECT DISTINCT user_id FROM reports_data"
+
+HABIT_RESULT_TABLE_SIZES_SQL = _stored_counts_sql("habit_data_aggregate", {
+    "habit_category_group_table": habit.HABIT_CATEGORY_ROW_COUNTS_SQL,
+    "habit_choice_group_table": habit.HABIT_CHOICE_ROW_COUNTS_SQL,
+    "habit_sex_group_table": habit.HABIT_MATE_SEX_ROW_COUNTS_SQL,
+    "habit_notification_day_group_table": habit.NOTIFICATION_DAY_ELEMENT_COUNTS_SQL,
+    "habit_notification_time_group_table": habit.NOTIFICATION_TIME_ELEMENT_COUNTS_SQL,
+})
+PERS_RESULT_TABLE_SIZES_SQL = _stored_counts_sql("pers_data_aggregate", {
+    "pers_sex_group_table": pers.SEX_ROW_COUNTS_SQL,
+    "pers_age_group_table": pers.AGE_ROW_COUNTS_SQL,
+    "pers_age_part_group_table": pers.AGE_BAND_ROW_COUNTS_SQL,
+})
+REPORT_RESULT_TABLE_SIZES_SQL = _stored_counts_sql("report_data_aggregate", {
+    "report_pari_report_pivot_table": _DISTINCT_USERS_SQL,
+    "report_status_pivot_table": _DISTINCT_USERS_SQL,
+})
+SQL_RESULT_TABLE_SIZES_SQL = " UNION ALL ".join([
+    _stored_counts_sql("habit_agg", {
+        "habit_category_agg": habit.HABIT_CATEGORY_NON_NULL_COUNTS_SQL,
+        "habit_choice_agg": habit.HABIT_CHOICE_NON_NULL_COUNTS_SQL,
+        "habit_mate_sex_agg": habit.HABIT_MATE_SEX_NON_NULL_COUNTS_SQL,
+        "habit_notification_time_agg": habit.NOTIFICATION_TIME_TOKEN_COUNTS_SQL,
+        "habit_notification_day_agg": habit.NOTIFICATION_DAY_TOKEN_COUNTS_SQL,
+    }),
+    _stored_counts_sql("pers_agg", {"sex_agg": pers.SEX_NON_NULL_COUNTS_SQL, "age_agg": pers.AGE_NON_NULL_COUNTS_SQL}),
+    _stored_counts_sql("report_agg", {"pari_report_agg": reports.REPORT_KIND_COUNTS_PER_USER_SQL,
+                                      "status_agg": reports.STATUS_COUNTS_PER_USER_SQL}),
+])

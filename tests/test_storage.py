@@ -193,3 +193,12 @@ def test_load_into_a_catalog_table(spark):
     assert load_all_or_nothing(clean_habit(sheet), table="operational_load.habit_data")
     loaded = scan_table(spark, "operational_load", "habit_data").collect()
     assert [(r.user_id, r.habit_notification_day, r.habit_week) for r in loaded] == [("7", '["Mon"]', "ND")]
+
+
+def test_refresh_summaries_match_sql(spark, sf001):
+    from tests.conftest import assert_same_bag, duck_rows
+    for job, sql in [(refresh.refresh_habit_results, refresh.HABIT_RESULT_TABLE_SIZES_SQL),
+                     (refresh.refresh_pers_results, refresh.PERS_RESULT_TABLE_SIZES_SQL),
+                     (refresh.refresh_report_results, refresh.REPORT_RESULT_TABLE_SIZES_SQL),
+                     (refresh.refresh_sql_results, refresh.SQL_RESULT_TABLE_SIZES_SQL)]:
+        assert_same_bag(job(spark, sf001), duck_rows(sf001, sql))
