@@ -127,7 +127,7 @@ def live_report_kind_counts_stream(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def pivot_kind_counts(counts: DataFrame) -> DataFrame:
-    return pivot_dynamic(counts, "user_id", "pari_report", measure="n")
+    return pivot_dynamic(counts, "user_id", "pari_report", measure="n", materialize=False)
 
 
 def live_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
