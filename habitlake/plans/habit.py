@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from habitlake.functions.columns import parse_json_list
 from habitlake.operators.aggregate import element_counts, group_aggregate, token_counts, value_counts
 from habitlake.plans.common import duck_json_list, duck_split_list, table
+from habitlake.session import shared_dir
 
 
 def _habit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,11 +139,13 @@ def approx_top_habit_choices(spark: SparkSession, sf_dir: str, support: float =
     """Habit choices holding at least ``support`` of all rows, with their row counts.
 
     Counting is exact and cheap here: the aggregation combines map-side, so each
-    partition ships one row per distinct choice, and the threshold is applied
-    against the table's row count, a scalar subquery over the same counts.
+    partition ships one row per distinct choice. The counts are checkpointed, so the
+    table is scanned once; the threshold is applied against the row count, a scalar
+    subquery over the same counts.
     """
     habit = _habit(spark, sf_dir)
-    counts = habit.groupBy("habit_choice").agg(F.count(F.lit(1)).alias("rows"))
+    shared_dir(spark)
+    counts = habit.groupBy("habit_choice").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
     total = counts.agg(F.sum("rows")).scalar()
     return (counts.where(F.col("habit_choice").isNotNull() & (F.col("rows") >= F.lit(support) * total))
             .select("habit_choice", F.col("rows").cast("double").alias("rows")))
