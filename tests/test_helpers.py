@@ -47,3 +47,11 @@ def test_clusters_with_null_keys_and_two_hot_keys(spark):
     h1_files = [f for f in files
                 if {r[0] for r in spark.read.parquet(f).select("user_id").distinct().collect()} == {"h1"}]
     assert len(h1_files) >= 2
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001):
+    from habitlake.__main__ import main
+    from habitlake.plans import reports
+    out = tempfile.mkdtemp(prefix="cli-") + "/kinds"
+    main(["reports.kind_status_matrix", "--tables", sf001, "--out", out])
+    assert bag(spark.read.parquet(out).collect()) == bag(reports.kind_status_matrix(spark, sf001).collect())
