@@ -202,3 +202,13 @@ def test_refresh_summaries_match_sql(spark, sf001):
                      (refresh.refresh_report_results, refresh.REPORT_RESULT_TABLE_SIZES_SQL),
                      (refresh.refresh_sql_results, refresh.SQL_RESULT_TABLE_SIZES_SQL)]:
         assert_same_bag(job(spark, sf001), duck_rows(sf001, sql))
+
+
+def test_writing_jobs_on_odd_rows(spark, odd):
+    from habitlake.plans import reports
+    from tests.conftest import assert_same_bag, duck_rows
+    table = spark.read.parquet(f"{odd}/reports_data.parquet")
+    assert bag(reports.cluster_replica_by_user(spark, odd, rows_per_file=2000).collect()) == bag(table.collect())
+    assert bag(refresh.live_status_counts(spark, odd).collect()) == bag(reports.status_agg(spark, odd).collect())
+    assert_same_bag(refresh.refresh_report_results(spark, odd), duck_rows(odd, refresh.REPORT_RESULT_TABLE_SIZES_SQL))
+    assert_same_bag(refresh.refresh_pers_results(spark, odd), duck_rows(odd, refresh.PERS_RESULT_TABLE_SIZES_SQL))
