@@ -8,6 +8,7 @@ from habitlake.sources.tables import read_table
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Scan table ``name`` below ``sf_dir``."""
     return read_table(spark, sf_dir, name)
 
 

@@ -26,31 +26,38 @@ def _habit(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- counts of non-NULL values --------------------------------------------------
 
 def habit_category_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Non-NULL habit categories counted per value, sorted by count."""
     return group_aggregate(_habit(spark, sf_dir), "habit_category", ordered=ordered)
 
 
 def habit_choice_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Non-NULL habit choices counted per value, sorted by count."""
     return group_aggregate(_habit(spark, sf_dir), "habit_choice", ordered=ordered)
 
 
 def habit_mate_sex_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Non-NULL preferred mate sexes counted per value, sorted by count."""
     return group_aggregate(_habit(spark, sf_dir), "habit_mate_sex", ordered=ordered)
 
 
 def habit_notification_time_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Comma-split tokens of the reminder-time list text, quotes kept, counted."""
     return token_counts(_habit(spark, sf_dir), "habit_notification_time", ordered=ordered)
 
 
 def habit_notification_day_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Comma-split tokens of the reminder-day list text, quotes kept, counted."""
     return token_counts(_habit(spark, sf_dir), "habit_notification_day", ordered=ordered)
 
 
 def non_null_counts_sql(column: str, source: str = "habit_data") -> str:
+    """DuckDB statement of a non-NULL count per value of one column."""
     return (f"SELECT {column}, count({column}) AS count FROM {source} "
             f"GROUP BY {column} ORDER BY count DESC, {column}")
 
 
 def token_counts_sql(column: str) -> str:
+    """DuckDB statement of the comma-split token counts of one list column."""
     return (f"SELECT tok AS {column}, count(*) AS count FROM "
             f"(SELECT unnest({duck_split_list(column)}) AS tok FROM habit_data WHERE {column} IS NOT NULL) "
             f"GROUP BY tok ORDER BY count DESC, tok")
@@ -66,32 +73,39 @@ NOTIFICATION_DAY_TOKEN_COUNTS_SQL = token_counts_sql("habit_notification_day")
 # --- row counts, NULL group included ------------------------------------------------
 
 def habit_category_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Habit rows per category, the NULL group counted, sorted by count."""
     return value_counts(_habit(spark, sf_dir), "habit_category", ordered=ordered)
 
 
 def habit_choice_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Habit rows per chosen habit, the NULL group counted, sorted by count."""
     return value_counts(_habit(spark, sf_dir), "habit_choice", ordered=ordered)
 
 
 def habit_sex_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Habit rows per preferred mate sex, the NULL group counted, sorted by count."""
     return value_counts(_habit(spark, sf_dir), "habit_mate_sex", ordered=ordered)
 
 
 def habit_notification_day_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Elements of the reminder-day lists read as JSON arrays, counted."""
     return element_counts(_habit(spark, sf_dir), "habit_notification_day", "notification_day", ordered=ordered)
 
 
 def habit_notification_time_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Elements of the reminder-time lists read as JSON arrays, counted."""
     return element_counts(_habit(spark, sf_dir), "habit_notification_time", "notification_time", ordered=ordered)
 
 
 def row_counts_sql(column: str, source: str = "habit_data", alias: str | None = None) -> str:
+    """DuckDB statement of the row count per value of one column, NULL included."""
     alias = alias or column
     return (f"SELECT {column} AS {alias}, count(*) AS count FROM {source} "
             f"GROUP BY {column} ORDER BY count DESC, {alias} NULLS FIRST")
 
 
 def element_counts_sql(column: str, alias: str) -> str:
+    """DuckDB statement of the JSON-array element counts of one list column."""
     return (f"SELECT el AS {alias}, count(*) AS count FROM "
             f"(SELECT unnest({duck_json_list(column)}) AS el FROM habit_data) "
             f"GROUP BY el ORDER BY count DESC, el NULLS FIRST")

@@ -16,18 +16,22 @@ def _pers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sex_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Non-NULL sex values counted per value, sorted by count."""
     return group_aggregate(_pers(spark, sf_dir), "sex", ordered=ordered)
 
 
 def age_agg(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Non-NULL ages counted per value, sorted by count."""
     return group_aggregate(_pers(spark, sf_dir), "age", ordered=ordered)
 
 
 def pers_sex_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Personal rows per sex value, the NULL group counted, sorted by count."""
     return value_counts(_pers(spark, sf_dir), "sex", ordered=ordered)
 
 
 def pers_age_group_table(spark: SparkSession, sf_dir: str, ordered: bool = True) -> DataFrame:
+    """Personal rows per age, the NULL group counted, sorted by count."""
     return value_counts(_pers(spark, sf_dir), "age", ordered=ordered)
 
 

@@ -52,6 +52,7 @@ def read_objects(spark: SparkSession, objects_path: str) -> DataFrame:
 
 
 def store_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the photo object stream over the bot's updates once and read the stored objects."""
     folder = run_dir(spark, "objects")
     query = start_store_photos(read_table_stream(spark, sf_dir, "photo_messages"),
                                table(spark, sf_dir, "photo_files"), f"{folder}/objects", f"{folder}/checkpoint")

@@ -39,6 +39,7 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def data_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows, NULLs, missing markers and empty values per column of the three replicas."""
     parts = [profile(table(spark, sf_dir, name), name) for name in schemas.REPLICATED]
     return reduce(DataFrame.unionByName, parts)
 

@@ -33,6 +33,7 @@ def _refresh(spark: SparkSession, namespace: str, results: dict[str, DataFrame])
 
 
 def habit_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The habit results stored by the Spark-set refresh, unsorted."""
     return {
         "habit_category_group_table": habit.habit_category_group_table(spark, sf_dir, ordered=False),
         "habit_choice_group_table": habit.habit_choice_group_table(spark, sf_dir, ordered=False),
@@ -43,6 +44,7 @@ def habit_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def pers_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The personal results stored by the Spark-set refresh, unsorted."""
     return {
         "pers_sex_group_table": pers.pers_sex_group_table(spark, sf_dir, ordered=False),
         "pers_age_group_table": pers.pers_age_group_table(spark, sf_dir, ordered=False),
@@ -51,6 +53,7 @@ def pers_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def report_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
+    """The report pivots stored by the Spark-set refresh."""
     return {
         "report_pari_report_pivot_table": reports.report_pari_report_pivot_table(spark, sf_dir),
         "report_status_pivot_table": reports.report_status_pivot_table(spark, sf_dir),
@@ -58,6 +61,7 @@ def report_results(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
 
 
 def sql_results(spark: SparkSession, sf_dir: str) -> dict[str, dict[str, DataFrame]]:
+    """The nine SQL-set results by namespace, unsorted."""
     return {
         "habit_agg": {
             "habit_category_agg": habit.habit_category_agg(spark, sf_dir, ordered=False),
@@ -78,14 +82,17 @@ def sql_results(spark: SparkSession, sf_dir: str) -> dict[str, dict[str, DataFra
 
 
 def refresh_habit_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite the habit results in namespace habit_data_aggregate; returns stored row counts."""
     return _refresh(spark, "habit_data_aggregate", habit_results(spark, sf_dir))
 
 
 def refresh_pers_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite the personal results in namespace pers_data_aggregate; returns stored row counts."""
     return _refresh(spark, "pers_data_aggregate", pers_results(spark, sf_dir))
 
 
 def refresh_report_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rewrite the report pivots in namespace report_data_aggregate; returns stored row counts."""
     return _refresh(spark, "report_data_aggregate", report_results(spark, sf_dir))
 
 
@@ -116,6 +123,7 @@ def live_status_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def live_habit_category_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Non-NULL habit category counts over the habit replica read as a stream."""
     return group_aggregate(read_table_stream(spark, sf_dir, "habit_data"), "habit_category", ordered=False)
 
 
@@ -127,18 +135,22 @@ def live_report_kind_counts_stream(spark: SparkSession, sf_dir: str) -> DataFram
 
 
 def pivot_kind_counts(counts: DataFrame) -> DataFrame:
+    """Pivot streamed (user, kind) counts into one column per kind plus a row total."""
     return pivot_dynamic(counts, "user_id", "pari_report", measure="n", materialize=False)
 
 
 def live_status_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the live status counts once over what is available and read the stored result."""
     return _live(spark, "live-status", live_status_counts_stream(spark, sf_dir))
 
 
 def live_habit_category_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the live category counts once over what is available and read the stored result."""
     return _live(spark, "live-category", live_habit_category_counts_stream(spark, sf_dir))
 
 
 def live_report_kind_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the live kind pivot once over what is available and read the stored result."""
     return _live(spark, "live-kind-pivot", live_report_kind_counts_stream(spark, sf_dir), pivot_kind_counts)
 
 

@@ -28,14 +28,17 @@ def _reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 # --- fixed and dynamic pivots -----------------------------------------------------
 
 def pari_report_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per user, report rows by kind (photo, video_note, text) and all non-NULL kinds."""
     return pivot_fixed(_reports(spark, sf_dir), "user_id", "pari_report", REPORT_KINDS)
 
 
 def status_agg(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per user, report rows by status (approved, waiting, rejected, deleted) and all non-NULL statuses."""
     return pivot_fixed(_reports(spark, sf_dir), "user_id", "status", REVIEW_STATUSES)
 
 
 def fixed_pivot_sql(column: str, values: list[str]) -> str:
+    """DuckDB statement of a fixed pivot: conditional counts per listed value and a total."""
     cols = ", ".join(f"count(*) FILTER (WHERE {column} = '{v}') AS {v}" for v in values)
     return f"SELECT user_id, {cols}, count({column}) AS total FROM reports_data GROUP BY user_id"
 
@@ -45,16 +48,19 @@ STATUS_COUNTS_PER_USER_SQL = fixed_pivot_sql("status", REVIEW_STATUSES)
 
 
 def report_pari_report_pivot_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per user, report rows for each kind found in the data, plus their total."""
     return pivot_dynamic(_reports(spark, sf_dir), "user_id", "pari_report")
 
 
 def report_status_pivot_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per user, report rows for each status found in the data, plus their total."""
     return pivot_dynamic(_reports(spark, sf_dir), "user_id", "status")
 
 
 # --- activity counts -----------------------------------------------------------------
 
 def kind_status_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report rows per (kind, status) pair, NULL a value of its own."""
     return (_reports(spark, sf_dir).groupBy("pari_report", "status")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -63,6 +69,7 @@ KIND_STATUS_ROWS_SQL = 'SELECT pari_report, status, count(*) AS "rows" FROM repo
 
 
 def daily_report_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Report rows and distinct reporting users per day (first 10 characters of the date)."""
     return (_reports(spark, sf_dir).groupBy(date_prefix("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("user_id").alias("reporters")))
 

@@ -79,12 +79,14 @@ def clean_habit(sheet: DataFrame) -> DataFrame:
 
 
 def prepare_pers_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean and validate the personal columns; load them only if no row has a violation."""
     cleaned = clean_pers(table(spark, sf_dir, "user_sheet"))
     load_all_or_nothing(cleaned, run_dir(spark, "operational") + "/pers_data")
     return cleaned
 
 
 def prepare_habit_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Clean the habit columns, fix list quotes, validate; load only if no row has a violation."""
     cleaned = clean_habit(table(spark, sf_dir, "user_sheet"))
     load_all_or_nothing(cleaned, run_dir(spark, "operational") + "/habit_data")
     return cleaned
@@ -107,6 +109,7 @@ def user_change_events(sheet: DataFrame) -> DataFrame:
 
 
 def capture_user_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal-data change events between consecutive workbook exports."""
     return user_change_events(table(spark, sf_dir, "user_sheet"))
 
 

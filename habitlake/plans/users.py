@@ -58,6 +58,7 @@ cur AS (SELECT k.user_id, min(habit_category) AS habit_category, min(habit_choic
 # --- reports per habit category -----------------------------------------------------
 
 def category_report_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reports and reporters per habit category, the category taken from the latest export."""
     categories = current_values(_sheet(spark, sf_dir), {"habit_category": F.col("habit_category")})
     per_user = table(spark, sf_dir, "reports_data").groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     return (per_user.join(categories, "user_id", "left")
@@ -92,6 +93,7 @@ def mate_pairs(sheet: DataFrame) -> DataFrame:
 
 
 def mate_pair_consistency(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each user's current mate, whether the mate names the user back, and whether the mate is known."""
     return mate_pairs(_sheet(spark, sf_dir))
 
 
