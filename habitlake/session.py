@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Let Spark delete the reliable checkpoints it wrote (graph rounds, pivot counts)
+    # once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -44,6 +47,7 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in DEFAULT_CONF.items():
         if key.startswith("spark.sql.") and not key.startswith("spark.sql.streaming.stateStore"):
             spark.conf.set(key, value)
+    # Core settings such as the checkpoint cleaner only take effect when the session starts.
     # The state store provider can only change before the first streaming query.
     try:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
