@@ -48,3 +48,16 @@ def test_replaying_changes_rebuilds_snapshots(spark, snapshots):
         expected = Counter(set((u, n) for s, u, n in rows if s == snap))
         assert rebuilt == expected, snap
     events.unpersist()
+
+
+LIST_TEXT = st.text(alphabet=st.sampled_from(["[", "]", ",", " ", "'", '"', "a", "M", "П", "\t"]), max_size=14)
+
+
+@SETTINGS
+@given(st.lists(LIST_TEXT, min_size=1, max_size=25))
+def test_token_split_matches_its_plain_statement(spark, texts):
+    from habitlake.functions.columns import split_list
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(split_list("t")).collect()]
+    expected = [[piece.lstrip(" ") for piece in t.strip("[]").split(",")] for t in texts]
+    assert got == expected
