@@ -61,3 +61,14 @@ def test_token_split_matches_its_plain_statement(spark, texts):
     got = [r[0] for r in df.select(split_list("t")).collect()]
     expected = [[piece.lstrip(" ") for piece in t.strip("[]").split(",")] for t in texts]
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.lists(st.one_of(st.none(), st.text(max_size=6)), max_size=5), min_size=1, max_size=20))
+def test_json_list_parse_round_trips(spark, lists):
+    import json
+
+    from habitlake.functions.columns import parse_json_list
+    texts = [json.dumps(values, ensure_ascii=False) for values in lists]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_json_list("t")).collect()] == lists
