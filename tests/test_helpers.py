@@ -55,3 +55,23 @@ def test_command_line_runner_writes_a_job_result(spark, sf001):
     out = tempfile.mkdtemp(prefix="cli-") + "/kinds"
     main(["reports.kind_status_matrix", "--tables", sf001, "--out", out])
     assert bag(spark.read.parquet(out).collect()) == bag(reports.kind_status_matrix(spark, sf001).collect())
+
+
+def test_apply_defaults_sets_runtime_settings(spark):
+    from habitlake.session import apply_defaults
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Moscow")
+        apply_defaults(spark)
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_ordered_preview_repeats(spark):
+    from habitlake.operators.aggregate import preview
+    df = spark.range(100).withColumn("k", F.col("id") % 7)
+    first = [tuple(r) for r in preview(df, 10, order_by=["k", "id"]).collect()]
+    assert first == [tuple(r) for r in preview(df, 10, order_by=["k", "id"]).collect()]
+    assert len(first) == 10 and all(k == 0 for _, k in first)
