@@ -16,6 +16,7 @@ from habitlake.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="habitlake", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="plans module and function, e.g. reports.status_agg")
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet for each input table")

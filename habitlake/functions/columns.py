@@ -20,6 +20,7 @@ AGE_BAND_DEFAULT = "Very old people"
 
 
 def col(c: str | Column) -> Column:
+    """A column by name, or the column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -64,6 +65,7 @@ def last_element(c: str | Column) -> Column:
 
 
 def object_key(c: str | Column, suffix: str = ".jpg") -> Column:
+    """An object name for a file id: the id followed by ``suffix``."""
     return F.concat(col(c), F.lit(suffix))
 
 

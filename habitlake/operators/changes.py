@@ -21,6 +21,7 @@ NUMERIC_TYPES = INTEGER_TYPES + ["DOUBLE", "FLOAT"]
 
 
 def topic_of(table: str, prefix: str = TOPIC_PREFIX) -> str:
+    """The change topic of a table: ``<prefix>.<table>``."""
     return f"{prefix}.{table}"
 
 
@@ -202,6 +203,7 @@ def image_types_ok(v: Column, schema: T.StructType, side: str = "after") -> Colu
 
 
 def is_object(v: Column) -> Column:
+    """True when a parsed value is a JSON object."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 

@@ -29,6 +29,7 @@ def create_table(spark: SparkSession, namespace: str, table: str, schema: Struct
 
 
 def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
+    """All rows of a stored table."""
     return spark.table(_name(namespace, table))
 
 

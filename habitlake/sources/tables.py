@@ -8,6 +8,7 @@ from habitlake import schemas
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` is stored below ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
