@@ -135,7 +135,8 @@ def token_file_digests(docs: DataFrame, tokenizer: str, end_id: int) -> DataFram
     manifest = write_token_files(in_id_order(docs), tokenizer, end_id, keeps_space=True)
     read = read_token_files(manifest).select(
         "part", "row", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
-    return (manifest.select("part", "row", "doc_id").join(read, ["part", "row"])
+    # Spark takes the reader's output for as small as the list of files; without the hint it would broadcast it.
+    return (manifest.select("part", "row", "doc_id").join(read.hint("merge"), ["part", "row"])
             .select("doc_id", "start", "n_tokens", "ids_crc32"))
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 SPACE = r"\x09-\x0d\x{85}\pZ"
 MARK = "\x00"
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
 
 
 class PieceEncoder:
