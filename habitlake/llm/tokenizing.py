@@ -95,10 +95,13 @@ def encoder(path: str, keeps_space: bool) -> PieceEncoder:
 
 
 def slices(batch: pa.RecordBatch, column: str):
-    """``batch`` in slices of about ``BATCH_BYTES`` of text, however long single texts are."""
+    """``batch`` in slices of about ``BATCH_BYTES`` of text, however long single texts are.
+
+    The slices are copies: ``ascii_lower`` misreads arrays that start within a buffer.
+    """
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     groups = np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(batch)]
     for start, end in zip(cuts, cuts[1:], strict=False):
         if end > start:
-            yield batch.slice(start, end - start)
+            yield batch.take(pa.array(np.arange(start, end)))
