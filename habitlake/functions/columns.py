@@ -40,13 +40,22 @@ def split_list(c: str | Column) -> Column:
     Strips every '[' and ']' from both ends, splits at each comma and removes
     leading spaces from each piece. Quotes stay part of the token; NULL gives NULL.
     """
-    inner = F.regexp_replace(col(c), r"^[\[\]]+|[\[\]]+$", "")
+    inner = F.regexp_replace(col(c), r"^[\[\]]+|[\[\]]+\z", "")
     return F.transform(F.split(inner, ",", -1), lambda t: F.regexp_replace(t, "^ +", ""))
 
 
+# In a flat list: what precedes a bare number (no quote, digit or sign, or whole strings), then the number.
+BARE_NUMBER = r"""\G((?:[^"'0-9\-]|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')*+)(-?[0-9][0-9.eE+\-]*+)"""
+
+
 def parse_json_list(c: str | Column) -> Column:
-    """Parse text as a JSON array of strings; text that is not an array gives NULL."""
-    return F.from_json(col(c), "array<string>")
+    """Parse text as a JSON array of strings; text that is not exactly one array gives NULL.
+
+    Numbers keep their text, as in ``1.50``; in lists of lists they are read as numbers.
+    """
+    text = F.when(col(c).rlike(r"\[[^\[]*\["), col(c)).otherwise(F.regexp_replace(col(c), BARE_NUMBER, '$1"$2"'))
+    lists = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>")
+    return F.when(F.size(lists) == 1, F.get(lists, 0))
 
 
 def encode_json(*cols: str | Column) -> Column:
@@ -85,7 +94,7 @@ def strip_spaces(c: str | Column) -> Column:
 
 def mate_key(c: str | Column) -> Column:
     """A mate id as stored in exports: spaces removed and one trailing '.0' dropped."""
-    return F.regexp_replace(strip_spaces(c), r"\.0$", "")
+    return F.regexp_replace(strip_spaces(c), r"\.0\z", "")
 
 
 def valid_day(c: str | Column) -> Column:

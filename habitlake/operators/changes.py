@@ -170,8 +170,16 @@ def flatten(df: DataFrame, delimiter: str = ".") -> DataFrame:
 # --- decode ----------------------------------------------------------------------------------
 
 def parse(value: Column) -> Column:
-    """The message value as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """The message value as a VARIANT, or NULL when it is not one valid JSON value.
+
+    The parser ignores text after a value. Inside an array such text is an error or a
+    further element, so only a value followed by the closing 0 counts.
+    """
+    def first(x: Column) -> Column:
+        alone = F.try_variant_get(x, "$[1]", "int").eqNullSafe(0) & F.variant_get(x, "$[2]", "variant").isNull()
+        return F.when(alone, F.variant_get(x, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))), first), 1)
 
 
 def _path(key: str) -> str:
@@ -237,22 +245,13 @@ def after_image(v: Column, schema: T.StructType, defaults: bool = True) -> list[
     return cols
 
 
-def dedupe_messages(feed: DataFrame, delay: str = "6 hours") -> DataFrame:
-    """One row per message (topic, partition, offset); replayed reads add nothing.
+def dedupe_messages(feed: DataFrame) -> DataFrame:
+    """One row per message of a stored feed; replayed reads add nothing.
 
-    On a stream the broker timestamp carries a watermark: a partition's broker time
-    rises with its offsets, so a replayed read is either still in the dedup state or
-    already behind the watermark, and state stays bounded by ``delay``. This relies on
-    broker append times (every newly appended message is recent, on every partition);
-    with producer create times a partition lagging by more than ``delay`` would be
-    dropped as late, so use a larger ``delay`` there. On a batch
-    this is a distinct over whole rows. Copies of a message decode to equal rows, so
-    it can run after decoding, on the few decoded columns (with the message key kept).
+    Rows that share a message key are copies, so a distinct over whole rows keeps one of
+    each and runs as a hash aggregation. It can run after decoding, on the few decoded
+    columns (with the message key kept). Streams use ``unseen_messages`` instead.
     """
-    if feed.isStreaming:
-        return feed.withWatermark("msg_timestamp", delay).dropDuplicatesWithinWatermark(KEY)
-    # Rows sharing a message key are copies, so a distinct over whole rows keeps one of
-    # each and runs as a hash aggregation.
     return feed.distinct()
 
 

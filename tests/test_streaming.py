@@ -3,6 +3,7 @@ the same checkpoint adds nothing."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import time
 
@@ -14,7 +15,7 @@ from habitlake.operators.changes import decoded_feed, dedupe_messages
 from habitlake.plans import feed, refresh, reports
 from habitlake.sources.tables import read_stream
 from habitlake.streaming.live import start_live_result
-from habitlake.streaming.replicate import (apply_upserts, current_rows, read_batches, replica_rows,
+from habitlake.streaming.replicate import (apply_upserts, current_rows, read_batches, read_hourly_volume, replica_rows,
                                            start_hourly_volume, start_merge, start_replication, state_rows)
 from tests.conftest import bag
 
@@ -75,10 +76,26 @@ def test_hourly_volume_over_batches(spark, sf001, feed_files):
     work = tempfile.mkdtemp(prefix="volume-")
     for _ in range(2):
         start_hourly_volume(_stream(spark, feed_files), f"{work}/result", f"{work}/cp").awaitTermination()
-        got = bag(spark.read.parquet(f"{work}/result").collect())
+        got = bag(read_hourly_volume(spark, f"{work}/result").collect())
         assert got == bag(feed.change_volume_hourly(spark, sf001).collect())
 
 
+def test_a_partition_a_day_behind_loses_nothing(spark):
+    """Made-up messages: partition 1 is read after partition 0 has moved a day on, then again."""
+    folder, work = tempfile.mkdtemp(prefix="late-feed-"), tempfile.mkdtemp(prefix="late-")
+    value = '{"op":"c","after.user_id":"%d","after.age":30,"source.ts_ms":1700000000000}'
+    at = lambda partition, hour: dt.datetime(2024, 1, 2 - partition, hour)
+    rows = [[("postgres.public.pers_data", p, n, value % n, at(p, n % 24)) for n in range(24)] for p in (0, 1)]
+    for part in (*rows, rows[1]):
+        spark.createDataFrame(part, schemas.CHANGE_FEED).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    for _ in range(2):
+        start_replication(_stream(spark, folder), "pers_data", f"{work}/rows", f"{work}/rejects", f"{work}/cp").awaitTermination()
+        start_hourly_volume(_stream(spark, folder), f"{work}/volume", f"{work}/cp2").awaitTermination()
+        assert read_batches(spark, f"{work}/rows", schemas.PERS_DATA).count() == 48
+        assert [r.messages for r in read_hourly_volume(spark, f"{work}/volume").collect()] == [48]
+
+
 def test_live_status_counts_over_batches(spark, sf001):
     folder = tempfile.mkdtemp(prefix="reports-files-") + "/files"
     table = spark.read.parquet(f"{sf001}/reports_data.parquet")
