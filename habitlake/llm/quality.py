@@ -21,12 +21,12 @@ from habitlake.sources.tables import read_table
 SPACES = r"[\x20\x09-\x0D]+"
 # What a rule may look at: shares, so that long and short documents compare.
 FEATURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "mean_word_chars": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
-    "repeated_word_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "n_words": F.col("n_words").cast("double"),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "mean_word_chars": "word_chars / greatest(n_words, 1)",
+    "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
+    "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "n_words": "n_words",
 }
 
 
@@ -188,7 +188,7 @@ def covered(rules: list[Rule]) -> Column:
 
 def with_features(statistics: DataFrame) -> DataFrame:
     """Add the shares in ``FEATURES`` that are not counts already."""
-    return statistics.withColumns({name: value for name, value in FEATURES.items() if name != "n_words"})
+    return statistics.withColumns({name: F.expr(value) for name, value in FEATURES.items() if name != "n_words"})
 
 
 def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:

@@ -49,19 +49,22 @@ def train_character_models(samples: DataFrame, prior: float = 20.0) -> list[floa
     """The log-likelihood ratio of each character pair, from ``value`` and ``random`` (boolean).
 
     Only counts per pair of characters reach the driver. The random model is half uniform;
-    ``prior`` is the weight, in characters, of the uniform model that ordinary ones start from.
+    ``prior`` is the weight, in characters, that a pair's second character has by itself in the
+    ordinary model.
     """
     pairs = samples.select("random", F.explode(character_pairs(F.col("value"))).alias("pair"))
     counts = {(r["random"], r["pair"]): r["n"] for r in
               pairs.groupBy("random", "pair").agg(F.count(F.lit(1)).alias("n")).collect()}
     size = len(ALPHABET) + 1
+    ordinary_of = [1 + sum(counts.get((False, before * size + after), 0) for before in range(size)) for after in range(size)]
+    usual = [n / sum(ordinary_of) for n in ordinary_of]
     ratios = []
     for before in range(size):
         row = {k: [counts.get((k, before * size + after), 0) for after in range(size)] for k in (True, False)}
         random, ordinary = sum(row[True]), sum(row[False])
-        for n_random, n_ordinary in zip(row[True], row[False], strict=True):
+        for n_random, n_ordinary, share in zip(row[True], row[False], usual, strict=True):
             chance = (n_random / random + 1 / size) / 2 if random else 1 / size
-            ratios.append(math.log(chance / ((n_ordinary + prior / size) / (ordinary + prior))))
+            ratios.append(math.log(chance / ((n_ordinary + prior * share) / (ordinary + prior))))
     return ratios
 
 
@@ -77,7 +80,7 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_ratio: f
     A string of 16 identifier characters or more outside the known forms is a ``random``
     secret from a log-likelihood ratio of ``min_ratio``, and at least 1 per character, on.
     Without labelled ``samples`` (``value``, ``random``) the known secrets are the random
-    ones and the other long strings the ordinary ones. A NULL or empty text has no spans.
+    ones, and other long strings that do not mix letters and digits the ordinary ones. A NULL or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.select("doc_id", text.alias("text")).withColumn("known", known_secrets(F.col("text")))
@@ -86,7 +89,8 @@ def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_ratio: f
     found = stored(known.select("doc_id", "known", other.alias("other")), "secret-candidates")
     if samples is None:
         samples = (found.select(F.explode("known.value").alias("value"), F.lit(True).alias("random"))
-                   .unionByName(found.select(F.explode("other.value").alias("value"), F.lit(False).alias("random"))))
+                   .unionByName(found.select(F.explode("other.value").alias("value"), F.lit(False).alias("random"))
+                                .where("NOT (value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]')")))
     ratios = train_character_models(samples)
     secret = F.filter("other", lambda c: randomness(c["value"], ratios) >= F.greatest(F.lit(min_ratio), F.length(c["value"])))
     return found.select("doc_id", F.concat("known", secret).cast(f"array<{SPAN}>").alias("spans"))

@@ -21,13 +21,16 @@ LOADS = ["bytes", "tokens", "rows"]
 BUNDLES = 256
 
 
-def place(items: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of each item; ``items`` are loads as shares of one shard's fair load."""
-    free = np.ones((shards, items.shape[1]))
+def place(items: np.ndarray, shards: int, weights: tuple[float, ...] = (16.0, 1.0, 1.0)) -> np.ndarray:
+    """The shard of each item; ``items`` are loads as shares of one shard's fair load.
+
+    ``weights`` say how much each measure counts in the dot product: bytes come first.
+    """
+    free = np.ones((shards, items.shape[1])) * weights
     chosen = np.zeros(len(items), int)
     for i in np.argsort(-items.max(axis=1), kind="stable"):
         chosen[i] = np.argmax(free @ items[i])
-        free[chosen[i]] -= items[i]
+        free[chosen[i]] -= items[i] * weights
     return chosen
 
 
