@@ -21,7 +21,7 @@ LOADS = ["bytes", "tokens", "rows"]
 BUNDLES = 256
 
 
-def place(items: np.ndarray, shards: int, weights: tuple[float, ...] = (16.0, 1.0, 1.0)) -> np.ndarray:
+def place(items: np.ndarray, shards: int, weights: tuple[float, ...] = (64.0, 1.0, 1.0)) -> np.ndarray:
     """The shard of each item; ``items`` are loads as shares of one shard's fair load.
 
     ``weights`` say how much each measure counts in the dot product: bytes come first.
