@@ -7,9 +7,9 @@ documents follows from counting bits, corrected for low bits that agree by chanc
 
 Buckets are not expanded into pairs. First each member is compared with the smallest of its
 bucket, which settles groups of copies. Only where a bucket then still holds several
-components are its members compared across them, and only pairs whose bits say they may be
-similar enough leave that join. Every link is confirmed on the full sets, which lie in flat
-files that tasks read by position instead of shuffling them.
+components are its members compared across them, block against block inside a task, where
+bits rule out most pairs and only links come out. Every link is confirmed on the full sets,
+which lie in flat files that tasks read by position instead of shuffling them.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from habitlake.llm.storage import stored
@@ -33,6 +33,7 @@ from habitlake.sources.tables import read_table
 
 WORDS = 5
 HASHES, BAND, PLANES = 128, 4, 4
+BLOCK = 1024
 SKETCH = ("doc_id long, n_shingles long, set_high long, set_low long, file string, at long, "
           "bands array<long>, bits array<long>")
 MULTIPLIERS = np.random.default_rng(20240229).integers(0, 1 << 63, HASHES + WORDS + 2, dtype=np.uint64) * 2 + 1
@@ -126,28 +127,38 @@ def _sketcher(folder: str) -> Callable:
     return sketch
 
 
-def _confirmer(percent: int) -> Callable:
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs whose intersection is ``percent`` of their union or more."""
-        files: dict = {}
+def _set_reader() -> Callable[[str, int, int], np.ndarray]:
+    """Reads ``n`` shingles of a file from the place ``at`` on; a few hundred files stay open."""
+    files: dict = {}
+
+    def read(file: str, at: int, n: int) -> np.ndarray:
+        if file not in files:
+            if len(files) >= 500:
+                files.pop(next(iter(files))).close()
+            files[file] = _open(file)
+        return np.frombuffer(files[file].read_at(n * 8, at * 8), np.uint64)
+
+    return read
+
 
-        def read(file: str, at: int, n: int) -> np.ndarray:
-            if file not in files:
-                if len(files) >= 500:
-                    files.pop(next(iter(files))).close()
-                files[file] = _open(file)
-            return np.frombuffer(files[file].read_at(n * 8, at * 8), np.uint64)
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether the intersection of two sorted sets is ``percent`` of their union or more."""
+    place = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    common = int((one[place] == other).sum())
+    return 100 * common >= percent * (len(one) + len(other) - common)
 
+
+def _confirmer(percent: int) -> Callable:
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs that are links by their full sets."""
+        read = _set_reader()
         for batch in batches:
             kept = []
             last, one = None, None
             for row in zip(*(batch[c].to_pylist() for c in ("a_file", "a_at", "a_n", "b_file", "b_at", "b_n")), strict=True):
                 if row[:3] != last:
                     last, one = row[:3], read(*row[:3])
-                other = read(*row[3:])
-                place = np.minimum(np.searchsorted(one, other), len(one) - 1)
-                common = int((one[place] == other).sum())
-                kept.append(100 * common >= percent * (len(one) + len(other) - common))
+                kept.append(_similar(one, read(*row[3:]), percent))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return confirm
@@ -162,17 +173,10 @@ def _confirmed(pairs: DataFrame, places: DataFrame, percent: int) -> DataFrame:
     return stored(near.mapInArrow(_confirmer(percent), "a long, b long"), "near-duplicate-links")
 
 
-def differing_minima(one: Column, other: Column) -> Column:
-    """In how many of the minima two documents' low bits differ."""
-    words = HASHES // 64
-    xor = lambda plane, word: one[plane * words + word].bitwiseXOR(other[plane * words + word])
-    total = F.lit(0)
-    for word in range(words):
-        any_plane = xor(0, word)
-        for plane in range(1, PLANES):
-            any_plane = any_plane.bitwiseOR(xor(plane, word))
-        total = total + F.bit_count(any_plane)
-    return total
+def differing_minima(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many of the minima the low bits of a document differ from those of each other one."""
+    planes = (one ^ others).reshape(len(others), PLANES, HASHES // 64)
+    return np.bitwise_count(np.bitwise_or.reduce(planes, axis=1)).sum(axis=1, dtype=np.int64)
 
 
 def most_differing(percent: int) -> int:
@@ -181,6 +185,53 @@ def most_differing(percent: int) -> int:
     return round(HASHES * chance + 5 * (HASHES * chance * (1 - chance)) ** 0.5)
 
 
+def _comparer(percent: int) -> Callable:
+    limit = most_differing(percent)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        """Links that join components of a bucket, between the documents of two of its blocks.
+
+        A pair is compared in the first bucket it shares only, and not at all once links
+        found here connect it.
+        """
+        read = _set_reader()
+        node, component, n, own = (tile[c].to_numpy() for c in ("node", "component", "n", "own"))
+        matrix = lambda name: tile[name].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        bits, bands = matrix("bits"), matrix("bands")
+        band = np.int64(tile["band"][0].as_py()).view(np.uint64)
+        row, column = tile["row"][0].as_py(), tile["column"][0].as_py()
+        component, links = component.copy(), []
+        right = np.flatnonzero(own == column)
+        for i in np.flatnonzero(own == row):
+            others = right[(component[right] != component[i]) & ((row != column) | (right > i))]
+            others = others[100 * np.minimum(n[others], n[i]) >= percent * np.maximum(n[others], n[i])]
+            others = others[differing_minima(bits[i], bits[others]) <= limit]
+            earlier = int(np.argmax(bands[i] == band))
+            others = others[~(bands[others, :earlier] == bands[i, :earlier]).any(axis=1)]
+            place = lambda k: (tile["file"][k].as_py(), tile["at"][k].as_py(), int(n[k]))
+            one = read(*place(int(i))) if len(others) else None
+            for j in others:
+                if component[i] != component[j] and _similar(one, read(*place(int(j))), percent):
+                    links.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def _links_across(undecided: DataFrame, percent: int) -> DataFrame:
+    """Links between the components that meet in a bucket; large buckets are cut into blocks."""
+    blocks = undecided.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    tiles = (undecided.join(blocks, "band").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("band", "node", "component", "n", "bits", "bands", "file", "at", "own",
+                     F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
+    found = tiles.groupBy("band", "row", "column").applyInArrow(_comparer(percent), "a long, b long")
+    return stored(found, "near-duplicate-links")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -211,12 +262,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
               .select("band", "node", F.coalesce("component", "node").alias("component")))
     open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         F.col("low") != F.col("high")).select("band")
-    undecided = stored(placed.join(open_bands, "band").join(places.select("node", "n", "bits"), "node"), "near-duplicate-undecided")
-    side = lambda s: undecided.select("band", *(F.col(c).alias(f"{s}_{c}") for c in ("node", "component", "n", "bits")))
-    across = side("a").join(side("b"), "band").where(
-        (F.col("a_component") < F.col("b_component")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-        & (differing_minima(F.col("a_bits"), F.col("b_bits")) <= most_differing(percent)))
-    late = _confirmed(across.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")), places, percent)
+    undecided = stored(placed.join(open_bands, "band").join(places, "node"), "near-duplicate-undecided")
+    late = _links_across(undecided, percent)
     every_link = links.unionByName(late)
     components = stored(connected_components(every_link, "a", "b"), "near-duplicate-components")
 
