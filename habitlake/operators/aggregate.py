@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from habitlake.functions.columns import parse_json_list, row_total, split_list
 from habitlake.session import shared_dir
 
-# Upper bound on the values a dynamic pivot may turn into columns (as Spark's own pivot).
-MAX_PIVOT_VALUES = 10_000
-# Above this many values a dynamic pivot pre-aggregates and uses Spark's pivot.
-WIDE_PIVOT = 64
-
 
 def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
     """Order by the measure descending, ties by key ascending with NULL first."""
@@ -98,15 +93,13 @@ def pivot_column_names(values: list, reserved: set[str]) -> list[str]:
 
 
 def pivot_dynamic(df: DataFrame, key: str, column: str, total: str = "total_amount",
-                  max_values: int = MAX_PIVOT_VALUES, measure: str | None = None,
-                  materialize: bool = True) -> DataFrame:
+                  measure: str | None = None, materialize: bool = True) -> DataFrame:
     """One row per key and one count column per value found in the data, then a row total.
 
     Rows are first reduced to counts per (key, value), combined map-side. With
     ``materialize`` those counts are checkpointed to the shared folder, so the input
-    is scanned once: finding the values and pivoting both read the small counts. The
-    distinct values are the only thing brought to the driver, bounded by
-    ``max_values``. Value columns are in sorted order (NULL first); cells without
+    is scanned once: finding the values and pivoting both read the small counts. Only
+    the distinct values reach the driver, as they name the columns. Value columns are in sorted order (NULL first); cells without
     rows are 0. With ``measure`` the rows already hold counts, which are summed.
     """
     amount = F.count(F.lit(1)) if measure is None else F.sum(measure)
@@ -114,24 +107,12 @@ def pivot_dynamic(df: DataFrame, key: str, column: str, total: str = "total_amou
     if materialize:
         shared_dir(df.sparkSession)
         counts = counts.checkpoint()
-    distinct = counts.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).limit(max_values + 1)
-    values = [r[0] for r in distinct.collect()]
-    if len(values) > max_values:
-        raise ValueError(f"{column} has more than {max_values} distinct values to pivot")
+    values = [r[0] for r in counts.select(column).distinct().orderBy(F.col(column).asc_nulls_first()).collect()]
     if not values:
         return counts.groupBy(key).agg(F.lit(0).cast("bigint").alias(total))
     names = pivot_column_names(values, {key, total})
-    if len(values) > WIDE_PIVOT:
-        # Many values: let Spark's pivot place each count in its column instead of one
-        # conditional aggregate per value.
-        wide = counts.groupBy(key).pivot(column, values).agg(F.first("_n"))
-        out = fill_zero(wide.toDF(key, *names), names)
-    else:
-        def cell(v):
-            match = F.col(column).isNull() if v is None else F.col(column) == F.lit(v)
-            return F.coalesce(F.sum(F.when(match, F.col("_n"))), F.lit(0)).cast("bigint")
-
-        out = counts.groupBy(key).agg(*[cell(v).alias(n) for v, n in zip(values, names)])
+    wide = counts.groupBy(key).pivot(column, values).agg(F.first("_n"))
+    out = fill_zero(wide.toDF(key, *names), names)
     return out.withColumn(total, row_total(names))
 
 

@@ -40,12 +40,11 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     Each distinct row is emitted as a current row and as a previous row of the
     next snapshot from a single scan. Matching images and per-key side counts are
     aggregations, joined back on (snapshot, key), so no task holds all rows of a
-    key; only the tiny list of snapshot names is broadcast.
+    key. ``snapshot_no`` counts the snapshots from 1 and orders the events.
     """
     image = F.struct(*[F.col(c) for c in image_cols])
     rows = snapshots.select(F.col(snapshot_col).alias("snap"), key.alias("key"), image.alias("img")).distinct()
     order = Window.orderBy("snap")
-    # One row per snapshot: bounded by the number of exports, so broadcasting it is safe.
     snaps = (rows.select("snap").distinct()
              .select("snap", F.lead("snap").over(order).alias("next_snap"),
                      F.row_number().over(order).alias("snap_no")))
@@ -53,8 +52,8 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     # of the next snapshot, from a single scan.
     sides = F.array(
         F.struct(F.col("snap").alias("at"), F.lit("E").alias("side"), F.col("snap_no").alias("no")),
-        F.struct(F.col("next_snap").alias("at"), F.lit("P").alias("side"), F.lit(0).alias("no")))
-    both = (rows.join(F.broadcast(snaps), "snap")
+        F.struct(F.col("next_snap").alias("at"), F.lit("P").alias("side"), (F.col("snap_no") + 1).alias("no")))
+    both = (rows.join(snaps, "snap")
             .select("key", "img", F.explode(sides).alias("s"))
             .where(F.col("s.at").isNotNull())
             .select(F.col("s.at").alias("snap"), "key", "img", F.col("s.no").alias("snap_no"),
@@ -71,21 +70,24 @@ def capture_changes(snapshots: DataFrame, snapshot_col: str, key: Column, image_
     per_key = both.groupBy("snap", "key").agg(
         F.count(F.when(F.col("side") == "E", 1)).alias("n_e"),
         F.count(F.when(F.col("side") == "P", 1)).alias("n_p"),
-        (F.max("snap_no") == 1).alias("first_snap"),
+        F.max("snap_no").alias("snapshot_no"),
         F.max_by("img", F.col("side") == "P").alias("prev_img"))
-    unmatched = per_image.join(per_key, ["snap", "key"])
+    # A key of its own makes Spark shuffle the counts again, so a hot key's join can be split.
+    per_key = per_key.withColumn("key", F.concat("key", F.lit("")))
+    unmatched = per_image.drop("snap_no").join(per_key, ["snap", "key"])
     single = (F.col("n_e") == 1) & (F.col("n_p") == 1)
     null_img = F.lit(None).cast(rows.schema["img"].dataType)
     events = unmatched.select(
         F.col("snap").alias(snapshot_col),
-        F.when(F.col("first_snap") & (F.col("n_p") == 0), F.lit(first_op))
+        F.when(F.col("snapshot_no") == 1, F.lit(first_op))
          .when(single & (F.col("side") == "E"), F.lit("u"))
          .when(single, F.lit(None))
          .when(F.col("side") == "E", F.lit("c"))
          .otherwise(F.lit("d")).alias("op"),
         F.col("key").alias("user_id"),
         F.when(F.col("side") == "P", F.col("img")).when(single, F.col("prev_img")).otherwise(null_img).alias("before"),
-        F.when(F.col("side") == "E", F.col("img")).otherwise(null_img).alias("after"))
+        F.when(F.col("side") == "E", F.col("img")).otherwise(null_img).alias("after"),
+        "snapshot_no")
     return events.where(F.col("op").isNotNull())
 
 
@@ -108,7 +110,7 @@ def change_events(old: DataFrame, new: DataFrame, key: str | None, image_cols: l
     tagged = (old.select(F.lit(0).alias("_snapshot"), *image_cols)
               .unionByName(new.select(F.lit(1).alias("_snapshot"), *image_cols)))
     events = capture_changes(tagged, "_snapshot", F.col(key), image_cols)
-    return events.where(F.col("_snapshot") == 1).drop("_snapshot")
+    return events.where(F.col("_snapshot") == 1).drop("_snapshot", "snapshot_no")
 
 
 def apply_events(events: DataFrame, snapshot_col: str, until: str) -> DataFrame:
@@ -125,23 +127,26 @@ def apply_events(events: DataFrame, snapshot_col: str, until: str) -> DataFrame:
 
 def change_messages(events: DataFrame, table: str, image_cols: list[str],
                     typed: dict[str, Column] | None = None, prefix: str = TOPIC_PREFIX) -> DataFrame:
-    """Flat JSON change messages: ``before.<c>``, ``after.<c>``, ``op`` and ``source.table``.
+    """Flat JSON change messages with ``before.<c>``, ``after.<c>``, ``source.<field>`` and ``op``.
 
     ``typed`` maps a column to an expression over ``img`` giving the value to publish
-    (for example a number parsed from text); other columns publish as they are.
+    (for example a number parsed from text); other columns publish as they are. The
+    source position ``source.lsn`` follows the snapshots, deletes first within one, and
+    ``position`` repeats it for the publisher.
     """
     typed = typed or {}
 
-    def image_fields(side: str) -> list[Column]:
-        return [(typed[c](F.col(f"{side}.{c}")) if c in typed else F.col(side)[c]).alias(f"{side}.{c}")
-                for c in image_cols]
+    def image(side: str) -> Column:
+        return F.struct(*[(typed[c](F.col(f"{side}.{c}")) if c in typed else F.col(side)[c]).alias(c)
+                          for c in image_cols]).alias(side)
 
-    fields = image_fields("before") + image_fields("after") + [
-        F.lit(table).alias("source.table"),
-        F.when(F.col("op") == "r", F.lit("true")).otherwise(F.lit("false")).alias("source.snapshot"),
-        F.col("op")]
-    return events.select(F.lit(topic_of(table, prefix)).alias("topic"),
-                         F.col("user_id").alias("key"), encode_json(*fields).alias("value"))
+    position = (F.col("snapshot_no") * 2 + F.when(F.col("op") == "d", 0).otherwise(1)).cast("bigint")
+    source = F.struct(F.lit(table).alias("table"), F.when(F.col("op") == "r", "true").otherwise("false").alias("snapshot"),
+                      position.alias("lsn"))
+    fields = flatten(events.select(F.col("user_id").alias("key"), image("before"), image("after"), source.alias("source"), "op"))
+    routed = route_changes(fields, [table], "`source.table`", prefix)
+    message = [F.col(f"`{c}`") for c in fields.columns if c != "key"]
+    return routed.select("topic", "key", encode_json(*message).alias("value"), F.col("`source.lsn`").alias("position"))
 
 
 def route_changes(df: DataFrame, tables: list[str], table_col: str = "source_table",
@@ -270,16 +275,21 @@ MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 
-def commit_millis_of(x: Column) -> Column:
-    """The source commit time in epoch milliseconds, when it is a number a timestamp can hold.
+def source_millis_of(x: Column) -> Column:
+    """The source commit time in epoch milliseconds, when it is a number that fits BIGINT.
 
-    Read with a non-failing cast, so an out-of-range or odd value gives NULL instead of
-    stopping the job under ANSI arithmetic.
+    Read with a non-failing cast, so an odd value gives NULL instead of stopping the job
+    under ANSI arithmetic.
     """
     kind = field_type(x, "source.ts_ms")
-    millis = F.when(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL"),
-                    F.coalesce(field(x, "source.ts_ms", "bigint"),
-                               F.floor(field(x, "source.ts_ms", "double")).try_cast("bigint")))
+    return F.when(kind.isin(*NUMERIC_TYPES) | kind.startswith("DECIMAL"),
+                  F.coalesce(field(x, "source.ts_ms", "bigint"),
+                             F.floor(field(x, "source.ts_ms", "double")).try_cast("bigint")))
+
+
+def commit_millis_of(x: Column) -> Column:
+    """The source commit time in epoch milliseconds, when a timestamp can hold it."""
+    millis = source_millis_of(x)
     return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 

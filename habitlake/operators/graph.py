@@ -42,8 +42,7 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node of ``edges``; component is the smallest node id.
 
     Self-links make a node without other neighbours its own component. Between
@@ -57,15 +56,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     current = (all_edges.where(F.col("u") != F.col("v"))
                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
     current = current.checkpoint()
-    previous = _fingerprint(current)
-    for _ in range(max_rounds):
+    previous, fingerprint = None, _fingerprint(current)
+    while fingerprint != previous:
         current = _small_star(_large_star(current)).checkpoint()
-        fingerprint = _fingerprint(current)
-        if fingerprint == previous:
-            break
-        previous = fingerprint
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        previous, fingerprint = fingerprint, _fingerprint(current)
     # At convergence every component is a star around its smallest node.
     centre = _both_ways(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return (nodes.join(centre, nodes.node == centre.u, "left")

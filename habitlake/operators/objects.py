@@ -22,15 +22,12 @@ def update_summary(messages: DataFrame) -> DataFrame:
         largest["file_id"].alias("file_id"), largest["file_size"].alias("file_size"))
 
 
-def unique_updates(updates: DataFrame, delay: str = "1 day") -> DataFrame:
+def unique_updates(updates: DataFrame) -> DataFrame:
     """One row per bot update; an update polled twice repeats its whole row.
 
     Apply it after ``update_summary`` so the deduplicating shuffle carries only the
-    used fields. On a stream the send time carries a watermark, so the dedup state
-    only holds the updates of the last ``delay``.
+    used fields.
     """
-    if updates.isStreaming:
-        return updates.withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["update_id"])
     return updates.distinct()
 
 

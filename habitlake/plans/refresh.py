@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from habitlake.operators.aggregate import group_aggregate, pivot_dynamic, pivot_fixed
 from habitlake.plans import habit, pers, reports
 from habitlake.plans.reports import REVIEW_STATUSES
-from habitlake.session import run_dir, shared_dir
+from habitlake.session import run_dir
 from habitlake.sources.catalog import refresh_namespace
 from habitlake.sources.tables import read_table_stream
-from habitlake.streaming.live import start_live_result, start_periodic_rebuild
+from habitlake.streaming.live import read_live_result, start_live_result, start_periodic_rebuild
 
 
 def _location(spark: SparkSession, namespace: str) -> str:
@@ -102,10 +102,11 @@ def refresh_sql_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def start_sql_refresh(spark: SparkSession, sf_dir: str, checkpoint: str, interval: str = "2 minutes"):
-    """Keep the SQL-set results current: rebuild them at most every ``interval`` when the
-    report replica (the largest, most active table) received new files."""
-    return start_periodic_rebuild(read_table_stream(spark, sf_dir, "reports_data"),
+def start_sql_refresh(spark: SparkSession, sf_dir: str, checkpoint: str, interval: str | None = "2 minutes"):
+    """Keep the SQL-set results current: rebuild them at most every ``interval`` when any of
+    the three replicas received new files."""
+    arrivals = [read_table_stream(spark, sf_dir, name).select("user_id") for name in ("pers_data", "habit_data", "reports_data")]
+    return start_periodic_rebuild(reduce(DataFrame.unionByName, arrivals),
                                   lambda: refresh_sql_results(spark, sf_dir), checkpoint, interval)
 
 
@@ -114,7 +115,7 @@ def start_sql_refresh(spark: SparkSession, sf_dir: str, checkpoint: str, interva
 def _live(spark: SparkSession, job: str, result: DataFrame, finish=None, interval=None) -> DataFrame:
     folder = run_dir(spark, job)
     start_live_result(result, f"{folder}/result", f"{folder}/checkpoint", interval, finish).awaitTermination()
-    return spark.read.parquet(f"{folder}/result")
+    return read_live_result(spark, f"{folder}/result")
 
 
 def live_status_counts_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -155,12 +156,24 @@ def live_report_kind_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def start_live_status_counts(spark: SparkSession, sf_dir: str, result_path: str, checkpoint: str,
-                             interval: str = "2 minutes"):
-    """The continuous form: overwrite ``result_path`` every ``interval`` while new reports arrive."""
-    shared_dir(spark)
+                             interval: str | None = "2 minutes"):
+    """Keep the status counts below ``result_path`` current every ``interval`` while new reports arrive."""
     return start_live_result(live_status_counts_stream(spark, sf_dir), result_path, checkpoint, interval)
 
 
+def start_live_habit_category_counts(spark: SparkSession, sf_dir: str, result_path: str, checkpoint: str,
+                                     interval: str | None = "2 minutes"):
+    """Keep the category counts below ``result_path`` current every ``interval`` while new habits arrive."""
+    return start_live_result(live_habit_category_counts_stream(spark, sf_dir), result_path, checkpoint, interval)
+
+
+def start_live_report_kind_pivot(spark: SparkSession, sf_dir: str, result_path: str, checkpoint: str,
+                                 interval: str | None = "2 minutes"):
+    """Keep the kind pivot below ``result_path`` current every ``interval`` while new reports arrive."""
+    return start_live_result(live_report_kind_counts_stream(spark, sf_dir), result_path, checkpoint, interval,
+                             pivot_kind_counts)
+
+
 # --- DuckDB statements of what each refresh stores: the row count of every table ----------------
 
 def _stored_counts_sql(namespace: str, tables: dict[str, str]) -> str:

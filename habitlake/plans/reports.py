@@ -7,7 +7,7 @@ first; no plan holds one user's rows in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlake.functions.columns import date_prefix, valid_day
@@ -200,7 +200,8 @@ def cluster_replica_by_user(spark: SparkSession, sf_dir: str, rows_per_file: int
 # --- retention -------------------------------------------------------------------------------
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Share of each registration-month cohort that sends reports in each month.
+    """Share of each registration-month cohort that sends reports in each month, from the
+    cohort's own month to the last one with reports of any cohort; a silent month shows 0.
 
     A user's cohort is the earliest valid registration month among the user's rows
     in the personal replica; activity months come from report dates. Both sides are
@@ -218,7 +219,16 @@ def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
               .where(F.col("activity_month").isNotNull()).distinct())
     per_month = (active.join(cohorts, "user_id").groupBy("cohort_month", "activity_month")
                  .agg(F.count(F.lit(1)).alias("active_users")))
-    return (per_month.join(sizes, "cohort_month")
+    # One row per cohort from here on.
+    activity = per_month.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("activity_month", "active_users"))).alias("active"),
+        F.max("activity_month").alias("last"))
+    start, end = (F.to_date(F.concat(c, F.lit("-01"))) for c in ("cohort_month", "last"))
+    months = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH")))
+    return (sizes.join(activity, "cohort_month", "left").withColumn("last", F.max("last").over(Window.partitionBy()))
+            .select("cohort_month", "cohort_users", "active", F.explode(months).alias("month"))
+            .withColumn("activity_month", F.date_format("month", "yyyy-MM"))
+            .withColumn("active_users", F.coalesce(F.col("active")[F.col("activity_month")], F.lit(0)))
             .select("cohort_month", "activity_month", "cohort_users", "active_users",
                     (F.col("active_users") / F.col("cohort_users")).alias("retention")))
 
@@ -230,7 +240,11 @@ WITH c AS (SELECT user_id, min(strftime(d, '%Y-%m')) AS cohort_month FROM (
 s AS (SELECT cohort_month, count(*) AS cohort_users FROM c GROUP BY cohort_month),
 a AS (SELECT DISTINCT user_id, strftime(d, '%Y-%m') AS activity_month FROM (
         SELECT user_id, {DUCK_VALID_DAY} AS d FROM reports_data) WHERE d IS NOT NULL),
-m AS (SELECT cohort_month, activity_month, count(*) AS active_users FROM a JOIN c USING (user_id) GROUP BY ALL)
-SELECT cohort_month, activity_month, cohort_users, active_users, active_users / cohort_users AS retention
-FROM m JOIN s USING (cohort_month)
+m AS (SELECT cohort_month, activity_month, count(*) AS active_users FROM a JOIN c USING (user_id) GROUP BY ALL),
+g AS (SELECT cohort_month, cohort_users, strftime(unnest(generate_series(
+        CAST(cohort_month || '-01' AS TIMESTAMP), (SELECT max(CAST(activity_month || '-01' AS TIMESTAMP)) FROM m),
+        INTERVAL 1 MONTH)), '%Y-%m') AS activity_month FROM s)
+SELECT cohort_month, activity_month, cohort_users, coalesce(active_users, 0) AS active_users,
+       coalesce(active_users, 0) / cohort_users AS retention
+FROM g LEFT JOIN m USING (cohort_month, activity_month)
 """

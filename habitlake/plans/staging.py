@@ -110,7 +110,7 @@ def user_change_events(sheet: DataFrame) -> DataFrame:
 
 def capture_user_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal-data change events between consecutive workbook exports."""
-    return user_change_events(table(spark, sf_dir, "user_sheet"))
+    return user_change_events(table(spark, sf_dir, "user_sheet")).drop("snapshot_no")
 
 
 def export_messages(sheet: DataFrame) -> DataFrame:
@@ -129,7 +129,8 @@ def export_messages(sheet: DataFrame) -> DataFrame:
 
 def publish_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the captured changes to topics postgres.public.pers_data and
-    postgres.public.habit_data, one flat JSON message per event, and read the topics back."""
+    postgres.public.habit_data, one flat JSON message per event, a user's messages in the order of the exports, and
+    read the topics back."""
     sink = {"format": "files", "path": run_dir(spark, "topics")}
     write_topic(export_messages(table(spark, sf_dir, "user_sheet")), sink)
     return read_topic(spark, sink)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 # Spark types and the column types a re-created target table uses for them.
 SQL_TYPES = {
-    T.StringType: "VARCHAR(255)",
+    T.StringType: "TEXT",
     T.LongType: "BIGINT",
     T.IntegerType: "INTEGER",
     T.DoubleType: "DOUBLE PRECISION",

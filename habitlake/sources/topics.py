@@ -24,14 +24,14 @@ _MAX_WRITE_PARTITIONS = 1 << (_PUBLISH_SHIFT - 33)
 
 
 def _file_messages(df: DataFrame, publish_no: int, partitions: int) -> DataFrame:
-    """Assign topic partitions by key hash and offsets that increase within each of them."""
+    """Assign topic partitions by key hash and offsets that follow ``position`` within each of them."""
     if partitions > _MAX_WRITE_PARTITIONS:
         raise ValueError(f"at most {_MAX_WRITE_PARTITIONS} topic partitions per publish")
-    keyed = df.select("topic", "key", "value",
+    keyed = df.select("topic", "key", "value", "position",
                       F.pmod(F.xxhash64(F.coalesce(F.col("key"), F.lit(""))), F.lit(partitions))
                       .cast("int").alias("kafka_partition"))
     # One Spark partition per (topic, partition) group keeps each group's offsets increasing.
-    laid_out = keyed.repartition(partitions, "kafka_partition").sortWithinPartitions("topic")
+    laid_out = keyed.repartition(partitions, "kafka_partition").sortWithinPartitions("topic", "position")
     return laid_out.select(
         "topic", "kafka_partition",
         (F.lit(publish_no).cast("bigint") * F.lit(1 << _PUBLISH_SHIFT) + F.monotonically_increasing_id())
@@ -39,12 +39,21 @@ def _file_messages(df: DataFrame, publish_no: int, partitions: int) -> DataFrame
         F.col("value").alias("msg_value"), F.current_timestamp().alias("msg_timestamp"))
 
 
-def write_topic(df: DataFrame, sink: dict[str, str], partitions: int = 1) -> None:
-    """Publish rows with columns ``topic``, ``key`` and ``value`` (JSON text)."""
+def write_topic(df: DataFrame, sink: dict[str, str], partitions: int | None = None) -> None:
+    """Publish rows with columns ``topic``, ``key`` and ``value`` (JSON text).
+
+    With a column ``position``, the messages of a key are published in its order. Files get
+    ``partitions`` topic partitions, by default as many as the session's shuffles.
+    """
+    ordered = "position" in df.columns
+    df = df if ordered else df.withColumn("position", F.lit(0))
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     options = dict(sink)
     fmt = options.pop("format")
     if fmt == "kafka":
-        (df.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
+        # One task sends all messages of a key, so the broker receives them in order.
+        sent = df.repartition("key").sortWithinPartitions("position") if ordered else df
+        (sent.select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
          .write.format("kafka").options(**options).save())
     elif fmt == "files":
         path = options["path"]

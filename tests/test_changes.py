@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -107,6 +109,24 @@ def test_published_messages_replicate_to_the_events(spark, sf001):
     assert bag(replica.collect()) == bag(expected.collect())
 
 
+def test_published_messages_in_order_rebuild_the_latest_export(spark, sf001):
+    """The last message of each user, by offset alone, is the user's row in the latest export."""
+    published = staging.publish_change_feed(spark, sf001).where(F.col("topic") == "postgres.public.habit_data")
+    last: dict = {}
+    for r in sorted(published.collect(), key=lambda r: r.kafka_offset):
+        message = json.loads(r.msg_value)
+        last[message["before.user_id" if message["op"] == "d" else "after.user_id"]] = message
+    rows = spark.read.parquet(f"{sf001}/user_sheet.parquet").select(
+        "source_file", F.trim("user_id").alias("user_id"), *schemas.HABIT_COLUMNS[1:]).distinct().collect()
+    versions = Counter((r.source_file, r.user_id) for r in rows)
+    several = {user for (_, user), n in versions.items() if n > 1}
+    latest = {r.user_id: r.habit_choice for r in rows if r.source_file == max(f for f, _ in versions)}
+    folded = {user: m["after.habit_choice"] for user, m in last.items() if m["op"] != "d"}
+    without = lambda state: {user: v for user, v in state.items() if user not in several and user is not None}
+    assert without(folded) == without(latest)
+    assert len(without(latest)) > 100 and published.select("kafka_partition").distinct().count() > 1
+
+
 def test_streamed_publishes_keep_offsets_unique_and_increasing(spark):
     import tempfile
 

@@ -114,19 +114,13 @@ def test_change_events_between_two_snapshots(spark):
     assert got == [("c", "4", None, "d"), ("d", "3", "c", None), ("u", "2", "b", "B")]
 
 
-def test_wide_dynamic_pivot_matches_narrow(spark):
-    from habitlake.operators import aggregate
-    rows = [(f"u{i % 7}", f"v{i % 80}") for i in range(400)] + [("u1", None)]
-    df = spark.createDataFrame(rows, "user_id string, v string")
-    wide = pivot_dynamic(df, "user_id", "v")
-    limit = aggregate.WIDE_PIVOT
-    aggregate.WIDE_PIVOT = 10_000
-    try:
-        narrow = pivot_dynamic(df, "user_id", "v")
-    finally:
-        aggregate.WIDE_PIVOT = limit
-    assert wide.columns == narrow.columns
-    assert sorted(map(tuple, wide.collect())) == sorted(map(tuple, narrow.collect()))
+def test_dynamic_pivot_of_many_values(spark):
+    rows = [(f"u{i % 7}", f"v{i % 80:02d}") for i in range(560)] + [("u1", None)]
+    got = pivot_dynamic(spark.createDataFrame(rows, "user_id string, v string"), "user_id", "v")
+    assert got.columns == ["user_id", "null", *(f"v{i:02d}" for i in range(80)), "total_amount"]
+    # 80 and 7 share no factor, so every user has every value once.
+    assert sorted(map(tuple, got.collect())) == [
+        (f"u{u}", int(u == 1), *[1] * 80, 80 + int(u == 1)) for u in range(7)]
 
 
 def test_utc_boundaries_ignore_session_time_zone(spark):

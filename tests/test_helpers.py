@@ -20,7 +20,7 @@ def test_jdbc_schema_options():
     result = T.StructType([T.StructField("user_id", T.StringType(), False),
                            T.StructField("note", T.StringType(), True),
                            T.StructField("total", T.LongType(), True)])
-    assert column_types(result) == "user_id VARCHAR(255), total BIGINT"
+    assert column_types(result) == "user_id TEXT, total BIGINT"
 
 
 def test_run_folders_sit_below_the_shared_folder(spark):

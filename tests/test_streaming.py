@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from habitlake import schemas
 from habitlake.operators.changes import decoded_feed, dedupe_messages
-from habitlake.plans import feed, refresh, reports
+from habitlake.plans import feed, habit, refresh, reports
 from habitlake.sources.tables import read_stream
-from habitlake.streaming.live import start_live_result
+from habitlake.streaming.live import read_live_result, start_live_result
 from habitlake.streaming.replicate import (apply_upserts, current_rows, read_batches, read_hourly_volume, replica_rows,
                                            start_hourly_volume, start_merge, start_replication, state_rows)
 from tests.conftest import bag
@@ -106,7 +106,7 @@ def test_live_status_counts_over_batches(spark, sf001):
     result = pivot_fixed(stream, "user_id", "status", reports.REVIEW_STATUSES)
     for _ in range(2):
         start_live_result(result, f"{work}/result", f"{work}/cp", interval=None).awaitTermination()
-        got = bag(spark.read.parquet(f"{work}/result").collect())
+        got = bag(read_live_result(spark, f"{work}/result").collect())
         assert got == bag(reports.status_agg(spark, sf001).collect())
 
 
@@ -147,10 +147,39 @@ def test_processing_time_triggers(spark, sf001):
     finally:
         live.stop()
         rebuild.stop()
-    assert bag(spark.read.parquet(f"{work}/result").collect()) == bag(reports.status_agg(spark, sf001).collect())
+    assert bag(read_live_result(spark, f"{work}/result").collect()) == bag(reports.status_agg(spark, sf001).collect())
     assert len(rebuilds) == 1
 
 
+@pytest.mark.parametrize(("start", "batch"), [
+    (refresh.start_live_status_counts, reports.status_agg),
+    (refresh.start_live_habit_category_counts, habit.habit_category_agg),
+    (refresh.start_live_report_kind_pivot, reports.report_pari_report_pivot_table)])
+def test_scheduled_live_results(spark, sf001, start, batch):
+    work = tempfile.mkdtemp(prefix="scheduled-")
+    query = start(spark, sf001, f"{work}/result", f"{work}/cp", interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(read_live_result(spark, f"{work}/result").collect()) == bag(batch(spark, sf001).collect())
+
+
+def test_sql_refresh_watches_every_replica(spark, sf001, monkeypatch):
+    folder, runs = tempfile.mkdtemp(prefix="replicas-"), []
+    add = lambda name: spark.read.parquet(f"{sf001}/{name}.parquet").limit(3).coalesce(1).write.mode("append").parquet(
+        f"{folder}/{name}.parquet")
+    names = ["reports_data", "pers_data", "habit_data"]
+    for name in names:
+        add(name)
+    monkeypatch.setattr(refresh, "refresh_sql_results", lambda spark, tables: runs.append(tables))
+    for name in [None, *names]:
+        if name:
+            add(name)
+        refresh.start_sql_refresh(spark, folder, f"{folder}/cp", interval=None).awaitTermination()
+    assert len(runs) == 4
+
+
 def test_compacted_change_log_reads_the_same(spark, sf001):
     from habitlake.streaming.replicate import compact_change_log
     table = spark.read.parquet(f"{sf001}/change_feed.parquet")
