@@ -228,7 +228,9 @@ def _links_across(undecided: DataFrame, percent: int) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("band", "node", "component", "n", "bits", "bands", "file", "at", "own",
                      F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
-    found = tiles.groupBy("band", "row", "column").applyInArrow(_comparer(percent), "a long, b long")
+    # A key of its own spreads the tiles of one bucket over tasks.
+    tiles = tiles.withColumn("tile", F.concat_ws("/", "band", "row", "column"))
+    found = tiles.groupBy("tile").applyInArrow(_comparer(percent), "a long, b long")
     return stored(found, "near-duplicate-links")
 
 

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from habitlake.llm import tokenizing
+from habitlake.llm import near_duplicates, tokenizing
 from habitlake.llm.near_duplicates import near_duplicate_groups, shingle_sets, without_near_duplicates
 from habitlake.llm.near_vectors import linked_vectors
 
@@ -45,7 +45,9 @@ def made_up_texts() -> list[str | None]:
     return texts + texts[10:14]
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     docs = docs.selectExpr("*", "1 AS node", "'x' AS band", "2L AS n_shingles")  # clashing names
