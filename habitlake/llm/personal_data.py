@@ -2,19 +2,22 @@
 
 The forms that patterns recognise are seeds. The words before a seed are a context; the
 same context often stands before identifiers no pattern knows. Contexts and identifiers
-form a graph that Spark scores in turns: a context is as good as the identifiers it
-introduces, an identifier as good as the contexts that introduce it. Good contexts then
-name the remaining identifiers after the kind of their seeds.
+form a graph that Spark scores in turns: a context is as good as what it introduces, a
+rare word as good as the best context before it. Words believed in one turn bring in
+new contexts in the next. Good contexts name what they introduce after the kind of their seeds.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from habitlake.llm.spans import SPAN, listing, of_kind
 from habitlake.llm.storage import stored
@@ -28,10 +31,18 @@ ADDRESS = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
-# What may be an identifier: a token with a digit in it, and up to three words before it.
-TOKEN = re.compile(r"(?<![^\s(\"'])[^\s,;()\"']*[0-9][^\s,;()\"']*(?:[ -][0-9]+)*(?<![.:!?])")
-WORDS_BEFORE = re.compile(r"[^\W\d_]+[:=#]?")
-SEEN = "context string, kind string, item string"
+# What separates words, and what a word may end with without it being part of it.
+SEPARATORS = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r ,;()\"'<>[]{}"))
+STOPS = np.isin(np.arange(256), list(b".!?"))
+MARKS = np.isin(np.arange(256), list(b":=#"))
+LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz-")) | (np.arange(256) >= 128)
+CODES, PLACES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64) | np.uint64(1)
+# The rest of an identifier from its first word on: more groups of digits may follow.
+IDENTIFIER = re.compile(r"(?:[^\s,;()\"'<>\[\]{}]*[0-9][^\s,;()\"'<>\[\]{}]*(?:[ -][0-9]+)*|[^\s,;()\"'<>\[\]{}]+)(?<![.:!?])")
+FILTER_BITS = 1 << 22
+CHUNK = 1 << 20
+PAIR = "context long, item long"
+LEARNED = f"array<struct<{PAIR}, kind string>>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -70,98 +81,235 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _context(text: str, start: int) -> str:
-    """Up to two words right before a place, in lower case, with a mark that introduces a value."""
-    return " ".join(w.lower() for w in WORDS_BEFORE.findall(text[max(0, start - 60): start])[-2:])
+@dataclass(frozen=True)
+class Words:
+    """The words of some texts: where they lie, their hashes, and the context before each.
 
+    A context is a word of letters right before a place and the last such word before that,
+    no more than 60 bytes away. ``context`` is 0 where there is none.
+    """
 
-def _candidates(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Identifier-like tokens outside ``spans``: those with four digits or more."""
-    known = iter([*spans, (len(text) + 1, len(text) + 1, "")])
-    span = next(known)
-    for m in TOKEN.finditer(text):
-        while span[1] <= m.start():
-            span = next(known)
-        if m.end() <= span[0] and len(DIGIT.findall(m[0])) >= 4:
-            yield m.start(), m.end()
+    data: bytes
+    texts: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    item: np.ndarray
+    context: np.ndarray
+
+
+def _lower(text: str) -> str:
+    """Lower case with every character in its place; only one capital becomes two characters."""
+    return text.replace("İ", "I").lower()
+
+
+def words_of(texts: list[str]) -> Words:
+    """Split and hash all words of ``texts`` at once."""
+    encoded = [_lower(t).encode() for t in texts]
+    data = b" " + b" ".join(encoded) + b" "
+    begins = np.cumsum([1, *(len(e) + 1 for e in encoded)])[:-1]
+    codes = np.frombuffer(data, np.uint8)
+    inside = ~SEPARATORS[codes]
+    for _ in range(3):
+        inside[:-1] &= inside[1:] | ~STOPS[codes[:-1]]
+    start, end = (np.flatnonzero(edge) + 1 for edge in (inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]))
+    if not len(start):
+        none = np.zeros(0, np.int64)
+        return Words(data, begins, none, none, none, none)
+    place = np.arange(len(codes) - start[0]) - np.repeat(start - start[0], np.diff(start, append=len(codes)))
+    values = np.where(inside, CODES[codes], np.uint64(0))[start[0]:] * PLACES[place & 255]
+    item = np.add.reduceat(values, start - start[0])
+    text = np.searchsorted(begins, start, "right") - 1
+    others = np.cumsum(~LETTERS[codes], dtype=np.int64)
+    plain = others[end - 1 - MARKS[codes[end - 1]]] == others[start - 1]
+    number = np.arange(len(start))
+    last = np.concatenate([[-1], np.maximum.accumulate(np.where(plain, number, -1))[:-1]])
+    near = lambda j: np.where((j >= 0) & (text[j] == text) & (start - start[j] <= 60), j, -1)
+    one, two = near(np.where(last == number - 1, last, -1)), near(np.where(last >= 0, last[last], -1))
+    hashed = item[one] * PLACES[0] + np.where(two >= 0, item[two] * PLACES[1], np.uint64(0))
+    context = np.where(one >= 0, hashed, np.uint64(0))
+    return Words(data, begins, text, start, item.view(np.int64), context.view(np.int64))
+
+
+def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
+    """Runs of texts of about a million characters, each with the number of its first."""
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= CHUNK or i == len(texts) - 1:
+            yield first, texts[first:i + 1]
+            first, size = i + 1, 0
+
+
+def _filter(hashes: DataFrame) -> np.ndarray:
+    """A bit for each remainder of the column ``h``: its size is fixed, and what it lets through by chance is joined away."""
+    bit = F.pmod("h", F.lit(FILTER_BITS))
+    rows = (hashes.select(F.shiftright(bit, 3).cast("int").alias("byte"), F.expr(f"shiftleft(1, int(pmod(h, {FILTER_BITS}) % 8))").alias("bits"))
+            .groupBy("byte").agg(F.bit_or("bits").alias("bits")).toPandas())
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes & (FILTER_BITS - 1)
+    return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+
+
+def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The context, first word and kind of every known form that starts a word."""
+    for batch in batches:
+        rows: list[tuple[int, int, str]] = []
+        found = [(t, s) for v in batch["text"] if (t := v.as_py()) and (s := known_spans(t))]
+        for first, some in _chunks([t for t, _ in found]):
+            words = words_of(some)
+            for i, text in enumerate(some):
+                for a, _, kind in found[first + i][1]:
+                    at = words.texts[i] + len(_lower(text[:a]).encode())
+                    j = np.searchsorted(words.start, at)
+                    if j < len(words.start) and words.start[j] == at and words.context[j]:
+                        rows.append((words.context[j], words.item[j], kind))
+        columns = list(zip(*rows, strict=True)) or [(), (), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
+                                         ["context", "item", "kind"])
+
+
+def _occurrences(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
+    """How often each context and word stand together, for the values of the column ``by`` in ``wanted``."""
+    keys = wanted.select(by).distinct()
+    bits = _filter(keys.select(F.col(by).alias("h")))
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, some in _chunks([t for v in batch["text"] if (t := v.as_py())]):
+                words = words_of(some)
+                at = np.flatnonzero(_passes(bits, getattr(words, by)))
+                yield pa.RecordBatch.from_arrays([pa.array(words.context[at]), pa.array(words.item[at])], ["context", "item"])
 
-def _introductions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every context with what it introduces: a seed and its kind, or a candidate without one."""
-    for batch in batches:
-        rows: list[tuple[str, str | None, str]] = []
-        for value in batch["text"]:
-            text = value.as_py()
-            if text and (DIGIT.search(text) or "@" in text):
-                spans = known_spans(text)
-                rows += [(_context(text, a), kind, text[a:b]) for a, b, kind in spans]
-                rows += [(_context(text, a), None, text[a:b]) for a, b in _candidates(text, spans)]
-        columns = list(zip(*[r for r in rows if r[0]], strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["context", "kind", "item"])
-
-
-def learn_contexts(docs: DataFrame, turns: int = 4, min_score: float = 0.7, min_seeds: int = 5,
-                   max_contexts: int = 20_000) -> dict[str, str]:
-    """Contexts that introduce personal data, with the kind they introduce.
-
-    A context needs ``min_seeds`` different seeds of its kind. Its score is the mean belief
-    in what it introduces: 1 for a seed; for a candidate, 0.8 of the mean score of all
-    contexts that introduce it. Scores settle within a few ``turns``. The model keeps the
-    ``max_contexts`` contexts with the most seeds, which bounds what each task is sent.
+    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, PAIR)
+            .groupBy("context", "item").agg(F.count(F.lit(1)).alias("n")).join(keys, by))
+
+
+def _strongest(evidence: DataFrame) -> DataFrame:
+    """The weight of what each context introduces, and the kind that most of it has."""
+    return (evidence.groupBy("context", "kind").agg(F.sum("weight").alias("weight")).groupBy("context")
+            .agg(F.sum("weight").alias("weight"), F.max(F.struct("weight", "kind"))["kind"].alias("kind")))
+
+
+def learn_contexts(docs: DataFrame, min_score: float = 0.6, min_share: float = 0.25) -> DataFrame:
+    """Every ``context`` and ``item`` (hashes, see ``words_of``) that stand for personal data, with its ``kind``.
+
+    A context scores the share of all its occurrences that introduce personal data, counting
+    one more that does not, so that a single sighting proves nothing. A word is believed as
+    much as the best context before it if ``min_share`` of all its occurrences follow good
+    contexts; common words stand elsewhere too. What is believed counts for the contexts
+    before it in the next turn, until a turn finds nothing new.
     """
-    seen = stored(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_introductions, SEEN).distinct(),
-                  "personal-data-contexts")
-    kinds = (seen.where("kind IS NOT NULL").groupBy("context", "kind").agg(F.count(F.lit(1)).alias("seeds"))
-             .where(F.col("seeds") >= min_seeds))
-    others = seen.where("kind IS NULL").select("context", "item")
-    spread = others.groupBy("item").agg(F.count(F.lit(1)).alias("contexts"))
-    edges = stored(others.join(kinds, "context").join(spread, "item"), "personal-data-edges")
-    scores = stored(kinds.withColumn("score", F.lit(1.0)), "personal-data-scores")
-    for _ in range(turns):
-        beliefs = (edges.join(scores.select("context", "kind", "score"), ["context", "kind"])
-                   .groupBy("item", "kind", "contexts").agg((F.sum("score") / F.col("contexts") * 0.8).alias("belief")))
-        introduced = edges.join(beliefs.drop("contexts"), ["item", "kind"]).groupBy("context", "kind").agg(
-            F.sum("belief").alias("belief"), F.count(F.lit(1)).alias("n"))
-        score = (F.col("seeds") + F.coalesce("belief", F.lit(0.0))) / (F.col("seeds") + F.coalesce("n", F.lit(0)))
-        scores = stored(kinds.join(introduced, ["context", "kind"], "left").select("context", "kind", "seeds", score.alias("score")),
-                        "personal-data-scores")
-    # A context of several kinds belongs to the one with most seeds.
-    best = (scores.where(F.col("score") >= min_score).groupBy("context")
-            .agg(F.max(F.struct("seeds", "kind")).alias("best")).orderBy(F.desc("best"), "context").limit(max_contexts))
-    return {r["context"]: r["best"]["kind"] for r in best.collect()}
-
-
-def personal_spans(text: str, contexts: dict[str, str]) -> list[tuple[int, int, str]]:
+    seeds = stored(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_seeds, f"{PAIR}, kind string")
+                   .groupBy("context", "item", "kind").agg(F.count(F.lit(1)).cast("double").alias("weight")), "personal-data-seeds")
+    known = seeds.groupBy("context", "item").agg(F.sum("weight").alias("known"))
+    introduced = seeds.select("context", "item", "kind").limit(0)
+    evidence, found = seeds, 0
+    while True:
+        # A context with less weight misses the score even if it introduces nothing else.
+        possible = stored(_strongest(evidence).where(F.col("weight") >= min_score / (1 - min_score)), "personal-data-contexts")
+        sizes = _occurrences(docs, possible, "context").groupBy("context").agg(F.sum("n").alias("n"))
+        score = F.least(F.lit(1.0), F.col("weight") / (F.col("n") + 1))
+        good = stored(possible.join(sizes, "context").select("context", "kind", score.alias("score"))
+                      .where(F.col("score") >= min_score), "personal-data-good-contexts")
+        # Words that are known forms wherever the context introduces them need no learning.
+        after = stored(_occurrences(docs, good, "context").join(known, ["context", "item"], "left")
+                       .where(F.col("n") > F.coalesce("known", F.lit(0.0))).select("context", "item"), "personal-data-candidates")
+        totals = stored(_occurrences(docs, after, "item"), "personal-data-occurrences")
+        led = F.sum(F.when(F.col("score").isNotNull(), F.col("n")).otherwise(0))
+        beliefs = stored(totals.join(good, "context", "left").groupBy("item").agg(
+            (led / F.sum("n")).alias("share"), F.max(F.when(F.col("score").isNotNull(), F.struct("score", "kind"))).alias("best"))
+            .where(F.col("share") >= min_share).select("item", "best.kind", F.col("best.score").alias("belief")), "personal-data-beliefs")
+        now = stored(after.join(good, "context").join(beliefs.select("item"), "item").select("context", "item", "kind"),
+                     "personal-data-introduced")
+        if (count := now.count()) <= found:
+            return introduced
+        introduced, found = now, count
+        believed = totals.join(beliefs, "item").select("context", "item", "kind", (F.col("n") * F.col("belief")).alias("weight"))
+        evidence = seeds.unionByName(believed).groupBy("context", "item", "kind").agg(F.max("weight").alias("weight"))
+
+
+def _with_learned(docs: DataFrame, introduced: DataFrame) -> DataFrame:
+    """``docs`` with ``__learned``: the rows of ``introduced`` that occur in the text, or NULL.
+
+    Only texts in which a pair may occur move to meet the pairs; all others stay where they lie.
+    """
+    if introduced.isEmpty():
+        return docs.withColumn("__learned", F.lit(None).cast(LEARNED))
+    bits = _filter(introduced.select(F.col("context").bitwiseXOR(F.col("item")).alias("h")))
+    pairs = pa.list_(pa.struct([("context", pa.int64()), ("item", pa.int64())]))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits: list[list[dict[str, int]] | None] = [None] * batch.num_rows
+            for first, some in _chunks([t.as_py() or "" for t in batch["text"]]):
+                words = words_of(some)
+                for i in np.flatnonzero(_passes(bits, words.context ^ words.item)):
+                    at = first + words.text[i]
+                    hits[at] = [*(hits[at] or []), {"context": int(words.context[i]), "item": int(words.item[i])}]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hits, pairs)], [*batch.schema.names, "__hits"])
+
+    schema = StructType([*docs.schema.fields, StructField("__hits", ArrayType(StructType.fromDDL(PAIR)))])
+    marked = docs.mapInArrow(mark, schema)
+    moved = marked.where("__hits IS NOT NULL").withColumn("__key", F.xxhash64("text"))
+    learned = (moved.select("__key", F.inline("__hits")).distinct().join(introduced, ["context", "item"])
+               .groupBy("__key").agg(F.collect_list(F.struct("context", "item", "kind")).alias("__learned")))
+    return (marked.where("__hits IS NULL").drop("__hits").withColumn("__learned", F.lit(None).cast(LEARNED))
+            .unionByName(moved.join(learned, "__key", "left").select(*docs.columns, "__learned")))
+
+
+def _introduced(text: str, spans: list[tuple[int, int, str]], learned: list[dict]) -> Iterator[tuple[int, int, str]]:
+    """Identifiers outside the known ``spans`` that a learned context introduces."""
+    kinds = {(p["context"], p["item"]): p["kind"] for p in learned}
+    words = words_of([text])
+    known = iter([*spans, (len(text) + 1, len(text) + 1, "")])
+    span, at, read = next(known), 0, 1
+    for start, pair in zip(words.start.tolist(), zip(words.context.tolist(), words.item.tolist(), strict=True), strict=True):
+        if pair in kinds:
+            at, read = at + len(words.data[read:start].decode()), start
+            while span[1] <= at:
+                span = next(known)
+            if (m := IDENTIFIER.match(text, at)) and m.end() <= span[0]:
+                yield at, m.end(), kinds[pair]
+
+
+def personal_spans(text: str, learned: list[dict] | None) -> list[tuple[int, int, str]]:
     """Known forms, and identifiers that a learned context introduces."""
     spans = known_spans(text)
-    if contexts and DIGIT.search(text):
-        spans += [(a, b, contexts[c]) for a, b in _candidates(text, spans) if (c := _context(text, a)) in contexts]
-    return spans
+    return [*spans, *_introduced(text, spans, learned)] if learned else spans
 
 
-def find_personal_data(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def find_personal_data(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``doc_id``, ``known`` and all ``spans`` of every row; a NULL or empty text has none."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() or "" for t in batch["text"]]
-            columns = [[[{"start": a, "end": b, "kind": k, "value": t[a:b]} for a, b, k in find(t)] for t in texts]
-                       for find in (known_spans, lambda t: personal_spans(t, contexts))]
+            columns: tuple[list, list] = ([], [])
+            for value, learned in zip(batch["text"], batch["__learned"], strict=True):
+                text = value.as_py() or ""
+                known = known_spans(text)
+                pairs = learned.as_py()
+                for column, spans in zip(columns, (known, [*known, *_introduced(text, known, pairs)] if pairs else known), strict=True):
+                    column.append([{"start": a, "end": b, "kind": k, "value": text[a:b]} for a, b, k in spans])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, kind) for c in columns)], ["doc_id", "known", "spans"])
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return narrow.mapInArrow(find, f"doc_id long, known array<{SPAN}>, spans array<{SPAN}>")
+    return _with_learned(narrow, contexts).mapInArrow(find, f"doc_id long, known array<{SPAN}>, spans array<{SPAN}>")
 
 
-def redact(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
+def redact(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``docs`` with each span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
     Overlapping spans are replaced as one, named after the first. Other columns stay as they are.
     """
-    def replaced(text: str | None) -> str | None:
+    def replaced(text: str | None, learned: list[dict] | None) -> str | None:
         pieces, free = [], 0
-        for a, b, kind in sorted(personal_spans(text, contexts)) if text else ():
+        for a, b, kind in sorted(personal_spans(text, learned)) if text else ():
             if a >= free:
                 pieces += [text[free:a], f"[{kind.upper()}]"]
             free = max(free, b)
@@ -169,10 +317,10 @@ def redact(docs: DataFrame, contexts: dict[str, str]) -> DataFrame:
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text = pa.array([replaced(t.as_py()) for t in batch["text"]], pa.string())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", text)
+            text = pa.array([replaced(t.as_py(), p.as_py()) for t, p in zip(batch["text"], batch["__learned"], strict=True)], pa.string())
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", text).drop_columns(["__learned"])
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    return _with_learned(docs, contexts).mapInArrow(rewrite, docs.schema)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from habitlake.llm.mixing import copies_for_mixture, mixed
-from habitlake.llm.personal_data import find_personal_data, learn_contexts, redact
+from habitlake.llm.personal_data import find_personal_data, learn_contexts, redact, words_of
 from habitlake.llm.quality import good_documents, judged_documents
 from habitlake.llm.secrets import find_secrets
 from habitlake.llm.sharding import balanced_shards
@@ -72,13 +72,26 @@ def test_contexts_find_unknown_identifiers(spark):
     docs = documents(spark, [(f"please call me +1 (20{i}) 555-0100 today", "a") for i in range(8)]
                      + [("please call me 5550 0199 today", "a"), ("built in 2024 1999", "a"), ("é a.b@mail.example.com.", "a"), *ODD])
     contexts = learn_contexts(docs)
-    assert contexts == {"call me": "phone"}
+    assert {(r.context, r.kind) for r in contexts.collect()} == {(words_of(["call me 5"]).context[2], "phone")}
     found = {r.doc_id: [(s.kind, s.value) for s in r.spans] for r in find_personal_data(docs, contexts).collect()}
     assert found[8] == [("phone", "5550 0199")] and found[9] == [] and found[10] == [("email", "a.b@mail.example.com")]
     texts = {r.doc_id: r.text for r in redact(docs, contexts).collect()}
     assert texts[8] == "please call me [PHONE] today" and texts[10] == "é [EMAIL]." and texts[11] is None
 
 
+def learned_spans(docs):
+    found = find_personal_data(docs, learn_contexts(docs)).collect()
+    return {r.doc_id: [(s.kind, s.value) for s in r.spans if s not in r.known] for r in found if r.spans != r.known}
+
+
+def test_every_good_context_is_used(spark):
+    """Made-up numbers: 21,000 contexts, each with five phone numbers and one in an unknown form."""
+    seeds = " ".join(f"ask NAME +1 20155501{n:02} now." for n in range(5))
+    docs = spark.range(21_000).selectExpr("id AS doc_id", f"""replace('{seeds} ask NAME 77' || id || '-5550 now',
+        'NAME', translate(id, '0123456789', 'abcdefghij')) AS text""")
+    assert learned_spans(docs) == {i: [("phone", f"77{i}-5550")] for i in range(21_000)}
+
+
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame(
