@@ -92,6 +92,14 @@ def test_every_good_context_is_used(spark):
     assert learned_spans(docs) == {i: [("phone", f"77{i}-5550")] for i in range(21_000)}
 
 
+def test_believed_identifiers_bring_in_contexts(spark):
+    """Made-up numbers: "reach us" never stands before a known form, only before numbers that "call me" introduces too."""
+    ids = [f"x-4411{i}" for i in range(8)]
+    docs = documents(spark, [(f"call me +1 20155501{i:02}", "a") for i in range(60)] + [(f"call me {x}", "a") for x in ids]
+                     + [(f"reach us {x}", "a") for x in [*ids, "x-99887"]] + [(f"read on page 5000{i}", "a") for i in range(9)])
+    assert learned_spans(docs) == {60 + i: [("phone", x)] for i, x in enumerate([*ids, *ids, "x-99887"])}
+
+
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame(
