@@ -100,6 +100,13 @@ def test_believed_identifiers_bring_in_contexts(spark):
     assert learned_spans(docs) == {60 + i: [("phone", x)] for i, x in enumerate([*ids, *ids, "x-99887"])}
 
 
+def test_identifiers_need_no_digits(spark):
+    """Made-up addresses: what follows a good context is found whatever its characters, but common words are not."""
+    docs = documents(spark, [(f"Write to: a{i}@mail.example.com", "a") for i in range(12)]
+                     + [("write to: Jane.Doe@intranet.", "a"), ("Écrit: write to: fe80::1", "a"), ("write to: them", "a")] + [("ask them", "a")] * 9)
+    assert learned_spans(docs) == {12: [("email", "Jane.Doe@intranet")], 13: [("email", "fe80::1")]}
+
+
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame(
