@@ -120,12 +120,16 @@ def _reached_by(value: Column):
     return lambda cut: value >= cut
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], good: int, bad: int) -> tuple[float, Condition, int, int] | None:
-    """The condition with the highest information gain; counts per feature and cut are all it collects."""
-    counts = (rows.select("bad", F.inline("bins")).groupBy("feature", "bin")
+def _best_conditions(rows: DataFrame, cuts: dict[str, list[float]], good: int, bad: int,
+                     min_precision: float) -> tuple[tuple[float, Condition, int, int] | None, list[Condition]]:
+    """The condition with the highest information gain, and per feature and side the widest precise one.
+
+    Counts per feature and cut are all it collects.
+    """
+    counts = (rows.withColumn("bins", _bins(cuts)).select("bad", F.inline("bins")).groupBy("feature", "bin")
               .agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good")).collect())
     gain = lambda b, g: b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good))) if b else 0.0
-    best = None
+    best, precise = None, {}
     for name, edges in sorted(cuts.items()):
         bins = {r["bin"]: (r["bad"], r["good"]) for r in counts if r["feature"] == name}
         for i, edge in enumerate(edges, 1):
@@ -134,48 +138,63 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]], good: int, ba
                 found = (gain(nb, ng), Condition(name, above, edge), nb, ng)
                 if nb + ng < bad + good and (best is None or found[0] > best[0] + 1e-9):
                     best = found
-    return best if best and best[0] > 0 else None
+                if nb and nb >= min_precision * (nb + ng) and nb > precise.get((name, above), (0,))[0]:
+                    precise[name, above] = (nb, found[1])
+    return best if best and best[0] > 0 else None, [condition for _, condition in precise.values()]
+
 
+def _cuts(rows: DataFrame, cuts_per_feature: int) -> dict[str, list[float]]:
+    """Thresholds worth trying: quantiles of all rows and of the bad ones, closer together towards both ends."""
+    tails = [2.0 ** -k for k in range(2, 14)]
+    shares = sorted({0.0, 1.0, *(i / cuts_per_feature for i in range(1, cuts_per_feature)), *tails, *(1 - t for t in tails)})
+    edges = rows.agg(*(F.percentile_approx(value, shares, 10_000).alias(f"{name}_{part}") for name in FEATURES
+                       for part, value in (("all", F.col(name)), ("bad", F.when(F.col("bad") == 1, F.col(name)))))).first()
+    return {name: sorted({*(edges[f"{name}_all"] or []), *(edges[f"{name}_bad"] or [])}) for name in FEATURES}
 
-def learn_rules(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, min_precision: float = 0.95,
+
+def learn_rules(labelled: DataFrame, max_conditions: int = 3, min_precision: float = 0.95,
                 min_covered: int = 10, cuts_per_feature: int = 64) -> list[Rule]:
     """Learn when a document is bad from ``FEATURES`` and ``bad`` (0 or 1).
 
     Two thirds of the rows grow rules, the rest prune and judge them. A rule stays if it
     covers ``min_covered`` bad rows and at least ``min_precision`` of what it covers is bad,
-    on both parts. No labelled rows, or only one class, give no rules.
+    on both parts. Thresholds are chosen anew for the rows that each rule leaves, until no
+    such rule is found. No labelled rows, or only one class, give no rules.
     """
     fold = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(3)) == 0
     rows = labelled.select("doc_id", "bad", *FEATURES, fold.alias("held_out")).checkpoint()
-    edges = rows.agg(*(F.percentile_approx(name, [i / cuts_per_feature for i in range(1, cuts_per_feature)], 10_000).alias(name)
-                       for name in FEATURES)).first()
-    cuts = {name: sorted(set(edges[name] or [])) for name in FEATURES}
-    rows = rows.withColumn("bins", _bins(cuts)).checkpoint()
     rules: list[Rule] = []
-    for _ in range(max_rules):
+    while True:
         left = rows.where(~F.coalesce(covered(rules), F.lit(False)))
         growing = left.where(~F.col("held_out"))
-        rule: Rule = ()
         counts = growing.agg(F.sum("bad"), F.sum(1 - F.col("bad"))).first()
         bad, good = counts[0] or 0, counts[1] or 0
+        if not bad or not good:
+            return rules
+        # Fewer bad rows than this could meet by chance under one of the thousands of thresholds tried.
+        needed = max(min_covered, 14 / math.log2((bad + good) / bad))
+        cuts = _cuts(growing, cuts_per_feature)
+        rule: Rule = ()
+        starts: list[Rule] = []
         while bad and good and len(rule) < max_conditions:
-            found = _best_condition(growing.where(_holds(rule)), cuts, good, bad)
+            found, precise = _best_conditions(growing.where(_holds(rule)), cuts, good, bad, min_precision)
+            if not rule:
+                starts += [(condition,) for condition in precise]
             if found is None:
                 break
             rule, bad, good = (*rule, found[1]), found[2], found[3]
-        if not rule:
-            break
-        # Prune: of the rule's beginnings, the shortest that is as good as any on held-out rows.
-        starts = [rule[:n] for n in range(1, len(rule) + 1)]
+            starts.append(rule)
+        if not starts:
+            return rules
+        # Of the rule's beginnings and the single precise conditions, the shortest that is as good as any on held-out rows.
         judged = left.agg(*(F.struct(*(F.count_if(_holds(start) & F.col("held_out").eqNullSafe(held) & (F.col("bad") == b))
                                        for held in (False, True) for b in (1, 0))) for start in starts)).first()
         worth = lambda c: (c[2] + 1) / (c[2] + c[3] + 2)
-        start, counts = max(zip(starts, judged, strict=True), key=lambda x: (round(worth(x[1]), 3), -len(x[0])))
-        precise = counts[0] >= min_precision * (counts[0] + counts[1]) and counts[2] >= min_precision * (counts[2] + counts[3])
-        if not precise or not counts[2] or counts[0] + counts[2] < min_covered:
-            break
-        rules.append(start)
-    return rules
+        stays = [(start, c) for start, c in zip(starts, judged, strict=True)
+                 if c[2] and c[0] + c[2] >= needed and all(b >= min_precision * (b + g) for b, g in (c[:2], c[2:]))]
+        if not stays:
+            return rules
+        rules.append(max(stays, key=lambda x: (round(worth(x[1]), 3), -len(x[0])))[0])
 
 
 def covered(rules: list[Rule]) -> Column:

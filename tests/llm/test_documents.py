@@ -57,6 +57,13 @@ def test_rules_learn_what_labels_reject(spark):
     assert judged_documents(docs, labels.limit(0)).where("kept").count() == 240
 
 
+def test_rules_find_rare_junk(spark):
+    """One labelled document in a hundred has symbols, all others have none."""
+    docs = documents(spark, [(" ".join(f"word{i * j % 97}x{j}" + "$" * (i % 100 == 0) for j in range(60)), "a") for i in range(2000)])
+    labels = spark.range(2000).selectExpr("id AS doc_id", "int(id % 100 != 0) AS quality")
+    assert {r.doc_id for r in judged_documents(docs, labels).where("NOT kept").collect()} == set(range(0, 2000, 100))
+
+
 def test_random_strings_are_secrets(spark):
     """Made-up credentials: a known form, and a random string that only the character models find."""
     ordinary = [("the configuration_of_the_service is described in internationalization_notes", "a")] * 30
