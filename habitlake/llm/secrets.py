@@ -23,7 +23,7 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ["assign", "access", "hex", "random"]
-CANDIDATE = r"[A-Za-z0-9+_-]{16,}"
+CANDIDATE = r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.=-]{14,}[A-Za-z0-9+/_=-]"
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
 
@@ -74,25 +74,62 @@ def randomness(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(character_pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair))
 
 
+def _overlaps(known: Column, start: Column, end: Column) -> Column:
+    return F.exists(known, lambda k: (k["start"] < end) & (start < k["end"]))
+
+
+def random_runs(candidate: Column, known: Column, ratios: list[float], min_ratio: float) -> Column:
+    """The random strings in a candidate, as spans.
+
+    Slashes, dots and equals signs may belong to a secret or lead to one, as in a path. Parts
+    between them join as long as the ratio of the whole run stays at 1 per character or more.
+    A run starts and ends with a part that reaches this by itself and holds no known secret.
+    """
+    parts = F.transform(F.split(candidate["value"], "(?<=[/.=])(?=[^/.=])"), lambda p: _let(
+        F.regexp_replace(p, "[/.=]+$", ""), lambda body: F.struct(
+            F.length(p).alias("size"), F.length(F.regexp_replace(p, "[/.]+$", "")).alias("length"),
+            F.when(F.length(body) > 0, randomness(body, ratios)).otherwise(0.0).alias("ratio"), F.length(body).alias("chars"))))
+
+    def step(state: Column, part: Column) -> Column:
+        above = part["ratio"] - part["chars"]
+        end, after = state["at"] + part["length"], state["at"] + part["size"]
+        goes_on = (state["above"] + above >= 0) & ~_overlaps(known, state["at"], end)
+        ratio = state["ratio"] + part["ratio"]
+        run = F.struct(state["start"].alias("start"), end.alias("end"), ratio.alias("ratio"))
+        return F.struct(after.alias("at"), F.when(goes_on, state["start"]).otherwise(after).alias("start"),
+                        F.when(goes_on, state["above"] + above).otherwise(0.0).alias("above"),
+                        F.when(goes_on, ratio).otherwise(0.0).alias("ratio"),
+                        F.when(goes_on & (above >= 0), F.concat(state["runs"], F.array(run))).otherwise(state["runs"]).alias("runs"))
+
+    none = F.array().cast("array<struct<start:int,end:int,ratio:double>>")
+    first = F.struct(candidate["start"].alias("at"), candidate["start"].alias("start"), F.lit(0.0).alias("above"),
+                     F.lit(0.0).alias("ratio"), none.alias("runs"))
+    # Each part that lengthens a run adds it again; the last one is whole.
+    whole = lambda runs: F.filter(runs, lambda r, i: ~F.coalesce(F.get(runs, i + 1)["start"] == r["start"], F.lit(False))
+                                  & (r["ratio"] >= min_ratio) & (r["end"] - r["start"] >= 16))
+    return F.transform(_let(F.aggregate(parts, first, step, lambda s: s["runs"]), whole), lambda r: F.struct(
+        r["start"].alias("start"), r["end"].alias("end"), F.lit("random").alias("kind"),
+        F.substring(candidate["value"], r["start"] - candidate["start"] + 1, r["end"] - r["start"]).alias("value")))
+
+
 def find_secrets(docs: DataFrame, samples: DataFrame | None = None, min_ratio: float = 25.0) -> DataFrame:
     """``doc_id`` and ``spans`` of every row of ``docs``: known forms, then random strings.
 
-    A string of 16 identifier characters or more outside the known forms is a ``random``
-    secret from a log-likelihood ratio of ``min_ratio``, and at least 1 per character, on.
+    A string of 16 characters or more outside the known forms is a ``random`` secret from a
+    log-likelihood ratio of ``min_ratio``, and at least 1 per character, on.
     Without labelled ``samples`` (``value``, ``random``) the known secrets are the random
     ones, and other long strings that do not mix letters and digits the ordinary ones. A NULL or empty text has no spans.
     """
     text = F.coalesce("text", F.lit(""))
     known = docs.select("doc_id", text.alias("text")).withColumn("known", known_secrets(F.col("text")))
-    other = F.filter(matches(F.col("text"), CANDIDATE, "random"), lambda c: ~F.exists(
-        "known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    found = stored(known.select("doc_id", "known", other.alias("other")), "secret-candidates")
+    found = stored(known.select("doc_id", "known", matches(F.col("text"), CANDIDATE, "random").alias("other")), "secret-candidates")
     if samples is None:
+        other = F.filter("other", lambda c: ~_overlaps(F.col("known"), c["start"], c["end"]))
         samples = (found.select(F.explode("known.value").alias("value"), F.lit(True).alias("random"))
-                   .unionByName(found.select(F.explode("other.value").alias("value"), F.lit(False).alias("random"))
+                   .unionByName(found.select(F.explode(other["value"]).alias("value"), F.lit(False).alias("random"))
                                 .where("NOT (value RLIKE '[0-9]' AND value RLIKE '[A-Za-z]')")))
     ratios = train_character_models(samples)
-    secret = F.filter("other", lambda c: randomness(c["value"], ratios) >= F.greatest(F.lit(min_ratio), F.length(c["value"])))
+    secret = F.flatten(F.transform("other", lambda c: random_runs(c, F.col("known"), ratios, min_ratio)))
     return found.select("doc_id", F.concat("known", secret).cast(f"array<{SPAN}>").alias("spans"))
 
 

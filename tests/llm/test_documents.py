@@ -74,6 +74,16 @@ def test_random_strings_are_secrets(spark):
     assert not any(spans.values())
 
 
+def test_secrets_may_hold_slashes_and_dots(spark):
+    """Made-up credentials: a key with slashes, padded base64, a dotted token, and a key at the end of an ordinary path."""
+    ordinary = [("the configuration_of_the_service is described in internationalization/notes.of.the.service", "a")] * 30
+    secrets = ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "q8Zr1LmX/vTbR7kQz9XbW2==", "R7kQz9XbW2p.Lv8JtY4mNc6H.Zq3Xw9Kd"]
+    docs = documents(spark, [('x api_key: "q8Zr1LmX0vTb"', "a"), *((f"see {s}.", "a") for s in secrets),
+                             ("at notes.of.the.service/configuration/R7kQz9XbW2pLv8JtY4mNc6Hs", "a"), *ordinary])
+    spans = {r.doc_id: [s.value for s in r.spans] for r in find_secrets(docs).collect() if r.spans}
+    assert spans == {0: ["q8Zr1LmX0vTb"], **{i: [s] for i, s in enumerate(secrets, 1)}, 4: ["R7kQz9XbW2pLv8JtY4mNc6Hs"]}
+
+
 def test_contexts_find_unknown_identifiers(spark):
     """Made-up numbers: "call me" introduces phone numbers, then one in a form no pattern knows."""
     docs = documents(spark, [(f"please call me +1 (20{i}) 555-0100 today", "a") for i in range(8)]
