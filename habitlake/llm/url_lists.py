@@ -36,7 +36,7 @@ def url_host(url: Column) -> Column:
     return F.nullif(F.regexp_replace(host, r"\.+$", ""), F.lit(""))
 
 
-def covering_rules(url: Column, path_depth: int = 3) -> Column:
+def covering_rules(url: Column, path_depth: int) -> Column:
     """Every rule that would cover ``url``: its host and parent domains, and the host with up
     to ``path_depth`` leading folders of its path."""
     host = url_host(url)
@@ -51,14 +51,15 @@ def covering_rules(url: Column, path_depth: int = 3) -> Column:
     return F.when(host.isNotNull(), F.array_distinct(F.concat(domains, paths)))
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, path_depth: int = 3) -> DataFrame:
+def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked``, and the most specific ``rule`` in force with its ``listed_from``.
 
     ``captures`` needs ``url`` and ``fetched_at``. Captures without a web address or a fetch
     time are not blocked. Each distinct address and moment is judged once and rules in force
     are found by an equality join, so a host with a third of all captures is no burden.
-    Repeated captures keep their number.
+    Paths are compared as deep as the deepest rule goes. Repeated captures keep their number.
     """
+    path_depth = entries.agg(F.max(F.regexp_count("rule", F.lit("/")))).first()[0] or 0
     moments = captures.select(F.col("url").alias("__url"), F.col("fetched_at").alias("__at")).dropna().distinct()
     asked = moments.select("__url", "__at", F.explode(covering_rules(F.col("__url"), path_depth)).alias("rule"))
     active = asked.join(validity_intervals(entries), "rule").where(

@@ -128,10 +128,10 @@ def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame(
         [("Spam.example", day(2), True), ("spam.example", day(5), False), ("spam.example", day(8), True),
-         ("ok.example/ads/", day(1), True), (None, day(1), True), ("x.example", None, True)], "rule string, changed_at timestamp, listed boolean")
+         ("ok.example/ads/", day(1), True), ("ok.example/a/b/c/d/e", day(1), True), (None, day(1), True), ("x.example", None, True)], "rule string, changed_at timestamp, listed boolean")
     cases = [("https://www.spam.example/a", 1, None), ("https://www.spam.example/a", 2, "spam.example"), ("http://SPAM.example:80", 5, None),
              ("http://u@spam.example?x", 9, "spam.example"), ("http://ok.example/ads/1?q", 3, "ok.example/ads"), ("http://ok.example/", 3, None),
-             ("http://notspam.example/", 3, None), ("no address", 3, None), (None, 3, None), ("http://ok.example/ads/1?q", 3, "ok.example/ads")]
+             ("http://ok.example/a/b/c/d/e/f", 3, "ok.example/a/b/c/d/e"), ("http://ok.example/a/b/c/d", 3, None), ("http://notspam.example/", 3, None), ("no address", 3, None), (None, 3, None), ("http://ok.example/ads/1?q", 3, "ok.example/ads")]
     captures = spark.createDataFrame([(i, u, day(n)) for i, (u, n, _) in enumerate(cases)], "id int, url string, fetched_at timestamp")
     got = {r.id: (r.blocked, r.rule) for r in judge_captures(captures, entries).collect()}
     assert got == {i: (rule is not None, rule) for i, (_, _, rule) in enumerate(cases)}
