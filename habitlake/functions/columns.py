@@ -44,18 +44,21 @@ def split_list(c: str | Column) -> Column:
     return F.transform(F.split(inner, ",", -1), lambda t: F.regexp_replace(t, "^ +", ""))
 
 
-# In a flat list: what precedes a bare number (no quote, digit or sign, or whole strings), then the number.
+# What precedes a bare number in JSON (no quote, digit or sign, or whole strings), then the number.
 BARE_NUMBER = r"""\G((?:[^"'0-9\-]|"(?:[^"\\]|\\.)*+"|'(?:[^'\\]|\\.)*+')*+)(-?[0-9][0-9.eE+\-]*+)"""
 
 
 def parse_json_list(c: str | Column) -> Column:
     """Parse text as a JSON array of strings; text that is not exactly one array gives NULL.
 
-    Numbers keep their text, as in ``1.50``; in lists of lists they are read as numbers.
+    Numbers keep their text, as in ``1.50``, and arrays and objects become their JSON text.
+    The parser would round numbers, so they pass it as strings that begin with U+0001.
     """
-    text = F.when(col(c).rlike(r"\[[^\[]*\["), col(c)).otherwise(F.regexp_replace(col(c), BARE_NUMBER, '$1"$2"'))
-    lists = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>")
-    return F.when(F.size(lists) == 1, F.get(lists, 0))
+    marked = F.regexp_replace(col(c), BARE_NUMBER, r'$1"\\u0001$2"')
+    lists = F.from_json(F.concat(F.lit("["), marked, F.lit("]")), "array<array<string>>")
+    plain = lambda t: F.when(t.startswith("\x01"), F.substring(t, 2, 2**31 - 1)).otherwise(
+        F.regexp_replace(t, r'"\\u0001([^"]*)"', "$1"))
+    return F.when(F.size(lists) == 1, F.transform(F.get(lists, 0), plain))
 
 
 def encode_json(*cols: str | Column) -> Column:
@@ -103,6 +106,12 @@ def valid_day(c: str | Column) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+def valid_time(c: str | Column) -> Column:
+    """A text that is a real time written YYYY-MM-DD HH:MM:SS, else NULL."""
+    written = col(c).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    return F.when(written & col(c).try_cast("timestamp_ntz").isNotNull(), col(c))
+
+
 def has_photo(c: str | Column) -> Column:
     """True when a photo array is non-NULL and non-empty."""
     return F.coalesce(F.size(col(c)) > 0, F.lit(False))
@@ -116,3 +125,8 @@ def utc_date(ts: str | Column) -> Column:
 def utc_hour_of_millis(ms: str | Column) -> Column:
     """Epoch milliseconds truncated to the start of their UTC hour, as a timestamp."""
     return F.timestamp_seconds(F.floor(col(ms) / F.lit(3_600_000)) * F.lit(3600))
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(col(ts)) / F.lit(3_600_000_000)) * F.lit(3600))

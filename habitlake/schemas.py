@@ -69,6 +69,14 @@ PHOTO_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+REPORT_REVIEWS = T.StructType([
+    T.StructField("report_id", L),
+    T.StructField("user_id", S),
+    T.StructField("pari_report", S),
+    T.StructField("status", S),
+    T.StructField("changed_at", T.TimestampType()),
+])
+
 OBJECTS = T.StructType([
     T.StructField("bucket", S),
     T.StructField("object_key", S),
@@ -84,4 +92,5 @@ TABLES = {
     "change_feed": CHANGE_FEED,
     "photo_messages": PHOTO_MESSAGES,
     "photo_files": PHOTO_FILES,
+    "report_reviews": REPORT_REVIEWS,
 }

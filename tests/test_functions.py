@@ -22,6 +22,9 @@ LIST_CASES = [
     ('["a", null]', ['"a"', "null"], ["a", None]),
     ('[["a"]]', ['"a"'], ['["a"]']),
     ('["a"', ['"a"'], None),
+    ('["a[b", 1.50]', ['"a[b"', "1.50"], ["a[b", "1.50"]),
+    ('[[1], -2.0e1]', ["1]", "-2.0e1"], ["[1]", "-2.0e1"]),
+    ('[{"a": 1.50, "b": "2"}]', ['{"a": 1.50', '"b": "2"}'], ['{"a":1.50,"b":"2"}']),
 ]
 
 
