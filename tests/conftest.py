@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 from habitlake.session import DEFAULT_CONF
 
 PROJECT_TABLES = ["user_sheet", "pers_data", "habit_data", "reports_data", "change_feed",
-                  "photo_messages", "photo_files", "report_reviews", "pages"]
+                  "photo_messages", "photo_files", "report_reviews", "pages", "documents", "embeddings"]
 
 
 def data_root() -> str:
