@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from habitlake.llm.storage import join_same, running_total
 from habitlake.llm.token_files import read_array, write_token_files
+from habitlake.llm.tokenizing import id_type
 from habitlake.sources.tables import read_table
 
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -87,9 +88,10 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, sequence_tokens: int = 20
     ``end_id``; a NULL source is a source of its own; repeated rows are packed as often as
     they occur. No documents give no rows.
     """
-    manifest = write_token_files(docs, tokenizer, end_id, keeps_space)
+    dtype = id_type(tokenizer)
+    manifest = write_token_files(docs, tokenizer, end_id, keeps_space, dtype)
     placed = _stream_positions(manifest, weights, window_sequences * sequence_tokens)
-    return placed.groupBy("file").applyInArrow(_cutter(sequence_tokens, "<u2"), PIECES)
+    return placed.groupBy("file").applyInArrow(_cutter(sequence_tokens, dtype), PIECES)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ new contexts in the next. Good contexts name what they introduce after the kind
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,8 @@ CODES, PLACES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np
 # The rest of an identifier from its first word on: more groups of digits may follow.
 IDENTIFIER = re.compile(r"(?:[^\s,;()\"'<>\[\]{}]*[0-9][^\s,;()\"'<>\[\]{}]*(?:[ -][0-9]+)*|[^\s,;()\"'<>\[\]{}]+)(?<![.:!?])")
 FILTER_BITS = 1 << 22
-CHUNK = 1 << 20
+BLANK, CHUNK = re.compile(r"\s"), 1 << 20
+REACH = 60  # bytes from a word back to the last that can be its context
 PAIR = "context long, item long"
 LEARNED = f"array<struct<{PAIR}, kind string>>"
 
@@ -71,7 +72,7 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the e-mail addresses, IP addresses, card and phone numbers in ``text``."""
     spans = [(a, b, "email") for a, b in _emails(text)]
     if DIGIT.search(text):
-        spans += [(m.start(), m.end(), "ip") for m in ADDRESS.finditer(text) if all(int(p[-400:]) < 256 for p in m[0].split("."))]
+        spans += [(m.start(), m.end(), "ip") for m in ADDRESS.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in m[0].split("."))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 12 <= len(digits) <= 19 and passes_luhn(digits):
@@ -123,21 +124,47 @@ def words_of(texts: list[str]) -> Words:
     plain = others[end - 1 - MARKS[codes[end - 1]]] == others[start - 1]
     number = np.arange(len(start))
     last = np.concatenate([[-1], np.maximum.accumulate(np.where(plain, number, -1))[:-1]])
-    near = lambda j: np.where((j >= 0) & (text[j] == text) & (start - start[j] <= 60), j, -1)
+    near = lambda j: np.where((j >= 0) & (text[j] == text) & (start - start[j] <= REACH), j, -1)
     one, two = near(np.where(last == number - 1, last, -1)), near(np.where(last >= 0, last[last], -1))
     hashed = item[one] * PLACES[0] + np.where(two >= 0, item[two] * PLACES[1], np.uint64(0))
     context = np.where(one >= 0, hashed, np.uint64(0))
     return Words(data, begins, text, start, item.view(np.int64), context.view(np.int64))
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about a million characters, each with the number of its first."""
-    first, size = 0, 0
+def _stretches(text: str) -> Iterator[tuple[int, int, int]]:
+    """A text in stretches of about a million characters: begin, end, and where the words begin that count.
+
+    Stretches end at white space. What may be context of the next one's first words is read again.
+    """
+    start = 0
+    while start < len(text):
+        blank = BLANK.search(text, start + CHUNK)
+        end = blank.end() if blank else len(text)
+        yield max(0, start - REACH - 4), end, start
+        start = end
+
+
+def _read(texts: list[str]) -> Iterator[tuple[Words, list[tuple[int, int]]]]:
+    """All words of ``texts``, about a million characters at a time, with the number and begin of each stretch read."""
+    parts: list[tuple[int, int, str, str]] = []
+    size = 0
     for i, text in enumerate(texts):
-        size += len(text)
-        if size >= CHUNK or i == len(texts) - 1:
-            yield first, texts[first:i + 1]
-            first, size = i + 1, 0
+        for begin, end, first in _stretches(text):
+            parts.append((i, begin, text[begin:end], text[begin:first]))
+            size += end - begin
+            if size >= CHUNK:
+                yield _counting(parts)
+                parts, size = [], 0
+    if parts:
+        yield _counting(parts)
+
+
+def _counting(parts: list[tuple[int, int, str, str]]) -> tuple[Words, list[tuple[int, int]]]:
+    words = words_of([text for _, _, text, _ in parts])
+    again = np.array([len(_lower(repeated).encode()) for *_, repeated in parts])
+    counts = words.start - words.texts[words.text] >= again[words.text]
+    return (replace(words, **{name: getattr(words, name)[counts] for name in ("text", "start", "item", "context")}),
+            [(i, begin) for i, begin, *_ in parts])
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:
@@ -155,38 +182,44 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The context, first word and kind of every known form that starts a word."""
-    for batch in batches:
-        rows: list[tuple[int, int, str]] = []
-        found = [(t, s) for v in batch["text"] if (t := v.as_py()) and (s := known_spans(t))]
-        for first, some in _chunks([t for t, _ in found]):
-            words = words_of(some)
-            for i, text in enumerate(some):
-                for a, _, kind in found[first + i][1]:
-                    at = words.texts[i] + len(_lower(text[:a]).encode())
-                    j = np.searchsorted(words.start, at)
-                    if j < len(words.start) and words.start[j] == at and words.context[j]:
-                        rows.append((words.context[j], words.item[j], kind))
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
-                                         ["context", "item", "kind"])
-
-
-def _occurrences(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
-    """How often each context and word stand together, for the values of the column ``by`` in ``wanted``."""
-    keys = wanted.select(by).distinct()
-    bits = _filter(keys.select(F.col(by).alias("h")))
+def _seeds(kinds: list[str]) -> Callable:
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The context, first word and kind of every known form that starts a word."""
+        for batch in batches:
+            rows: list[tuple[int, int, str]] = []
+            found = [(t, s) for v in batch["text"] if (t := v.as_py()) and (s := [x for x in known_spans(t) if x[2] in kinds])]
+            for words, parts in _read([t for t, _ in found]):
+                for part, (i, begin) in enumerate(parts):
+                    text, spans = found[i]
+                    end = int(words.texts[part + 1]) if part + 1 < len(parts) else len(words.data)
+                    for a, _, kind in spans:
+                        at = words.texts[part] + len(_lower(text[begin:a]).encode()) if a >= begin else end
+                        j = np.searchsorted(words.start, at)
+                        if at < end and j < len(words.start) and words.start[j] == at and words.context[j]:
+                            rows.append((words.context[j], words.item[j], kind))
+            columns = list(zip(*rows, strict=True)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
+                                             ["context", "item", "kind"])
+
+    return seeds
+
+
+def _occurrences(docs: DataFrame, wanted: DataFrame, by: str, keys: list[str]) -> DataFrame:
+    """How often each value of ``keys`` (``context``, ``item``) occurs, where the column ``by`` has a value in ``wanted``."""
+    values = wanted.select(by).distinct()
+    bits = _filter(values.select(F.col(by).alias("h")))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, some in _chunks([t for v in batch["text"] if (t := v.as_py())]):
-                words = words_of(some)
+            found = [pa.table({k: pa.array([], pa.int64()) for k in keys})]
+            for words, _ in _read([t for v in batch["text"] if (t := v.as_py())]):
                 at = np.flatnonzero(_passes(bits, getattr(words, by)))
-                yield pa.RecordBatch.from_arrays([pa.array(words.context[at]), pa.array(words.item[at])], ["context", "item"])
+                found.append(pa.table({k: getattr(words, k)[at] for k in keys}))
+            yield from pa.concat_tables(found).group_by(keys).aggregate([([], "count_all")]).select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
 
-    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, PAIR)
-            .groupBy("context", "item").agg(F.count(F.lit(1)).alias("n")).join(keys, by))
+    columns = ", ".join(f"{k} long" for k in keys)
+    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, f"{columns}, n long")
+            .groupBy(*keys).agg(F.sum("n").alias("n")).join(values, by))
 
 
 def _strongest(evidence: DataFrame) -> DataFrame:
@@ -195,42 +228,41 @@ def _strongest(evidence: DataFrame) -> DataFrame:
             .agg(F.sum("weight").alias("weight"), F.max(F.struct("weight", "kind"))["kind"].alias("kind")))
 
 
-def learn_contexts(docs: DataFrame, min_score: float = 0.6, min_share: float = 0.25) -> DataFrame:
+def learn_contexts(docs: DataFrame, min_score: float = 0.6, min_share: float = 0.25, seeds: list[str] = KINDS) -> DataFrame:
     """Every ``context`` and ``item`` (hashes, see ``words_of``) that stand for personal data, with its ``kind``.
 
-    A context scores the share of all its occurrences that introduce personal data, counting
-    one more that does not, so that a single sighting proves nothing. A word is believed as
-    much as the best context before it if ``min_share`` of all its occurrences follow good
-    contexts; common words stand elsewhere too. What is believed counts for the contexts
-    before it in the next turn, until a turn finds nothing new.
+    The known forms of the kinds in ``seeds`` are the beginning. A context scores the share of
+    all its occurrences that introduce personal data, counting one more that does not, so that
+    a single sighting proves nothing. A word is believed as much as the best context before it
+    if ``min_share`` of all its occurrences follow good contexts; common words stand elsewhere
+    too. What is believed counts for the contexts before it in the next turn, until a turn
+    finds nothing new.
     """
-    seeds = stored(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_seeds, f"{PAIR}, kind string")
+    first = stored(docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_seeds(seeds), f"{PAIR}, kind string")
                    .groupBy("context", "item", "kind").agg(F.count(F.lit(1)).cast("double").alias("weight")), "personal-data-seeds")
-    known = seeds.groupBy("context", "item").agg(F.sum("weight").alias("known"))
-    introduced = seeds.select("context", "item", "kind").limit(0)
-    evidence, found = seeds, 0
+    known = first.groupBy("context", "item").agg(F.sum("weight").alias("known"))
+    introduced = first.select("context", "item", "kind").limit(0)
+    evidence, found = first, 0
     while True:
         # A context with less weight misses the score even if it introduces nothing else.
         possible = stored(_strongest(evidence).where(F.col("weight") >= min_score / (1 - min_score)), "personal-data-contexts")
-        sizes = _occurrences(docs, possible, "context").groupBy("context").agg(F.sum("n").alias("n"))
         score = F.least(F.lit(1.0), F.col("weight") / (F.col("n") + 1))
-        good = stored(possible.join(sizes, "context").select("context", "kind", score.alias("score"))
-                      .where(F.col("score") >= min_score), "personal-data-good-contexts")
+        good = stored(possible.join(_occurrences(docs, possible, "context", ["context"]), "context")
+                      .select("context", "kind", score.alias("score")).where(F.col("score") >= min_score), "personal-data-good-contexts")
         # Words that are known forms wherever the context introduces them need no learning.
-        after = stored(_occurrences(docs, good, "context").join(known, ["context", "item"], "left")
-                       .where(F.col("n") > F.coalesce("known", F.lit(0.0))).select("context", "item"), "personal-data-candidates")
-        totals = stored(_occurrences(docs, after, "item"), "personal-data-occurrences")
-        led = F.sum(F.when(F.col("score").isNotNull(), F.col("n")).otherwise(0))
-        beliefs = stored(totals.join(good, "context", "left").groupBy("item").agg(
-            (led / F.sum("n")).alias("share"), F.max(F.when(F.col("score").isNotNull(), F.struct("score", "kind"))).alias("best"))
-            .where(F.col("share") >= min_share).select("item", "best.kind", F.col("best.score").alias("belief")), "personal-data-beliefs")
-        now = stored(after.join(good, "context").join(beliefs.select("item"), "item").select("context", "item", "kind"),
-                     "personal-data-introduced")
+        led = stored(_occurrences(docs, good, "context", ["context", "item"]).join(known, ["context", "item"], "left").join(good, "context")
+                     .withColumn("new", F.col("n") > F.coalesce("known", F.lit(0.0))), "personal-data-candidates")
+        words = stored(led.groupBy("item").agg(F.sum("n").alias("led"), F.max(F.struct("score", "kind")).alias("best"), F.max("new").alias("new"))
+                       .where("new"), "personal-data-words")
+        beliefs = stored(words.join(_occurrences(docs, words, "item", ["item"]), "item").where(F.col("led") >= min_share * F.col("n"))
+                         .select("item", "best.kind", F.col("best.score").alias("belief")), "personal-data-beliefs")
+        now = stored(led.where("new").join(beliefs.select("item"), "item").select("context", "item", "kind"), "personal-data-introduced")
         if (count := now.count()) <= found:
             return introduced
         introduced, found = now, count
-        believed = totals.join(beliefs, "item").select("context", "item", "kind", (F.col("n") * F.col("belief")).alias("weight"))
-        evidence = seeds.unionByName(believed).groupBy("context", "item", "kind").agg(F.max("weight").alias("weight"))
+        believed = (_occurrences(docs, beliefs, "item", ["context", "item"]).join(beliefs, "item")
+                    .select("context", "item", "kind", (F.col("n") * F.col("belief")).alias("weight")))
+        evidence = stored(first.unionByName(believed).groupBy("context", "item", "kind").agg(F.max("weight").alias("weight")), "personal-data-evidence")
 
 
 def _with_learned(docs: DataFrame, introduced: DataFrame) -> DataFrame:
@@ -246,10 +278,9 @@ def _with_learned(docs: DataFrame, introduced: DataFrame) -> DataFrame:
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hits: list[list[dict[str, int]] | None] = [None] * batch.num_rows
-            for first, some in _chunks([t.as_py() or "" for t in batch["text"]]):
-                words = words_of(some)
+            for words, parts in _read([t.as_py() or "" for t in batch["text"]]):
                 for i in np.flatnonzero(_passes(bits, words.context ^ words.item)):
-                    at = first + words.text[i]
+                    at = parts[words.text[i]][0]
                     hits[at] = [*(hits[at] or []), {"context": int(words.context[i]), "item": int(words.item[i])}]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hits, pairs)], [*batch.schema.names, "__hits"])
 
@@ -265,16 +296,17 @@ def _with_learned(docs: DataFrame, introduced: DataFrame) -> DataFrame:
 def _introduced(text: str, spans: list[tuple[int, int, str]], learned: list[dict]) -> Iterator[tuple[int, int, str]]:
     """Identifiers outside the known ``spans`` that a learned context introduces."""
     kinds = {(p["context"], p["item"]): p["kind"] for p in learned}
-    words = words_of([text])
     known = iter([*spans, (len(text) + 1, len(text) + 1, "")])
-    span, at, read = next(known), 0, 1
-    for start, pair in zip(words.start.tolist(), zip(words.context.tolist(), words.item.tolist(), strict=True), strict=True):
-        if pair in kinds:
-            at, read = at + len(words.data[read:start].decode()), start
-            while span[1] <= at:
-                span = next(known)
-            if (m := IDENTIFIER.match(text, at)) and m.end() <= span[0]:
-                yield at, m.end(), kinds[pair]
+    span = next(known)
+    for words, parts in _read([text]):
+        at, read = parts[0][1], int(words.texts[0])
+        for start, pair in zip(words.start.tolist(), zip(words.context.tolist(), words.item.tolist(), strict=True), strict=True):
+            if pair in kinds:
+                at, read = at + len(words.data[read:start].decode()), start
+                while span[1] <= at:
+                    span = next(known)
+                if (m := IDENTIFIER.match(text, at)) and m.end() <= span[0]:
+                    yield at, m.end(), kinds[pair]
 
 
 def personal_spans(text: str, learned: list[dict] | None) -> list[tuple[int, int, str]]:

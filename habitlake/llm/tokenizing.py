@@ -16,25 +16,26 @@ import pyarrow.compute as pc
 
 SPACE = r"\x09-\x0d\x{85}\pZ"
 MARK = "\x00"
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 class PieceEncoder:
     """Encodes texts with the tokenizer file ``path``.
 
     ``keeps_space``: whether tokens may hold white space (byte-level vocabularies, which
-    join a space to the next word) or the tokenizer drops it. ``max_pieces`` bounds the
-    pieces remembered between batches; beyond it the memory starts anew, which costs time
-    and changes no result. Special tokens written out in a text count as ordinary text.
+    join a space to the next word) or the tokenizer drops it. ``plain_specials``: whether
+    special tokens written out in a text count as ordinary text. ``max_bytes`` bounds what is
+    remembered between batches; beyond it the memory starts anew, which costs time and
+    changes no result.
     """
 
-    def __init__(self, path: str, keeps_space: bool, max_pieces: int = 2_000_000):
+    def __init__(self, path: str, keeps_space: bool, plain_specials: bool = False, max_bytes: int = 24 << 20):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = plain_specials
         self.keeps_space = keeps_space
-        self.max_pieces = max_pieces
+        self.max_bytes = max_bytes
         self.known = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
@@ -77,7 +78,7 @@ class PieceEncoder:
         at = pc.index_in(words.dictionary, value_set=self.known)
         new = words.dictionary.filter(pc.is_null(at))
         if len(new):
-            if len(self.known) + len(new) > self.max_pieces:
+            if self.known.nbytes + self.ids.nbytes > self.max_bytes:
                 self.known, self.ids, new = self.known[:0], self.ids[:0], words.dictionary
             self.ids = pa.concat_arrays([self.ids, self._encoded(new)])
             self.known = pa.concat_arrays([self.known, new])
@@ -88,7 +89,14 @@ class PieceEncoder:
         return used.flatten().to_numpy(zero_copy_only=False), starts.astype(np.int64)
 
 
-@functools.lru_cache(maxsize=2)
+def id_type(path: str) -> str:
+    """The unsigned little-endian type that holds every id of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(path).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
+
+
+@functools.lru_cache(maxsize=1)
 def encoder(path: str, keeps_space: bool) -> PieceEncoder:
     """The process's encoder for a tokenizer file; tasks of one Python worker share it."""
     return PieceEncoder(path, keeps_space)

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
+import numpy as np
+
+from habitlake.llm import personal_data
 from habitlake.llm.mixing import copies_for_mixture, mixed
 from habitlake.llm.personal_data import find_personal_data, learn_contexts, redact, words_of
 from habitlake.llm.quality import good_documents, judged_documents
@@ -124,6 +129,49 @@ def test_identifiers_need_no_digits(spark):
     assert learned_spans(docs) == {12: [("email", "Jane.Doe@intranet")], 13: [("email", "fe80::1")]}
 
 
+def test_a_hidden_kind_is_found_by_its_contexts(spark):
+    """Made-up people: e-mail addresses are no seeds, but stand where phone numbers stand too."""
+    ways = ["reach me at", "my contact is", "please write to"]
+    docs = documents(spark, [(f"So {ways[i % 3]} +1 2015550{i:03}, thanks {i}", "a") for i in range(60)]
+                     + [(f"So {ways[i % 3]} n{i}@mail.example.com, thanks {i}", "a") for i in range(30)] + [("thanks for the n0 parts", "b")] * 20)
+    found = {(r.context, r.item) for r in learn_contexts(docs, seeds=["phone"]).collect()}
+    words = words_of([f"So {ways[i % 3]} n{i}@mail.example.com" for i in range(30)])
+    hidden = set(zip(words.context[4::5].tolist(), words.item[4::5].tolist()))
+    assert len(hidden) == 30 and len(hidden & found) >= 27
+
+
+def test_long_texts_are_read_in_stretches(spark, monkeypatch):
+    """Made-up numbers: contexts count across the places where a text is cut."""
+    monkeypatch.setattr(personal_data, "CHUNK", 50)
+    text = "".join(f"é {'so ' * (i % 7)}call me +1 20155501{i:02} now, or call me x-55{i:02} now. " for i in range(60))
+    whole = words_of([text])
+    parts = [words for words, _ in personal_data._read([text, "", text])]
+    for name in ("item", "context"):
+        assert np.concatenate([getattr(w, name) for w in parts]).tolist() == getattr(whole, name).tolist() * 2
+    pairs = [{"context": int(c), "item": int(i), "kind": "phone"} for c, i in zip(whole.context, whole.item)
+             if i in set(words_of([f"x-55{n:02}" for n in range(60)]).item)]
+    assert [text[a:b] for a, b, _ in personal_data.personal_spans(text, pairs) if text[a] == "x"] == [f"x-55{n:02}" for n in range(60)]
+
+
+def test_known_forms_equal_their_patterns():
+    """Made-up text with forms that nearly match; the patterns are applied as they are written."""
+    rng = random.Random(2)
+    bits = ["a@b.c", "x.y@z", "@", "1.2.3.4", "255.0.256.1", "1" + "0" * 400 + ".1.1.1", "0" * 400 + "1.1.1.1", "4111 1111-1111 1111", "+1 (201) 555.0199",
+            "+1", " ", "-", ".", "7", "é", "\n", "a.b@c.d.e", "4111111111111112", "(", "00000000000000"]
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def counts(kind: str, value: str) -> bool:
+        digits = re.sub("[^0-9]", "", value)
+        return {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in value.split(".")),
+                "card": 12 <= len(digits) <= 19 and personal_data.passes_luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    for _ in range(3000):
+        text = "".join(rng.choices(bits, k=rng.randint(1, 9)))
+        plain = [(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, text) if counts(kind, m[0])]
+        assert personal_data.known_spans(text) == sorted(plain, key=lambda s: (s[0], personal_data.KINDS.index(s[2]))), text
+
+
 def test_captures_are_judged_as_of_their_fetch(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = spark.createDataFrame(

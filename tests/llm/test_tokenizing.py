@@ -12,13 +12,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from habitlake.llm import token_files
 from habitlake.llm.packing import pack, packed_pieces
+from habitlake.llm.storage import stored
 from habitlake.llm.token_files import token_file_digests
 from habitlake.llm.tokenizing import PieceEncoder
 
 FILES = {True: "byte_bpe_50k.json", False: "word_bpe_49k.json"}
 ODD_TEXTS = ["", " ", "  two  leading", "a\nb", "a \n b", "a\n  b\t\tc ", "don't we'll 12 345", "über Straße İstanbul ΣΑΣ",
-             "x y  z\u0085w", "nul\x00 in text  twice", "<|endoftext|> spelled out", "é ́x", "end  ", "\n\n\n",
+             "x y  z\u0085w", "nul\x00 in text  twice", "<|endoftext|> spelled out", "a<|endoftext|>b  <|endoftext|>\n<|startoftext|> <|endoftext|>", "é ́x", "end  ", "\n\n\n",
              "long " * 3000, None]
 
 
@@ -28,11 +30,10 @@ def path(keeps_space: bool) -> str:
 
 def whole(keeps_space: bool):
     tokenizer = Tokenizer.from_file(path(keeps_space))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-ENCODERS = {k: (PieceEncoder(path(k), k, max_pieces=50), whole(k)) for k in FILES}
+ENCODERS = {k: (PieceEncoder(path(k), k, max_bytes=2000), whole(k)) for k in FILES}
 
 
 def check(keeps_space: bool, texts: list[str | None]) -> None:
@@ -59,7 +60,18 @@ def docs_frame(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, part int").repartition(3), rows
 
 
-def test_files_give_every_id_back(spark):
+def test_special_tokens_can_be_plain_text():
+    text = "<|endoftext|> spelled out"
+    ids, _ = PieceEncoder(path(True), True, plain_specials=True).encode(pa.array([text]))
+    assert len(ids) > len(whole(True)(text)) and 50256 not in ids
+
+
+@pytest.mark.parametrize("file_ids", [token_files.FILE_IDS, 100])
+def test_files_give_every_id_back(spark, monkeypatch, file_ids):
+    monkeypatch.setattr(token_files, "FILE_IDS", file_ids)
+    monkeypatch.setattr(token_files, "stored", lambda df, job: manifests.append(stored(df, job)) or manifests[-1])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5 if file_ids == 100 else 10_000)
+    manifests: list = []
     docs, rows = docs_frame(spark)
     encode = whole(True)
     got = token_file_digests(docs, path(True), end_id=2).collect()
@@ -68,7 +80,9 @@ def test_files_give_every_id_back(spark):
         ids = np.array([*encode(text), 2], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert sorted(map(tuple, got)) == sorted(expected)
+    assert (manifests[0].select("file").distinct().count() > 3) == (file_ids == 100)
 
 
 def test_pieces_give_every_document_back(spark):
@@ -92,6 +106,15 @@ def test_pieces_give_every_document_back(spark):
     assert [n for s, n in sorted(filled.items())][:-1] == [64] * (len(filled) - 1)
 
 
+def test_given_weights_replace_the_natural_shares(spark):
+    """Made-up sources of equal size, one wanted three times as much as the other."""
+    docs = spark.createDataFrame([(i, "the of and to " * 10, "ab"[i % 2]) for i in range(4000)], "doc_id long, text string, source string")
+    weights = spark.createDataFrame([("a", 3.0), ("b", 1.0)], "source string, weight double")
+    pieces = pack(docs, path(False), 1, sequence_tokens=64, window_sequences=50, weights=weights).join(docs.drop("text"), "doc_id").collect()
+    early = [(p.source, len(p.ids)) for p in pieces if p.sequence_id < 1000]
+    assert abs(sum(n for s, n in early if s == "a") / sum(n for _, n in early) - 0.75) < 0.02
+
+
 def test_windows_hold_the_target_mixture(spark):
     """Made-up sources of three sizes; each window of 64 sequences is close to their shares."""
     rows = [(i, "the of and to " * 40, "abbcccc"[i % 7]) for i in range(3500)]
