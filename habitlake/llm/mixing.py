@@ -5,17 +5,21 @@ documents. Whole copies are certain; the fractions are rounded by pivotal sampli
 documents trade their fractional words, in a random direction that keeps both expectations,
 until one of them is in or out. A source's total never changes while its documents trade,
 so it ends within half a document of its target. Documents trade in small groups, each group
-passes one undecided document on, and those meet in groups again: a reduction tree.
+passes one undecided document on, and those meet in groups again: a reduction tree. Documents
+that are large for their source trade first; the others then make up for what is missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from habitlake.llm.storage import join_same, stored, with_row_position
 from habitlake.sources.tables import read_table
 
+PARTS = [20, 200]  # documents with more than a 20th of their source's words are decided first, then those with more than a 200th
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 32
 
@@ -107,6 +111,30 @@ def pivotal_rounding(items: DataFrame) -> DataFrame:
     return last
 
 
+def decided_by_size(items: DataFrame) -> DataFrame:
+    """Round the ``share`` (0 to 1) of every item to in or out; returns ``part``, ``row`` and ``picked``.
+
+    Items that are large for their source come first. What they take too much or too little
+    changes the share of the smaller ones, so that only a small item's size can be missing
+    in the end.
+    """
+    decided, left = [], items
+    for part in [*PARTS, None]:
+        large = F.lit(True) if part is None else F.col("size") * part > F.col("source_size")
+        now = left.where(large)
+        undecided = now.where("share > 0 AND share < 1").select("source", "size", "doc_id", "part", "row", (F.col("size") * F.col("share")).alias("words"))
+        picks = stored(pivotal_rounding(undecided).unionByName(now.where("share IN (0, 1)").select("part", "row", (F.col("share") == 1).alias("picked"))), "mixing-decided")
+        decided.append(picks)
+        if part is not None:
+            taken = F.when(large, F.when(F.col("picked"), F.col("size")).otherwise(0.0)).otherwise(0.0)
+            missing = F.sum(F.col("size") * F.col("share")) - F.sum(taken)
+            shares = (left.join(picks, ["part", "row"], "left").groupBy("source")
+                      .agg(missing.alias("missing"), F.sum(F.when(~large, F.col("size"))).alias("room")).where("room > 0")
+                      .select("source", F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("missing") / F.col("room"))).alias("share")))
+            left = stored(join_same(left.where(~large).drop("share"), shares, ["source"]), "mixing-left")
+    return reduce(DataFrame.unionByName, decided)
+
+
 def copies_for_mixture(docs: DataFrame, weights: DataFrame | None = None, max_copies: int = 3) -> DataFrame:
     """How often the mix takes each document, so that the sources' words meet their weights.
 
@@ -128,11 +156,8 @@ def copies_for_mixture(docs: DataFrame, weights: DataFrame | None = None, max_co
     planned = (join_same(sized, targets, ["source"])
                .select("part", "row", "doc_id", "source", "size", "source_size", "target",
                        F.floor(expected).alias("certain"), (expected - F.floor(expected)).alias("fraction")))
-    fractional = (planned.withColumn("size", F.col("size").cast("double"))
-                  .withColumn("words", F.col("size") * F.col("fraction"))
-                  .where((F.col("words") > 0) & (F.col("words") < F.col("size")))
-                  .select("source", "size", "doc_id", "part", "row", "words"))
-    picked = pivotal_rounding(fractional)
+    picked = decided_by_size(planned.select("source", F.col("size").cast("double").alias("size"), "source_size", "doc_id", "part", "row",
+                                            F.col("fraction").alias("share")).where("size > 0 AND share > 0"))
     return (planned.join(picked, ["part", "row"], "left")
             .select("part", "row", "doc_id", "size", "source_size", "target",
                     (F.col("certain") + F.coalesce(F.col("picked").cast("long"), F.lit(0))).alias("copies")))
