@@ -25,6 +25,7 @@ from habitlake.llm.tokenizing import encoder, id_type, slices
 from habitlake.session import run_dir
 from habitlake.sources.tables import read_table
 
+ENCODED_BYTES = 8 << 20  # text encoded at once; every batch looks up its words among all that are remembered
 FILE_IDS = 8 << 20  # a file is closed at the first document that ends beyond
 MANIFEST = "doc_id long, source string, file string, part long, row long, n_tokens long"
 
@@ -58,7 +59,7 @@ def _writer(folder: str, tokenizer: str, keeps_space: bool, end_id: int, dtype:
                 offsets.write(np.concatenate(ends).tobytes())
 
         for whole in batches:
-            for batch in slices(whole, "text"):
+            for batch in slices(whole, "text", ENCODED_BYTES):
                 if out is not None and ends[-1][-1] >= file_ids:
                     close()
                     out, ends, rows = None, [np.zeros(1, np.uint64)], 0
