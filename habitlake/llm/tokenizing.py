@@ -102,13 +102,13 @@ def encoder(path: str, keeps_space: bool) -> PieceEncoder:
     return PieceEncoder(path, keeps_space)
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = BATCH_BYTES):
-    """``batch`` in slices of about ``size`` bytes of text, however long single texts are.
+def slices(batch: pa.RecordBatch, column: str, size: int | None = None):
+    """``batch`` in slices of about ``size`` bytes of text (``BATCH_BYTES``), however long single texts are.
 
     The slices are copies: ``ascii_lower`` misreads arrays that start within a buffer.
     """
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(sizes, dtype=np.int64) // size
+    groups = np.cumsum(sizes, dtype=np.int64) // (size or BATCH_BYTES)
     cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(batch)]
     for start, end in zip(cuts, cuts[1:], strict=False):
         if end > start:
