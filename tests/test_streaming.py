@@ -17,6 +17,7 @@ from habitlake.sources.tables import read_stream
 from habitlake.streaming.live import read_live_result, start_live_result
 from habitlake.streaming.replicate import (apply_upserts, current_rows, read_batches, read_hourly_volume, replica_rows,
                                            start_hourly_volume, start_merge, start_replication, state_rows)
+from habitlake.streaming.taken import joined_runs, offset_runs
 from tests.conftest import bag
 
 
@@ -96,6 +97,35 @@ def test_a_partition_a_day_behind_loses_nothing(spark):
         assert [r.messages for r in read_hourly_volume(spark, f"{work}/volume").collect()] == [48]
 
 
+def test_new_checkpoint_on_an_existing_replica(spark):
+    """Made-up messages: a second stream, with a checkpoint of its own, reads old and new ones."""
+    folder, work = tempfile.mkdtemp(prefix="two-runs-feed-"), tempfile.mkdtemp(prefix="two-runs-")
+    value = '{"op":"c","after.user_id":"%d","after.age":30,"source.ts_ms":1700000000000}'
+    message = lambda n: ("postgres.public.pers_data", n % 2, n, value % n, dt.datetime(2024, 1, 2))
+
+    def run(checkpoint: str) -> list[int]:
+        start_replication(_stream(spark, folder), "pers_data", f"{work}/rows", f"{work}/rejects", f"{work}/{checkpoint}").awaitTermination()
+        start_hourly_volume(_stream(spark, folder), f"{work}/volume", f"{work}/volume-{checkpoint}").awaitTermination()
+        assert sum(r.messages for r in read_hourly_volume(spark, f"{work}/volume").collect()) == len(expected)
+        return sorted(int(r.user_id) for r in read_batches(spark, f"{work}/rows", schemas.PERS_DATA).collect())
+
+    expected: list[int] = []
+    for checkpoint, numbers in (("a", range(0, 40)), ("b", range(65_500, 65_600)), ("a", range(30, 50)), ("c", [7, 60, 32_768])):
+        spark.createDataFrame([message(n) for n in numbers], schemas.CHANGE_FEED).coalesce(1).write.mode("append").parquet(folder)
+        expected = sorted({*expected, *numbers})
+        assert run(checkpoint) == expected
+
+
+def test_runs_of_offsets(spark):
+    """Made-up offsets with gaps and across a block border."""
+    offsets = [*range(0, 5), *range(7, 9), *range(32_760, 32_775)]
+    messages = spark.createDataFrame([("t", p, n) for p in (0, 1) for n in offsets], "topic string, kafka_partition int, kafka_offset bigint")
+    runs = joined_runs(offset_runs(messages))
+    assert bag(runs.collect()) == bag([("t", p, *r) for p in (0, 1) for r in ((0, 4), (7, 8), (32_760, 32_774))])
+    more = spark.createDataFrame([("t", 0, 5, 6), ("t", 1, 3, 40_000)], runs.schema)
+    assert bag(joined_runs(runs.unionByName(more)).collect()) == bag([("t", 0, 0, 8), ("t", 0, 32_760, 32_774), ("t", 1, 0, 40_000)])
+
+
 def test_live_status_counts_over_batches(spark, sf001):
     folder = tempfile.mkdtemp(prefix="reports-files-") + "/files"
     table = spark.read.parquet(f"{sf001}/reports_data.parquet")
