@@ -112,6 +112,12 @@ def valid_time(c: str | Column) -> Column:
     return F.when(written & col(c).try_cast("timestamp_ntz").isNotNull(), col(c))
 
 
+def utc_seconds(c: str | Column) -> Column:
+    """Seconds since 1970 of a text that ``valid_time`` accepts, read as UTC whatever the session time zone."""
+    part = lambda start: F.substring(col(c), start, 2).cast("long")
+    return F.unix_date(F.to_date(date_prefix(c))) * F.lit(86_400) + part(12) * 3600 + part(15) * 60 + part(18)
+
+
 def has_photo(c: str | Column) -> Column:
     """True when a photo array is non-NULL and non-empty."""
     return F.coalesce(F.size(col(c)) > 0, F.lit(False))

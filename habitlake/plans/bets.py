@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from habitlake.functions.columns import date_prefix, normalize_quotes, parse_json_list, strip_spaces, valid_day, valid_time
 from habitlake.plans.common import duck_json_list, table
+from habitlake.plans.users import current_values
 
 # Weekday names in reminder lists, Monday first.
 WEEKDAYS = [["Mon", "Пн"], ["Tue", "Вт"], ["Wed", "Ср"], ["Thu", "Чт"], ["Fri", "Пт"], ["Sat", "Сб"], ["Sun", "Вс"]]
@@ -87,6 +88,52 @@ SELECT *, CASE WHEN days_a > days_b THEN user_a WHEN days_b > days_a THEN user_b
 """
 
 
+# --- habits after the bet -------------------------------------------------------------------------
+
+def habits_after_bets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per habit category, on what share of days partners reported during their bet and in the equally long time after.
+
+    Bets whose time after runs past the last report of anyone are left out, as are those that
+    end before they start. A member of several bets counts in each.
+    """
+    sheet, reports = table(spark, sf_dir, "user_sheet"), table(spark, sf_dir, "reports_data")
+    category = F.lower(strip_spaces("habit_category"))
+    categories = current_values(sheet, {"habit_category": F.when(category != "", category)})
+    first, last = (F.to_date(date_prefix(c)) for c in ("bet_start", "bet_end"))
+    members = (finished_bets(sheet).where("bet_start <= bet_end")
+               .select(F.explode(F.array("user_a", "user_b")).alias("user_id"), first.alias("first"), last.alias("last"))
+               .withColumn("days", F.datediff("last", "first") + 1)
+               .where(F.date_add("last", F.col("days")) <= reports.agg(F.max(valid_day("date"))).scalar()))
+    # At most one entry a calendar day and user. The key of its own lets a user with many bets be split.
+    active = reports.groupBy("user_id").agg(F.collect_set(valid_day("date")).alias("active")).select(F.concat("user_id", F.lit("")).alias("reporter"), "active")
+    kept = lambda start, end: F.coalesce(F.size(F.filter("active", lambda day: day.between(start, end))), F.lit(0))
+    counted = (members.join(active, F.col("user_id") == F.col("reporter"), "left")
+               .withColumn("during", kept(F.col("first"), F.col("last")))
+               .withColumn("after", kept(F.date_add("last", 1), F.date_add("last", F.col("days")))))
+    per_user = counted.groupBy("user_id").agg(F.count(F.lit(1)).alias("members"), *(F.sum(c).alias(c) for c in ("days", "during", "after")))
+    return (per_user.join(categories, "user_id", "left").groupBy("habit_category")
+            .agg(F.sum("members").alias("members"), (F.sum("during") / F.sum("days")).alias("rate_during"), (F.sum("after") / F.sum("days")).alias("rate_after")))
+
+
+HABITS_AFTER_BETS_SQL = f"""
+WITH b AS (SELECT min(trim(user_id, ' ')) AS user_a, max(trim(user_id, ' ')) AS user_b,
+                  min({_duck_time("time_pari_start")}) AS bet_start, max({_duck_time("time_pari_end")}) AS bet_end
+           FROM user_sheet WHERE pari_chat_link <> '' GROUP BY pari_chat_link HAVING count(DISTINCT trim(user_id, ' ')) = 2),
+r AS (SELECT DISTINCT user_id, TRY_CAST(date[:10] AS DATE) AS day FROM reports_data
+      WHERE regexp_full_match(date[:10], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+m AS (SELECT unnest([user_a, user_b]) AS user_id, CAST(bet_start[:10] AS DATE) AS s, CAST(bet_end[:10] AS DATE) AS e
+      FROM b WHERE bet_start <= bet_end),
+k AS (SELECT row_number() OVER () AS id, *, e - s + 1 AS n FROM m WHERE e + CAST(e - s + 1 AS INTEGER) <= (SELECT max(day) FROM r)),
+c AS (SELECT id, k.user_id, n, count(*) FILTER (WHERE day BETWEEN s AND e) AS during,
+             count(*) FILTER (WHERE day > e AND day <= e + CAST(n AS INTEGER)) AS after
+      FROM k LEFT JOIN r ON r.user_id = k.user_id GROUP BY ALL),
+u AS (SELECT trim(user_id, ' ') AS user_id, source_file, min(nullif(lower(trim(habit_category, ' ')), '')) AS habit_category FROM user_sheet GROUP BY ALL),
+l AS (SELECT DISTINCT ON (user_id) * FROM u ORDER BY user_id, source_file DESC)
+SELECT habit_category, count(*) AS members, sum(during) / sum(n) AS rate_during, sum(after) / sum(n) AS rate_after
+FROM c LEFT JOIN l ON l.user_id = c.user_id GROUP BY 1
+"""
+
+
 # --- adherence to the own schedule ------------------------------------------------------------
 
 def weekday_of(day: Column) -> Column:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from habitlake.functions.columns import utc_date
+from habitlake.functions.columns import utc_date, utc_seconds, valid_time
 from habitlake.operators.objects import (downloaded, largest_photos, latest_content, latest_digest, latest_length,
                                          latest_objects, photo_objects, unique_updates, update_summary)
 from habitlake.plans.common import table
@@ -150,3 +150,51 @@ SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day, count(*) AS updates,
        count(*) FILTER (WHERE coalesce(len(photo), 0) > 0) AS photo_updates, count(DISTINCT from_id) AS senders
 FROM u GROUP BY 1
 """
+
+
+# --- photos of a report ----------------------------------------------------------------------------
+
+def first_report_from(reports: DataFrame, photos: DataFrame) -> DataFrame:
+    """Add ``report`` to photos: the second of the sender's first report that is not before ``second``; photos without one go.
+
+    Both sides have ``user_id`` and ``second``. Only hours are brought together per user. Within
+    an hour a photo looks its report up in a list of at most 3,600 seconds, so neither the
+    reports nor the photos of a busy user meet in one task.
+    """
+    hour = F.floor(F.col("second") / 3600).alias("hour")
+    hours = (reports.groupBy("user_id", hour).agg(F.array_sort(F.collect_set("second")).alias("seconds"))
+             .unionByName(photos.select("user_id", hour).distinct(), allowMissingColumns=True)
+             .groupBy("user_id", "hour").agg(F.max("seconds").alias("seconds")))
+    after = Window.partitionBy("user_id").orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
+    later = F.first(F.get("seconds", F.lit(0)), ignorenulls=True).over(after)
+    known = hours.select(F.col("user_id").alias("reporter"), F.col("hour").alias("at"), "seconds", later.alias("later"))
+    same_hour = F.get(F.filter("seconds", lambda second: second >= F.col("second")), F.lit(0))
+    return (photos.withColumn("hour", F.floor(F.col("second") / 3600)).join(known, (F.col("user_id") == F.col("reporter")) & (F.col("hour") == F.col("at")))
+            .select(*photos.columns, F.coalesce(same_hour, "later").alias("report")).where("report IS NOT NULL"))
+
+
+def match_report_photos(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every photo report with the photos its sender sent for it: those since the report before, oldest first."""
+    reports = (table(spark, sf_dir, "reports_data").where("pari_report = 'photo'").select("user_id", valid_time("date").alias("date"))
+               .where("date IS NOT NULL").distinct().withColumn("second", utc_seconds("date")))
+    photos = (largest_photos(unique_updates(update_summary(table(spark, sf_dir, "photo_messages")))).where("file_id IS NOT NULL")
+              .select(F.col("from_id").cast("string").alias("user_id"), F.floor(F.unix_micros("sent_at") / 1_000_000).alias("second"),
+                      "sent_at", "update_id", "file_id"))
+    sent = (first_report_from(reports, photos).groupBy(F.col("user_id").alias("sender"), "report")
+            .agg(F.array_sort(F.collect_list(F.struct("sent_at", "update_id", "file_id"))).alias("photos")))
+    return (reports.join(sent, (F.col("user_id") == F.col("sender")) & (F.col("second") == F.col("report")), "left")
+            .select("user_id", "date", F.coalesce(F.col("photos.file_id"), F.array().cast("array<string>")).alias("file_ids"),
+                    F.array_max("photos.sent_at").alias("last_sent_at")))
+
+
+REPORT_PHOTOS_SQL = """
+WITH r AS (SELECT DISTINCT user_id, date, TRY_CAST(date AS TIMESTAMP) AS t FROM reports_data
+           WHERE pari_report = 'photo' AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')),
+p AS (SELECT DISTINCT update_id, CAST(from_id AS VARCHAR) AS user_id, sent_at, photo[-1].file_id AS file_id,
+             date_trunc('second', CAST(sent_at AS TIMESTAMP)) AS t FROM photo_messages WHERE len(photo) > 0 AND photo[-1].file_id IS NOT NULL),
+m AS (SELECT r.user_id, r.date, p.update_id, p.file_id, p.sent_at
+      FROM p ASOF JOIN (SELECT * FROM r WHERE t IS NOT NULL) r ON p.user_id = r.user_id AND p.t <= r.t)
+SELECT r.user_id, r.date, coalesce(list(m.file_id ORDER BY m.sent_at, m.update_id) FILTER (WHERE m.file_id IS NOT NULL), []) AS file_ids,
+       max(m.sent_at) AS last_sent_at
+FROM r LEFT JOIN m ON m.user_id = r.user_id AND m.date = r.date WHERE r.t IS NOT NULL GROUP BY 1, 2
+"""
