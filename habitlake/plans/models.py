@@ -69,6 +69,57 @@ def rejection_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted_rejections(table(spark, sf_dir, "reports_data"))
 
 
+# --- who will stop reporting? --------------------------------------------------------------------
+
+def activity_periods(reports: DataFrame, length: int = 28, periods: int = 12) -> DataFrame:
+    """Users who were active in the ``length`` days before a period, with what was known of them when it began.
+
+    Period 0 (``back``) follows the last report day of anyone, period 1 ends with that day, and so on
+    back to ``periods``. ``stopped`` says whether the user sent nothing in the period; it is NULL for period 0.
+    """
+    last = reports.agg(F.max(F.when(F.col("user_id") != "", valid_day("date")))).scalar()
+    # At most one entry a calendar day and user.
+    users = reports.where("user_id <> ''").groupBy("user_id").agg(F.collect_set(valid_day("date")).alias("active")).where(F.size("active") > 0)
+    start = F.col("period_start")
+    rows = (users.select("user_id", "active", F.explode(F.sequence(F.lit(0), F.lit(periods))).alias("back"))
+            .withColumn("period_start", F.date_add(last, F.lit(1) - F.col("back") * length))
+            .withColumn("known", F.filter("active", lambda day: day < start))
+            .where(F.datediff(start, F.array_max("known")) <= length))
+    stopped = ~F.exists("active", lambda day: day.between(start, F.date_add(start, length - 1)))
+    within = lambda days: F.log1p(F.size(F.filter("known", lambda day: day >= F.date_sub(start, days))))
+    return rows.select("user_id", "back", "period_start", F.when(F.col("back") > 0, stopped).alias("stopped"),
+                       *(within(days).alias(f"days_{days}") for days in (7, 14, 28, 84)), F.log1p(F.size("known")).alias("days_ever"),
+                       F.log(F.datediff(start, F.array_max("known"))).alias("silence"), F.log(F.datediff(start, F.array_min("known"))).alias("age"))
+
+
+def stopping_risks(reports: DataFrame) -> DataFrame:
+    """The risk that each active user stops reporting, for the period that ends with the last report day and the one after it.
+
+    Each period has a model of its own, learned from the periods before it, so a risk rests only on
+    earlier reports. Where these show one outcome or none, everyone gets their share, drawn towards a half.
+    """
+    shared_dir(reports.sparkSession)
+    periods = activity_periods(reports).checkpoint()
+    features = VectorAssembler(inputCols=[c for c in periods.columns if c.startswith("days_") or c in ("silence", "age")], outputCol="features")
+    rows = features.transform(periods).withColumn("label", F.col("stopped").cast("double"))
+    risks = []
+    for back in (1, 0):
+        known, asked = rows.where(F.col("back") > back), rows.where(F.col("back") == back)
+        seen, stops = known.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+        if 0 < stops < seen:
+            scored = LogisticRegression(regParam=0.001).fit(known).transform(asked)
+            risk = F.get(vector_to_array("probability"), 1)
+        else:
+            scored, risk = asked, F.lit((stops + 1) / (seen + 2))
+        risks.append(scored.select("period_start", "user_id", "stopped", F.round(risk, 6).alias("risk")))
+    return risks[0].unionByName(risks[1])
+
+
+def dropout_risk(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each active user is to send no report in the last four weeks (to judge the estimate) and in the next four."""
+    return stopping_risks(table(spark, sf_dir, "reports_data"))
+
+
 # --- how many reports will come? ---------------------------------------------------------------
 
 def forecast_days(reports: DataFrame, days: int = 28, weeks: int = 8) -> DataFrame:

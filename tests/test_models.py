@@ -8,7 +8,7 @@ import random
 from collections import Counter
 
 from habitlake import schemas
-from habitlake.plans.models import forecast_days, habit_schedule_clusters, predicted_rejections
+from habitlake.plans.models import forecast_days, habit_schedule_clusters, predicted_rejections, stopping_risks
 
 
 def report(user: str, kind: str | None, day: dt.date, status: str, minute: int = 0) -> tuple:
@@ -32,9 +32,32 @@ def test_rejections_follow_users_and_kinds(spark):
     assert 500 < len(unseen) < 2000 and loss(lambda r: r.p_rejected) < 0.85 * loss(lambda r: usual)
 
 
+def test_users_who_fade_are_at_risk(spark):
+    chance = random.Random(6)
+    start, rows = dt.date(2024, 1, 1), []
+    for i in range(300):
+        stops = chance.randrange(60, 500)
+        for d in range(280):
+            if d < stops and chance.random() < (0.6 if d < stops - 28 else 0.1):
+                rows += [report(f"u{i}", "text", start + dt.timedelta(d), "approved")] * (50 if i == 0 else 1)
+    rows += [report("u1", "text", start + dt.timedelta(280), "approved"), report("", "text", dt.date(2030, 1, 1), "approved")]
+    risks = lambda reports: {(r.period_start, r.user_id): r for r in stopping_risks(spark.createDataFrame(reports, schemas.REPORTS_DATA)).collect()}
+    got = risks(rows)
+    test, coming = start + dt.timedelta(253), start + dt.timedelta(281)
+    judged = [r for (period, _), r in got.items() if period == test]
+    assert {period for period, _ in got} == {test, coming} and len(judged) > 100
+    assert all((r.stopped is None) == (period == coming) for (period, _), r in got.items())
+    usual = sum(r.stopped for r in judged) / len(judged)
+    assert sum((r.risk - r.stopped) ** 2 for r in judged) < 0.8 * sum((usual - r.stopped) ** 2 for r in judged)
+    # What happens in the test period changes none of its risks.
+    before = [r for r in rows if r[2] < f"{test}" or r[0] == ""]
+    other = risks([*before, report("u2", "text", start + dt.timedelta(280), "approved")])
+    assert all(abs(other[test, r.user_id].risk - r.risk) < 1e-5 for r in judged)
+
+
 def test_nothing_to_learn(spark):
     empty = spark.createDataFrame([], schemas.REPORTS_DATA)
-    assert predicted_rejections(empty).collect() == [] and forecast_days(empty).collect() == []
+    assert predicted_rejections(empty).collect() == [] and forecast_days(empty).collect() == [] and stopping_risks(empty).collect() == []
     alike = spark.createDataFrame([report("a", "text", dt.date(2024, 1, i), "approved") for i in range(1, 9)], schemas.REPORTS_DATA)
     assert predicted_rejections(alike).collect() == []
 
