@@ -19,11 +19,21 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
 
 
+def _with_smallest(edges: DataFrame, smallest: DataFrame) -> DataFrame:
+    """``edges`` joined with one row ``u``, ``m`` per node, where ``m`` is at most ``u``.
+
+    The greater of the two is ``u`` again, but new to Spark, which therefore shuffles these rows
+    for the join instead of reusing the aggregation's partitions. Only then can it split the
+    edges of a hub over several tasks.
+    """
+    return edges.join(smallest.select(F.greatest("u", "m").alias("u"), "m"), "u")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of u to the smallest node of u's neighbourhood."""
     both = _both_ways(edges)
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+    return (_with_smallest(both, smallest).where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
 
 
@@ -31,7 +41,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = _both_ways(edges).where(F.col("v") < F.col("u"))
     smallest = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(smallest, "u")
+    linked = _with_smallest(down, smallest)
     neighbours = linked.where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = linked.select("u", F.col("m").alias("v"))
     return neighbours.unionByName(centre).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from habitlake import schemas
 from habitlake.operators.aggregate import pivot_fixed
 from habitlake.operators.changes import capture_changes
-from habitlake.operators.graph import connected_components
+from habitlake.operators.graph import _large_star, _small_star, connected_components
 from habitlake.plans.reports import REVIEW_STATUSES
 from tests.conftest import bag
 
@@ -76,3 +76,23 @@ def test_components_of_a_hub(spark):
     assert {c for n, c in got.items() if n.startswith(("hub", "leaf", "tail"))} == {"hub"}
     assert got["p3"] == "p1" and got["solo"] == "solo"
     assert bag([(c,) for c in got.values()])[("hub",)] == 3051
+
+
+def test_edges_of_a_hub_are_split_over_tasks(spark):
+    ids = spark.range(200_000)
+    edges = lambda hub: ids.select((F.col("id") + 1000).alias("u"), F.when(F.col("id") % 3 == 0, hub).otherwise(F.col("id") % 1000).alias("v"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # The first step follows edges to greater nodes, the second to smaller ones.
+        for star, hub in ((_large_star, 0), (_small_star, 1_000_000)):
+            linked = star(edges(hub))
+            linked.collect()
+            assert "skew=true" in linked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
