@@ -221,8 +221,11 @@ def _comparer(percent: int) -> Callable:
 
 
 def _links_across(undecided: DataFrame, percent: int) -> DataFrame:
-    """Links between the components that meet in a bucket; large buckets are cut into blocks."""
-    blocks = undecided.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    """Links between the components that meet in a bucket; large buckets are cut into blocks.
+
+    The number of blocks is stored before it is joined, so that Spark can split the join of a large bucket.
+    """
+    blocks = stored(undecided.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")), "near-duplicate-blocks")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tiles = (undecided.join(blocks, "band").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -262,8 +265,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     placed = (members.join(merged, "node", "left")
               .select("band", "node", F.coalesce("component", "node").alias("component")))
-    open_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        F.col("low") != F.col("high")).select("band")
+    open_bands = stored(placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        F.col("low") != F.col("high")).select("band"), "near-duplicate-open-buckets")
     undecided = stored(placed.join(open_bands, "band").join(places, "node"), "near-duplicate-undecided")
     late = _links_across(undecided, percent)
     every_link = links.unionByName(late)
