@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 SPACE = r"\x09-\x0d\x{85}\pZ"
 MARK = "\x00"
 BATCH_BYTES = 4 << 20
+JOINED = 200  # pieces encoded as one text
 
 
 class PieceEncoder:
@@ -34,21 +35,40 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain_specials
+        self.separator = None if plain_specials else self._separator()
+        self.separator_id = self.tokenizer.token_to_id(self.separator) if self.separator else None
         self.keeps_space = keeps_space
         self.max_bytes = max_bytes
         self.known = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.uint32()))
 
+    def _separator(self) -> str | None:
+        """A special token that always splits a text, whatever stands beside it."""
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        for token in added:
+            text = token.content
+            plain = not (token.normalized or token.single_word or token.lstrip or token.rstrip)
+            if token.special and plain and all(text[0] not in t.content[1:] and text[-1] not in t.content[:-1] for t in added):
+                return text
+        return None
+
     def _encoded(self, pieces: pa.Array) -> pa.Array:
-        values, lengths = [], []
-        for start in range(0, len(pieces), 5000):
-            batch = pieces.slice(start, 5000).to_pylist()
-            for encoding in self.tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                ids = encoding.ids
-                values.extend(ids)
-                lengths.append(len(ids))
-        offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-        return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values, pa.uint32()))
+        """The ids of each piece. Many pieces are encoded as one text: a call costs more than a short word."""
+        encode = functools.partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        values, lengths = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for start in range(0, len(pieces), JOINED):
+            batch = pieces.slice(start, JOINED).to_pylist()
+            if self.separator:
+                ids = np.array(encode([self.separator.join(batch)])[0].ids, np.uint32)
+                between = ids == self.separator_id
+                if between.sum() == len(batch) - 1:  # else a piece holds the separator itself
+                    values.append(ids[~between])
+                    lengths.append(np.diff(np.flatnonzero(between), prepend=-1, append=len(ids)) - 1)
+                    continue
+            single = [np.array(e.ids, np.uint32) for e in encode(batch)]
+            values.extend(single)
+            lengths.append(np.array([len(ids) for ids in single]))
+        return pa.LargeListArray.from_arrays(pa.array(np.cumsum(np.concatenate(lengths))), pa.array(np.concatenate(values)))
 
     def _pieces(self, texts: pa.Array) -> pa.Array:
         """Texts as lists of pieces; a byte-level piece starts with the white space before its word."""
@@ -76,13 +96,14 @@ class PieceEncoder:
         words = pieces.flatten().dictionary_encode()
         per_text = pc.list_value_length(pieces).to_numpy(zero_copy_only=False)
         at = pc.index_in(words.dictionary, value_set=self.known)
-        new = words.dictionary.filter(pc.is_null(at))
-        if len(new):
+        if at.null_count:
             if self.known.nbytes + self.ids.nbytes > self.max_bytes:
-                self.known, self.ids, new = self.known[:0], self.ids[:0], words.dictionary
+                self.known, self.ids, at = self.known[:0], self.ids[:0], pa.nulls(len(at), at.type)
+            missing = pc.is_null(at)
+            new = words.dictionary.filter(missing)
+            at = pc.replace_with_mask(at, missing, pa.array(np.arange(len(new)) + len(self.known), at.type))
             self.ids = pa.concat_arrays([self.ids, self._encoded(new)])
             self.known = pa.concat_arrays([self.known, new])
-            at = pc.index_in(words.dictionary, value_set=self.known)
         used = self.ids.take(at).take(words.indices)
         ends = np.concatenate([[0], np.cumsum(pc.list_value_length(used).to_numpy(zero_copy_only=False))])
         starts = ends[np.concatenate([[0], np.cumsum(per_text)]).astype(np.int64)]

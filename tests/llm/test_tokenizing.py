@@ -133,3 +133,20 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert packed_pieces(empty, os.environ["TOKENIZER_DIR"]).collect() == []
     assert token_file_digests(empty, path(True), 2).collect() == []
+
+
+@pytest.mark.parametrize("keeps_space", [True, False])
+def test_words_share_calls_of_the_tokenizer(keeps_space):
+    """Made-up words; one that holds a special token is still encoded like any other text."""
+    encoder, expected, given = PieceEncoder(path(keeps_space), keeps_space), whole(keeps_space), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counting()
+    texts = [" ".join(f"word{i * 50 + k}" for k in range(50)) for i in range(100)] + ["a<|endoftext|>b"]
+    ids, starts = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [expected(t) for t in texts]
+    assert len(given) < 500
