@@ -265,32 +265,43 @@ def learn_contexts(docs: DataFrame, min_score: float = 0.6, min_share: float = 0
         evidence = stored(first.unionByName(believed).groupBy("context", "item", "kind").agg(F.max("weight").alias("weight")), "personal-data-evidence")
 
 
-def _with_learned(docs: DataFrame, introduced: DataFrame) -> DataFrame:
-    """``docs`` with ``__learned``: the rows of ``introduced`` that occur in the text, or NULL.
+def _with_learned(docs: DataFrame, introduced: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str) -> DataFrame:
+    """``work`` on all of ``docs`` with ``__learned``: the rows of ``introduced`` that occur in the text, or NULL.
 
-    Only texts in which a pair may occur move to meet the pairs; all others stay where they lie.
+    Only texts in which a pair may occur move to meet the pairs. All others are worked on where they
+    lie, by the Python process that looked for pairs: no task needs the memory of two.
     """
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(work, batches)
+
+    unlearned = docs.withColumn("__learned", F.lit(None).cast(LEARNED))
     if introduced.isEmpty():
-        return docs.withColumn("__learned", F.lit(None).cast(LEARNED))
+        return unlearned.mapInArrow(each, schema)
     bits = _filter(introduced.select(F.col("context").bitwiseXOR(F.col("item")).alias("h")))
     pairs = pa.list_(pa.struct([("context", pa.int64()), ("item", pa.int64())]))
 
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hits(batch: pa.RecordBatch) -> pa.Array:
+        found: list[set[tuple[int, int]]] = [set() for _ in range(batch.num_rows)]
+        for words, parts in _read([t.as_py() or "" for t in batch["text"]]):
+            for i in np.flatnonzero(_passes(bits, words.context ^ words.item)):
+                found[parts[words.text[i]][0]].add((int(words.context[i]), int(words.item[i])))
+        return pa.array([[{"context": c, "item": i} for c, i in f] if f else None for f in found], pairs)
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = hits(batch)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "__hits"]).filter(found.is_valid())
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hits: list[list[dict[str, int]] | None] = [None] * batch.num_rows
-            for words, parts in _read([t.as_py() or "" for t in batch["text"]]):
-                for i in np.flatnonzero(_passes(bits, words.context ^ words.item)):
-                    at = parts[words.text[i]][0]
-                    hits[at] = [*(hits[at] or []), {"context": int(words.context[i]), "item": int(words.item[i])}]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hits, pairs)], [*batch.schema.names, "__hits"])
-
-    schema = StructType([*docs.schema.fields, StructField("__hits", ArrayType(StructType.fromDDL(PAIR)))])
-    marked = docs.mapInArrow(mark, schema)
-    moved = marked.where("__hits IS NOT NULL").withColumn("__key", F.xxhash64("text"))
+            yield work(batch.filter(hits(batch).is_null()))
+
+    marked = StructType([*docs.schema.fields, StructField("__hits", ArrayType(StructType.fromDDL(PAIR)))])
+    moved = stored(docs.mapInArrow(move, marked).withColumn("__key", F.xxhash64("text")), "personal-data-texts")
     learned = (moved.select("__key", F.inline("__hits")).distinct().join(introduced, ["context", "item"])
                .groupBy("__key").agg(F.collect_list(F.struct("context", "item", "kind")).alias("__learned")))
-    return (marked.where("__hits IS NULL").drop("__hits").withColumn("__learned", F.lit(None).cast(LEARNED))
-            .unionByName(moved.join(learned, "__key", "left").select(*docs.columns, "__learned")))
+    met = moved.join(learned, "__key", "left").select(*docs.columns, "__learned")
+    return unlearned.mapInArrow(settle, schema).unionByName(met.mapInArrow(each, schema))
 
 
 def _introduced(text: str, spans: list[tuple[int, int, str]], learned: list[dict]) -> Iterator[tuple[int, int, str]]:
@@ -319,19 +330,18 @@ def find_personal_data(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``doc_id``, ``known`` and all ``spans`` of every row; a NULL or empty text has none."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("value", pa.string())]))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: tuple[list, list] = ([], [])
-            for value, learned in zip(batch["text"], batch["__learned"], strict=True):
-                text = value.as_py() or ""
-                known = known_spans(text)
-                pairs = learned.as_py()
-                for column, spans in zip(columns, (known, [*known, *_introduced(text, known, pairs)] if pairs else known), strict=True):
-                    column.append([{"start": a, "end": b, "kind": k, "value": text[a:b]} for a, b, k in spans])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, kind) for c in columns)], ["doc_id", "known", "spans"])
+    def find(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns: tuple[list, list] = ([], [])
+        for value, learned in zip(batch["text"], batch["__learned"], strict=True):
+            text = value.as_py() or ""
+            known = known_spans(text)
+            pairs = learned.as_py()
+            for column, spans in zip(columns, (known, [*known, *_introduced(text, known, pairs)] if pairs else known), strict=True):
+                column.append([{"start": a, "end": b, "kind": k, "value": text[a:b]} for a, b, k in spans])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, kind) for c in columns)], ["doc_id", "known", "spans"])
 
     narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return _with_learned(narrow, contexts).mapInArrow(find, f"doc_id long, known array<{SPAN}>, spans array<{SPAN}>")
+    return _with_learned(narrow, contexts, find, f"doc_id long, known array<{SPAN}>, spans array<{SPAN}>")
 
 
 def redact(docs: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -347,12 +357,11 @@ def redact(docs: DataFrame, contexts: DataFrame) -> DataFrame:
             free = max(free, b)
         return "".join([*pieces, text[free:]]) if pieces else text
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text = pa.array([replaced(t.as_py(), p.as_py()) for t, p in zip(batch["text"], batch["__learned"], strict=True)], pa.string())
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", text).drop_columns(["__learned"])
+    def rewrite(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text = pa.array([replaced(t.as_py(), p.as_py()) for t, p in zip(batch["text"], batch["__learned"], strict=True)], pa.string())
+        return batch.set_column(batch.schema.get_field_index("text"), "text", text).drop_columns(["__learned"])
 
-    return _with_learned(docs, contexts).mapInArrow(rewrite, docs.schema)
+    return _with_learned(docs, contexts, rewrite, docs.schema)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,19 @@ def test_contexts_find_unknown_identifiers(spark):
     assert texts[8] == "please call me [PHONE] today" and texts[10] == "é [EMAIL]." and texts[11] is None
 
 
+def test_a_task_needs_one_python_process(spark):
+    """Made-up numbers; texts with and without learned contexts."""
+    def processes(plan) -> int:
+        children = plan.children()
+        return (plan.nodeName() == "MapInArrow") + max((processes(children.apply(i)) for i in range(children.size())), default=0)
+
+    docs = documents(spark, [(f"please call me +1 (20{i}) 555-0100 today", "a") for i in range(8)] + [("please call me 5550 0199 today", "a"), *ODD])
+    contexts = learn_contexts(docs)
+    assert contexts.count() > 0
+    for result in (redact(docs, contexts), find_personal_data(docs, contexts)):
+        assert processes(result._jdf.queryExecution().optimizedPlan()) == 1
+
+
 def learned_spans(docs):
     found = find_personal_data(docs, learn_contexts(docs)).collect()
     return {r.doc_id: [(s.kind, s.value) for s in r.spans if s not in r.known] for r in found if r.spans != r.known}
