@@ -25,3 +25,10 @@ def test_messages(spark):
              ('{"op":"c"},0', False), ("[1]", False), ('{"op":', False), ("", False), (None, False)]
     got = spark.createDataFrame([(t,) for t, _ in cases], "t string").select("t", is_object(parse(F.col("t"))).alias("ok")).collect()
     assert [(r.t, r.ok) for r in got] == cases
+
+
+def test_strings_may_begin_with_the_number_mark(spark):
+    """Made-up texts: U+0001 at the start of a string stays, alone, before digits and within an object."""
+    texts = [(r'["\u0001", "\u00011", 1.50]',), (r'[{"k": "\u0001z", "n": 2.50}]',)]
+    got = [r[0] for r in spark.createDataFrame(texts, "t string").select(parse_json_list("t")).collect()]
+    assert got == [["\x01", "\x011", "1.50"], [r'{"k":"\u0001z","n":2.50}']]
