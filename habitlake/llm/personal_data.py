op8_personal_data: hash words with fewer passes over their bytes

Symptom: Each scan that looks for contexts and identifiers spends most of its CPU time on hashing words in Python.
Evidence: Three scans of all texts took 41 to 42 s of task time each over 0.51 GB, of which the JVM used 4 to 5 s; a profile showed table lookups and 64-bit temporaries for every byte.
Fix: Look up byte and place in one table, take a word's hash as the difference of two running totals, and find contexts with one lookup per word instead of four. All hashes keep their values.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 893 -> 602 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 4.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6685 -> 4002 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 60.29 -> 48.25 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 81 -> 75 MB; with hot keys, at 0.6 GB of input CPU 480 -> 361 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -32,11 +32,12 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 # What separates words, and what a word may end with without it being part of it.
-SEPARATORS = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r ,;()\"'<>[]{}"))
+SEPARATORS = bytes(b in b"\t\n\x0b\x0c\r ,;()\"'<>[]{}" for b in range(256))
 STOPS = np.isin(np.arange(256), list(b".!?"))
 MARKS = np.isin(np.arange(256), list(b":=#"))
-LETTERS = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyz-")) | (np.arange(256) >= 128)
+OTHERS = bytes(b not in b"abcdefghijklmnopqrstuvwxyz-" and b < 128 for b in range(256))  # no letters
 CODES, PLACES = np.random.default_rng(7).integers(1, 1 << 63, (2, 256), dtype=np.uint64) | np.uint64(1)
+HASHES = np.outer(PLACES, CODES).ravel()  # of each byte at each place of a word, place by place
 # The rest of an identifier from its first word on: more groups of digits may follow.
 IDENTIFIER = re.compile(r"(?:[^\s,;()\"'<>\[\]{}]*[0-9][^\s,;()\"'<>\[\]{}]*(?:[ -][0-9]+)*|[^\s,;()\"'<>\[\]{}]+)(?<![.:!?])")
 FILTER_BITS = 1 << 22
@@ -109,25 +110,29 @@ def words_of(texts: list[str]) -> Words:
     data = b" " + b" ".join(encoded) + b" "
     begins = np.cumsum([1, *(len(e) + 1 for e in encoded)])[:-1]
     codes = np.frombuffer(data, np.uint8)
-    inside = ~SEPARATORS[codes]
+    apart = np.frombuffer(data.translate(SEPARATORS), np.uint8)
+    edges = np.flatnonzero(apart[1:] != apart[:-1]) + 1
+    start, end = edges[::2], edges[1::2].copy()
     for _ in range(3):
-        inside[:-1] &= inside[1:] | ~STOPS[codes[:-1]]
-    start, end = (np.flatnonzero(edge) + 1 for edge in (inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]))
+        end -= STOPS[codes[end - 1]] & (end > start)
+    start, end = start[end > start], end[end > start]
     if not len(start):
         none = np.zeros(0, np.int64)
         return Words(data, begins, none, none, none, none)
-    place = np.arange(len(codes) - start[0]) - np.repeat(start - start[0], np.diff(start, append=len(codes)))
-    values = np.where(inside, CODES[codes], np.uint64(0))[start[0]:] * PLACES[place & 255]
-    item = np.add.reduceat(values, start - start[0])
+    # A word's hash is the difference of two running totals. Places count modulo 256.
+    place = np.arange(len(codes)).astype(np.uint8) - np.repeat(np.append(0, start).astype(np.uint8), np.diff(start, prepend=0, append=len(codes)))
+    totals = np.cumsum(HASHES[place * np.uint16(256) + codes])
+    item = totals[end - 1] - totals[start - 1]
     text = np.searchsorted(begins, start, "right") - 1
-    others = np.cumsum(~LETTERS[codes], dtype=np.int64)
+    others = np.cumsum(np.frombuffer(data.translate(OTHERS), np.uint8), dtype=np.int64)
     plain = others[end - 1 - MARKS[codes[end - 1]]] == others[start - 1]
-    number = np.arange(len(start))
-    last = np.concatenate([[-1], np.maximum.accumulate(np.where(plain, number, -1))[:-1]])
-    near = lambda j: np.where((j >= 0) & (text[j] == text) & (start - start[j] <= REACH), j, -1)
-    one, two = near(np.where(last == number - 1, last, -1)), near(np.where(last >= 0, last[last], -1))
-    hashed = item[one] * PLACES[0] + np.where(two >= 0, item[two] * PLACES[1], np.uint64(0))
-    context = np.where(one >= 0, hashed, np.uint64(0))
+    last = np.maximum.accumulate(np.where(plain, np.arange(len(start)), -1))
+    # Where the word before is the first part of a context, and the last such word before that.
+    at = np.flatnonzero(plain[:-1] & (text[1:] == text[:-1]) & (np.diff(start) <= REACH)) + 1
+    two = np.where(at > 1, last[at - 2], -1)
+    near = (two >= 0) & (text[two] == text[at]) & (start[at] - start[two] <= REACH)
+    context = np.zeros(len(start), np.uint64)
+    context[at] = item[at - 1] * PLACES[0] + np.where(near, item[two] * PLACES[1], np.uint64(0))
     return Words(data, begins, text, start, item.view(np.int64), context.view(np.int64))
 
 
@@ -161,10 +166,12 @@ def _read(texts: list[str]) -> Iterator[tuple[Words, list[tuple[int, int]]]]:
 
 def _counting(parts: list[tuple[int, int, str, str]]) -> tuple[Words, list[tuple[int, int]]]:
     words = words_of([text for _, _, text, _ in parts])
+    places = [(i, begin) for i, begin, *_ in parts]
+    if not any(repeated for *_, repeated in parts):
+        return words, places
     again = np.array([len(_lower(repeated).encode()) for *_, repeated in parts])
     counts = words.start - words.texts[words.text] >= again[words.text]
-    return (replace(words, **{name: getattr(words, name)[counts] for name in ("text", "start", "item", "context")}),
-            [(i, begin) for i, begin, *_ in parts])
+    return replace(words, **{name: getattr(words, name)[counts] for name in ("text", "start", "item", "context")}), places
 
 
 def _filter(hashes: DataFrame) -> np.ndarray:

@@ -153,6 +153,33 @@ def test_a_hidden_kind_is_found_by_its_contexts(spark):
     assert len(hidden) == 30 and len(hidden & found) >= 27
 
 
+def test_words_of_odd_texts():
+    """Made-up text of separators, stops, marks and long words; the rule is applied word by word."""
+    hashed = lambda word: sum(int(personal_data.CODES[c]) * int(personal_data.PLACES[i % 256]) for i, c in enumerate(word))
+
+    def plain(text: str) -> list[tuple[int, int, int]]:
+        words, letters = [], []
+        for m in re.finditer(rb"[^\t\n\x0b\x0c\r ,;()\"'<>\[\]{}]+", text.replace("İ", "I").lower().encode()):
+            if word := re.sub(rb"[.!?]{1,3}\Z", b"", m[0]):
+                near = [(n, w) for n, at, w in letters[-2:] if m.start() - at <= 60]
+                context = 0
+                if near and near[-1][0] == len(words) - 1:
+                    context = sum(hashed(w) * int(personal_data.PLACES[k]) for k, (_, w) in enumerate(reversed(near)))
+                if re.fullmatch(rb"[a-z\x80-\xff-]*[:=#]?", word):
+                    letters.append((len(words), m.start(), word))
+                words.append((m.start(), hashed(word) % 2**64, context % 2**64))
+        return words
+
+    rng = random.Random(4)
+    bits = [*"abC1.!?:=# -é\n,;İ\0", "....", "x" * 300, " " * 70, " call", " me: "]
+    for _ in range(300):
+        texts = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(rng.randint(0, 4))]
+        words = words_of(texts)
+        found = zip(words.text.tolist(), (words.start - words.texts[words.text] if len(words.text) else words.start).tolist(),
+                    words.item.view(np.uint64).tolist(), words.context.view(np.uint64).tolist())
+        assert list(found) == [(i, *word) for i, text in enumerate(texts) for word in plain(text)], texts
+
+
 def test_long_texts_are_read_in_stretches(spark, monkeypatch):
     """Made-up numbers: contexts count across the places where a text is cut."""
     monkeypatch.setattr(personal_data, "CHUNK", 50)
