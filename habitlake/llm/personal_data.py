op8_personal_data: read the texts again only for values not counted yet

Symptom: Every turn that learns contexts scanned all texts four times, also when it asked only for counts that earlier turns had found.
Evidence: On 40,000 made-up documents with seven turns the texts were scanned 27 times for counts; how often a word or context occurs is the same in all turns.
Fix: Keep the counts of contexts and words from turn to turn, and scan the texts only when a turn asks for new ones.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 893 -> 602 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 4.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6685 -> 4002 s, shuffle 0.24 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 60.29 -> 48.25 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 81 -> 75 MB; with hot keys, at 0.6 GB of input CPU 480 -> 361 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.42 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -211,22 +211,36 @@ def _seeds(kinds: list[str]) -> Callable:
     return seeds
 
 
-def _occurrences(docs: DataFrame, wanted: DataFrame, by: str, keys: list[str]) -> DataFrame:
-    """How often each value of ``keys`` (``context``, ``item``) occurs, where the column ``by`` has a value in ``wanted``."""
-    values = wanted.select(by).distinct()
-    bits = _filter(values.select(F.col(by).alias("h")))
+def _occurrences(docs: DataFrame, by: str, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that counts each value of ``keys`` (``context``, ``item``) where the column ``by`` has a value in a given table.
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [pa.table({k: pa.array([], pa.int64()) for k in keys})]
-            for words, _ in _read([t for v in batch["text"] if (t := v.as_py())]):
-                at = np.flatnonzero(_passes(bits, getattr(words, by)))
-                found.append(pa.table({k: getattr(words, k)[at] for k in keys}))
-            yield from pa.concat_tables(found).group_by(keys).aggregate([([], "count_all")]).select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
+    Counts are kept from call to call: the texts are read only for values that no table before had.
+    """
+    known = docs.select(*(F.lit(0).cast("long").alias(k) for k in [*keys, "n"])).limit(0)
+
+    def count(new: DataFrame, bits: np.ndarray) -> DataFrame:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [pa.table({k: pa.array([], pa.int64()) for k in keys})]
+                for words, _ in _read([t for v in batch["text"] if (t := v.as_py())]):
+                    at = np.flatnonzero(_passes(bits, getattr(words, by)))
+                    found.append(pa.table({k: getattr(words, k)[at] for k in keys}))
+                yield from pa.concat_tables(found).group_by(keys).aggregate([([], "count_all")]).select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
+
+        columns = ", ".join(f"{k} long" for k in keys)
+        return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, f"{columns}, n long")
+                .groupBy(*keys).agg(F.sum("n").alias("n")).join(new, by).select(*keys, "n"))
+
+    def occurrences(wanted: DataFrame) -> DataFrame:
+        nonlocal known
+        values = wanted.select(by).distinct()
+        new = values.join(known, by, "left_anti")
+        bits = _filter(new.select(F.col(by).alias("h")))
+        if bits.any():
+            known = known.unionByName(stored(count(new, bits), "personal-data-occurrences"))
+        return known.join(values, by)
 
-    columns = ", ".join(f"{k} long" for k in keys)
-    return (docs.select(F.col("text").cast("string").alias("text")).mapInArrow(find, f"{columns}, n long")
-            .groupBy(*keys).agg(F.sum("n").alias("n")).join(values, by))
+    return occurrences
 
 
 def _strongest(evidence: DataFrame) -> DataFrame:
@@ -250,24 +264,26 @@ def learn_contexts(docs: DataFrame, min_score: float = 0.6, min_share: float = 0
     known = first.groupBy("context", "item").agg(F.sum("weight").alias("known"))
     introduced = first.select("context", "item", "kind").limit(0)
     evidence, found = first, 0
+    of_contexts, after_contexts = _occurrences(docs, "context", ["context"]), _occurrences(docs, "context", ["context", "item"])
+    of_words, before_words = _occurrences(docs, "item", ["item"]), _occurrences(docs, "item", ["context", "item"])
     while True:
         # A context with less weight misses the score even if it introduces nothing else.
         possible = stored(_strongest(evidence).where(F.col("weight") >= min_score / (1 - min_score)), "personal-data-contexts")
         score = F.least(F.lit(1.0), F.col("weight") / (F.col("n") + 1))
-        good = stored(possible.join(_occurrences(docs, possible, "context", ["context"]), "context")
+        good = stored(possible.join(of_contexts(possible), "context")
                       .select("context", "kind", score.alias("score")).where(F.col("score") >= min_score), "personal-data-good-contexts")
         # Words that are known forms wherever the context introduces them need no learning.
-        led = stored(_occurrences(docs, good, "context", ["context", "item"]).join(known, ["context", "item"], "left").join(good, "context")
+        led = stored(after_contexts(good).join(known, ["context", "item"], "left").join(good, "context")
                      .withColumn("new", F.col("n") > F.coalesce("known", F.lit(0.0))), "personal-data-candidates")
         words = stored(led.groupBy("item").agg(F.sum("n").alias("led"), F.max(F.struct("score", "kind")).alias("best"), F.max("new").alias("new"))
                        .where("new"), "personal-data-words")
-        beliefs = stored(words.join(_occurrences(docs, words, "item", ["item"]), "item").where(F.col("led") >= min_share * F.col("n"))
+        beliefs = stored(words.join(of_words(words), "item").where(F.col("led") >= min_share * F.col("n"))
                          .select("item", "best.kind", F.col("best.score").alias("belief")), "personal-data-beliefs")
         now = stored(led.where("new").join(beliefs.select("item"), "item").select("context", "item", "kind"), "personal-data-introduced")
         if (count := now.count()) <= found:
             return introduced
         introduced, found = now, count
-        believed = (_occurrences(docs, beliefs, "item", ["context", "item"]).join(beliefs, "item")
+        believed = (before_words(beliefs).join(beliefs, "item")
                     .select("context", "item", "kind", (F.col("n") * F.col("belief")).alias("weight")))
         evidence = stored(first.unionByName(believed).groupBy("context", "item", "kind").agg(F.max("weight").alias("weight")), "personal-data-evidence")
 

@@ -135,6 +135,23 @@ def test_believed_identifiers_bring_in_contexts(spark):
     assert learned_spans(docs) == {60 + i: [("phone", x)] for i, x in enumerate([*ids, *ids, "x-99887"])}
 
 
+def test_texts_are_read_only_for_new_values(spark, monkeypatch):
+    """Made-up numbers as above: the second turn has new contexts, but the third has nothing that was not counted before."""
+    reads, stored = [], personal_data.stored
+
+    def recorded(df, job):
+        if "MapInArrow" in df._jdf.queryExecution().optimizedPlan().toString():
+            reads.append(job)
+        return stored(df, job)
+
+    monkeypatch.setattr(personal_data, "stored", recorded)
+    ids = [f"x-4411{i}" for i in range(8)]
+    docs = documents(spark, [(f"call me +1 20155501{i:02}", "a") for i in range(60)] + [(f"call me {x}", "a") for x in ids]
+                     + [(f"reach us {x}", "a") for x in [*ids, "x-99887"]])
+    assert learn_contexts(docs).count() == 17
+    assert len(reads) == 9, reads
+
+
 def test_identifiers_need_no_digits(spark):
     """Made-up addresses: what follows a good context is found whatever its characters, but common words are not."""
     docs = documents(spark, [(f"Write to: a{i}@mail.example.com", "a") for i in range(12)]
